@@ -1,0 +1,7 @@
+-- Exact 25 most viewed pages per domain over the whole fact table.
+WITH totals AS (
+  SELECT domain, page, CAST(sum(page_view_count) AS BIGINT) AS estimated_total FROM page_view_facts GROUP BY ALL
+)
+SELECT domain, page, estimated_total FROM (
+  SELECT *, row_number() OVER (PARTITION BY domain ORDER BY estimated_total DESC, page) AS rn FROM totals)
+WHERE rn <= 25
