@@ -5,7 +5,7 @@ WITH f AS (
   FROM dump_lines
   WHERE regexp_full_match(file_name, 'pageviews-[0-9]{8}-[0-9]{2}0000\.gz')
     AND try_strptime(substr(file_name, 11, 8), '%Y%m%d') IS NOT NULL
-    AND CAST(substr(file_name, 20, 2) AS INTEGER) <= 23
+    AND TRY_CAST(substr(file_name, 20, 2) AS INTEGER) <= 23
   GROUP BY file_name
 )
 SELECT file_name, arrived, CAST(floor(epoch(arrived - hour_end) / 60) AS BIGINT) AS delay_minutes

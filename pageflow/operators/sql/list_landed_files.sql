@@ -6,4 +6,4 @@ SELECT file_name, CAST(substr(file_name, 11, 8) AS INTEGER) AS date, CAST(substr
 FROM l
 WHERE regexp_full_match(file_name, 'pageviews-[0-9]{8}-[0-9]{2}0000\.gz')
   AND try_strptime(substr(file_name, 11, 8), '%Y%m%d') IS NOT NULL
-  AND CAST(substr(file_name, 20, 2) AS INTEGER) <= 23
+  AND TRY_CAST(substr(file_name, 20, 2) AS INTEGER) <= 23
