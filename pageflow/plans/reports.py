@@ -80,7 +80,7 @@ def _writer(reports_uri: str, header: str):
         written = False
         if fsys.get_file_info(path).type == pafs.FileType.NotFound:
             staging = f"{folder}/.{name}.csv.{uuid.uuid4().hex}.tmp"
-            with fsys.open_output_stream(staging) as out:
+            with fsys.open_output_stream(staging, compression=None) as out:
                 out.write("".join(line + "\n" for line in [header, *body]).encode("utf-8"))
             fsys.move(staging, path)
             written = True
