@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pageflow.functions.names import dump_file_name
 from pageflow.operators.ranking import DEFAULT_TOP_N
 from pageflow.operators.requests import (
+    dump_url,
     existing_reports,
     expand_hours,
     invalid_run_requests,
@@ -28,6 +29,7 @@ from pageflow.plans.ingest import LoadResult, ingest_new_dumps
 from pageflow.plans.reports import publish_reports, report_hours
 from pageflow.plans.store import PageStore, new_load_id
 from pageflow.schemas import RUN_REQUESTS
+from pageflow.sources.fetch import fetch_files
 from pageflow.sources.landing import list_folder
 
 
@@ -105,3 +107,19 @@ def hourly_report_run(store: PageStore, start: dt.datetime, end: dt.datetime, li
 def _store_reports(store: PageStore) -> DataFrame:
     return list_folder(store.spark, store.root, ("reports",))
 
+
+
+def fetch_pending_dumps(store: PageStore, start: dt.datetime, end: dt.datetime, base_url: str, *,
+                        attempts: int = 4, wait_seconds: float = 15.0, opener=None) -> DataFrame:
+    """Download the dumps of ``[start, end)`` that the ledger lacks into the store's landing folder.
+
+    The status table (file_name, url, ok, attempts, n_bytes, error) is
+    written once to the run folder and returned from there.
+    """
+    hours = range_hours(store.spark, start, end).withColumn(
+        "file_name", dump_file_name(F.col("date"), F.col("hour")))
+    pending = hours.join(store.ledger().select("file_name"), "file_name", "left_anti")
+    manifest = pending.select("file_name", dump_url(base_url, F.col("hour_start"), F.col("file_name")).alias("url"))
+    status = fetch_files(manifest, store.path("landing"), attempts=attempts, wait_seconds=wait_seconds,
+                         opener=opener)
+    return store.run_table(new_load_id(), "fetch_status", status)
