@@ -30,7 +30,7 @@ from pageflow.plans.reports import publish_reports, report_hours
 from pageflow.plans.store import PageStore, new_load_id
 from pageflow.schemas import RUN_REQUESTS
 from pageflow.sources.fetch import fetch_files
-from pageflow.sources.landing import list_folder
+from pageflow.sources.landing import list_folder, read_blocklist_file, read_landing
 
 
 class InvalidRunBounds(ValueError):
@@ -123,3 +123,26 @@ def fetch_pending_dumps(store: PageStore, start: dt.datetime, end: dt.datetime,
     status = fetch_files(manifest, store.path("landing"), attempts=attempts, wait_seconds=wait_seconds,
                          opener=opener)
     return store.run_table(new_load_id(), "fetch_status", status)
+
+
+def run_store(spark: SparkSession, root: str, *, start_date=None, end_date=None, start_hour=None,
+              end_hour=None, now: dt.datetime | None = None, blocklist_path: str | None = None,
+              base_url: str | None = None, n: int = DEFAULT_TOP_N, ranking: str = "per_domain",
+              wait_seconds: float = 15.0, opener=None) -> RunResult:
+    """The hourly job on a store folder: ``root/landing`` in, ``root/reports`` out.
+
+    Bounds follow the run-request rules; with none, the 24 hours before
+    ``now``.  With ``base_url`` the range's pending dumps are fetched first.
+    Raises ``InvalidRunBounds`` before any work when the bounds are bad.
+    """
+    start, end = resolve_run_bounds(spark, start_date, end_date, start_hour, end_hour, now)
+    store = PageStore(spark, root)
+    store.ensure_tables()
+    fetch = None
+    if base_url is not None:
+        def fetch(_pending):
+            fetch_pending_dumps(store, start, end, base_url, wait_seconds=wait_seconds, opener=opener)
+    blocklist = read_blocklist_file(spark, blocklist_path) if blocklist_path else None
+    lines = read_landing(spark, store.path("landing"))
+    listing = list_folder(spark, root, ("landing", "reports"))
+    return hourly_report_run(store, start, end, lines, listing, blocklist, n, ranking, fetch)

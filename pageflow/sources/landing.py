@@ -66,3 +66,15 @@ def read_blocklist_file(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.col("value").contains(" ")).select(
         F.substring_index("value", " ", 1).alias("domain"),
         F.expr("substring(value, instr(value, ' ') + 1)").alias("page"))
+
+
+def read_landing(spark: SparkSession, landing_uri: str) -> DataFrame:
+    """Lines of the dump files in a landing folder; partial and other files are skipped."""
+    df = (spark.read.option("lineSep", "\n").option("pathGlobFilter", "pageviews-*.gz")
+          .text(landing_uri))
+    return df.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    )
