@@ -19,20 +19,37 @@ LANDING_PREFIX = "landing/"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); copies of a delivery collapse."""
-    return lines.dropDuplicates(["file_name", "line_no"])
+    """One row per (file_name, line_no, line); copies of a delivery collapse.
+
+    Copies agree on all three columns, so a plain distinct gives one row per
+    (file_name, line_no) and runs as a hash aggregate.
+    """
+    return lines.select("file_name", "line_no", "line").distinct()
 
 
-def with_dump_hour(df: DataFrame) -> DataFrame:
-    """Keep rows whose file_name is a valid dump name, adding its date and hour."""
+def dump_files(df: DataFrame) -> DataFrame:
+    """The distinct valid dump names of ``df`` with their date and hour: file_name, date, hour.
+
+    Names are checked once per file, not once per line; the result has one
+    row per hour of data and is broadcast while it stays small.
+    """
     name = F.col("file_name")
     return (
-        df.where(is_dump_name(name))
-        .withColumn("date", dump_date(name))
-        .withColumn("hour", dump_hour(name))
+        df.select("file_name").distinct()
+        .where(is_dump_name(name))
+        .select("file_name", dump_date(name).alias("date"), dump_hour(name).alias("hour"))
     )
 
 
+def with_dump_hour(df: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Keep rows whose file_name is a valid dump name, adding its date and hour.
+
+    ``names`` is where the file names are read from, by default ``df``
+    itself; passing the raw lines avoids computing a derived ``df`` twice.
+    """
+    return df.join(dump_files(df if names is None else names), "file_name")
+
+
 def file_hour_stamp(lines: DataFrame) -> DataFrame:
     """Every distinct file name seen, with its date and hour when it is a valid dump name."""
     name = F.col("file_name")
@@ -98,7 +115,7 @@ def view_lines(lines: DataFrame) -> DataFrame:
     fields = dump_fields(F.col("line"))
     views = int32_field(F.get(fields, 2))
     return (
-        with_dump_hour(distinct_lines(lines))
+        with_dump_hour(distinct_lines(lines), lines)
         .where((F.size(fields) == 4) & views.isNotNull())
         .select("file_name", "line_no", "date", "hour",
                 F.get(fields, 0).alias("domain"), F.get(fields, 1).alias("page"),
@@ -134,10 +151,10 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per valid dump file: n_lines, n_bad and whether it is accepted."""
     reason = bad_line_reason(F.col("line"))
-    counted = with_dump_hour(distinct_lines(lines))
+    per_file = distinct_lines(lines).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(reason.isNotNull()).alias("n_bad"))
     return (
-        counted.groupBy("file_name", "date", "hour")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(reason.isNotNull()).alias("n_bad"))
+        with_dump_hour(per_file, lines)
         .withColumn("accepted", F.col("n_bad") == 0)
         .select("file_name", "date", "hour", "n_lines", "n_bad", "accepted")
     )
@@ -147,7 +164,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     """Every bad line of valid dump names, with its reason: file_name, line_no, line, reason."""
     reason = bad_line_reason(F.col("line"))
     return (
-        with_dump_hour(distinct_lines(lines))
+        with_dump_hour(distinct_lines(lines), lines)
         .select("file_name", "line_no", "line", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
@@ -169,8 +186,7 @@ def late_arrivals(lines: DataFrame, threshold_hours: int = 6) -> DataFrame:
 
     Columns: file_name, arrived (earliest landed_at), delay_minutes.
     """
-    files = with_dump_hour(lines.select("file_name", "landed_at")).groupBy("file_name", "date", "hour").agg(
-        F.min("landed_at").alias("arrived"))
+    files = with_dump_hour(lines.groupBy("file_name").agg(F.min("landed_at").alias("arrived")))
     day = F.to_date(F.col("date").cast("string"), "yyyyMMdd").cast("timestamp_ntz")
     hour_end = F.timestamp_add("HOUR", F.col("hour") + 1, day)
     delay_seconds = F.timestamp_diff("SECOND", hour_end, F.col("arrived"))

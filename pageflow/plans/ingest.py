@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageflow.functions.lines import dump_fields
-from pageflow.functions.names import dump_date, dump_hour
 from pageflow.operators.blocklist import remove_blocked
-from pageflow.operators.dumps import bad_lines, distinct_lines, file_verdicts, list_landed_files
+from pageflow.operators.dumps import bad_lines, distinct_lines, dump_files, file_verdicts, list_landed_files
 from pageflow.plans.store import PageStore, new_load_id
 
 
@@ -43,13 +42,16 @@ class LoadResult:
             "file_name", "first_bad_line_no", "first_bad_reason")
 
 
-def fact_rows(lines: DataFrame, blocklist: DataFrame) -> DataFrame:
-    """Fact rows of good lines: date, hour (from the file name), domain, page, page_view_count."""
+def fact_rows(lines: DataFrame, blocklist: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Fact rows of good lines: date, hour, domain, page, page_view_count.
+
+    ``files`` (file_name, date, hour) stamps each line with its hour; by
+    default the hour is read from each distinct file name.
+    """
     fields = dump_fields(F.col("line"))
-    name = F.col("file_name")
-    split = distinct_lines(lines).select(
-        dump_date(name).alias("date"), dump_hour(name).alias("hour"),
-        F.get(fields, 0).alias("domain"), F.get(fields, 1).alias("page"),
+    files = dump_files(lines) if files is None else files.select("file_name", "date", "hour")
+    split = distinct_lines(lines).join(files, "file_name").select(
+        "date", "hour", F.get(fields, 0).alias("domain"), F.get(fields, 1).alias("page"),
         F.get(fields, 2).cast("int").alias("page_view_count"))
     return remove_blocked(split, blocklist)
 
@@ -74,7 +76,7 @@ def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
     result = LoadResult(load_id, verdicts)
 
     accepted = result.accepted
-    rows = fact_rows(lines.join(accepted.select("file_name"), "file_name", "left_semi"), store.blocklist())
+    rows = fact_rows(lines, store.blocklist(), accepted)
     hours = accepted.select("date", "hour") if clear_empty_hours else None
     store.write_hours(rows, load_id, hours)
     store.record_ledger(accepted, load_id)
