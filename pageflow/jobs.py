@@ -49,7 +49,7 @@ def new_store(spark: SparkSession, label: str) -> PageStore:
 def adopted_store(spark: SparkSession, tables: Tables, label: str, seed_blocklist: bool = True) -> PageStore:
     """A new store holding the existing fact table, ledger and (once) blocklist."""
     store = new_store(spark, label)
-    store.adopt(tables.page_view_facts, tables.file_ledger)
+    store.adopt_in_place(f"{tables.folder.rstrip('/')}/page_view_facts.parquet", tables.file_ledger)
     if seed_blocklist:
         store.seed_blocklist(tables.blocklist)
     return store
@@ -347,7 +347,7 @@ def publish_missing_reports(spark, folder, start: dt.datetime = SPAN_START, end:
     t = Tables(spark, folder)
     store = adopted_store(spark, t, "publish")
     hours = report_hours(store, start, end, requests.existing_reports(t.folder_listing))
-    rows = publish_reports(store, hours, n)
+    rows = publish_reports(store, hours, n, span=(start, end))
     return rows.select("report_name", "page", "domain", "total_page_count")
 
 

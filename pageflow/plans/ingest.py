@@ -2,16 +2,18 @@
 
 A load runs in two passes over the new files' lines:
 
-1. verdicts: one aggregate per file says whether any line is bad.  It is
-   combined map-side, needs no de-duplication and yields one tiny row per
-   file, which is written to the load's run folder.
+1. bad lines: every bad line of the candidate files is written, with its
+   reason, to the load's quarantine folder.  Bad lines are few, so this
+   pass is a scan and a filter; the per-file verdicts are then read off the
+   small quarantine table (a file is accepted when it has no bad line) and
+   fixed in the load's run folder.
 2. rows: lines of accepted files are made distinct on (file_name, line_no),
    blocklisted pages are dropped (anti join, broadcast while the list is
-   small), each line is stamped with the date and hour of its file name and
-   the hours are replaced in the fact table.
+   small), each line is stamped with the date and hour of its file and the
+   hours are replaced in the fact table.
 
-Only then is the ledger appended.  Rejected files are named with the first
-bad line's reason, and all their bad lines go to the quarantine folder.
+Only then is the ledger appended.  Rejected files are named with their first
+bad line and its reason.
 """
 
 from __future__ import annotations
@@ -21,11 +23,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageflow.functions.lines import dump_fields
+from pageflow.functions.lines import bad_line_reason, dump_fields
 from pageflow.operators.blocklist import remove_blocked
-from pageflow.operators.dumps import bad_lines, distinct_lines, dump_files, file_verdicts, list_landed_files
+from pageflow.operators.dumps import distinct_lines, dump_files, list_landed_files
 from pageflow.plans.store import PageStore, new_load_id
 
+QUARANTINE = "file_name string, line_no bigint, line string, reason string"
+
 
 @dataclass
 class LoadResult:
@@ -68,10 +72,18 @@ def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
     chosen = store.run_table(load_id, "candidates",
                              candidates.select("file_name", "date", "hour").distinct())
     their_lines = lines.join(chosen.select("file_name"), "file_name", "left_semi")
-    verdicts = chosen.join(file_verdicts(their_lines), "file_name", "left").select(
-        "file_name", "date", "hour",
-        F.coalesce("accepted", F.lit(True)).alias("accepted"),
-        "first_bad_line_no", "first_bad_reason")
+    quarantine = store.path("quarantine", f"load={load_id}")
+    reason = bad_line_reason(F.col("line"))
+    (their_lines.select("file_name", "line_no", "line", reason.alias("reason"))
+     .where(F.col("reason").isNotNull()).distinct()
+     .write.mode("errorifexists").parquet(quarantine))
+    first_bad = (
+        store.spark.read.schema(QUARANTINE).parquet(quarantine)
+        .groupBy("file_name").agg(F.min(F.struct("line_no", "reason")).alias("bad"))
+    )
+    verdicts = chosen.join(first_bad, "file_name", "left").select(
+        "file_name", "date", "hour", F.col("bad").isNull().alias("accepted"),
+        F.col("bad.line_no").alias("first_bad_line_no"), F.col("bad.reason").alias("first_bad_reason"))
     verdicts = store.run_table(load_id, "verdicts", verdicts)
     result = LoadResult(load_id, verdicts)
 
@@ -80,9 +92,6 @@ def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
     hours = accepted.select("date", "hour") if clear_empty_hours else None
     store.write_hours(rows, load_id, hours)
     store.record_ledger(accepted, load_id)
-
-    rejected_lines = lines.join(result.rejected.select("file_name"), "file_name", "left_semi")
-    bad_lines(rejected_lines).write.mode("append").parquet(store.path("quarantine", f"load={load_id}"))
     return result
 
 

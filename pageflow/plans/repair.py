@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pageflow.operators.dumps import list_landed_files
 from pageflow.operators.ranking import hour_range_filter
@@ -56,19 +57,30 @@ def catch_up_backfill(store: PageStore, lines: DataFrame, listing: DataFrame,
     Each step is one load that commits its own hours and ledger rows.
     Returns the number of files loaded.
     """
+    steps = []
+    begin = start
+    while begin < end:
+        steps.append((begin, min(begin + step, end)))
+        begin = steps[-1][1]
     total = 0
     for _ in range(max_sweeps):
+        busy = _steps_with_pending(new_landed_files(store, listing), steps)
         loaded_in_sweep = 0
-        begin = start
-        while begin < end:
-            stop = min(begin + step, end)
+        for index in busy:
+            begin, stop = steps[index]
             pending = new_landed_files(store, listing).where(hour_range_filter(begin, stop))
-            if not pending.isEmpty():
-                result = load_files(store, lines, pending)
-                loaded_in_sweep += result.accepted.count()
-            begin = stop
+            loaded_in_sweep += load_files(store, lines, pending).accepted.count()
         total += loaded_in_sweep
         if loaded_in_sweep == 0:
             break
     return total
 
+
+def _steps_with_pending(pending: DataFrame, steps: list[tuple[dt.datetime, dt.datetime]]) -> list[int]:
+    """Indexes of the steps holding at least one pending file, in time order (one small job)."""
+    flags = [F.max(hour_range_filter(b, e).cast("int")).alias(f"s{i}") for i, (b, e) in enumerate(steps)]
+    if not flags:
+        return []
+    row = pending.agg(*flags).first()
+    return [i for i in range(len(steps)) if row[f"s{i}"] == 1]
+

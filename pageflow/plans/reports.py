@@ -113,16 +113,18 @@ def report_hours(store: PageStore, start: dt.datetime, end: dt.datetime, existin
 
 
 def publish_reports(store: PageStore, hours: DataFrame, n: int = DEFAULT_TOP_N,
-                    ranking: str = "per_domain", load_id: str | None = None) -> DataFrame:
+                    ranking: str = "per_domain", load_id: str | None = None,
+                    span: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
     """Write the reports of ``hours`` and return their rows as written.
 
     The rows and the hours are first fixed in the run folder, then the files
-    are written from them.  Returns report_name, position, page, domain,
-    total_page_count.
+    are written from them.  ``span``, when the caller knows it, bounds the
+    hours so the fact scan is pruned without looking at them first.
+    Returns report_name, position, page, domain, total_page_count.
     """
     load_id = load_id or new_load_id()
     hours = store.run_table(load_id, "report_hours", hours.select("date", "hour").distinct())
-    start, end = _span(hours)
+    start, end = span if span is not None else _span(hours)
     facts = store.facts()
     if start is not None:
         facts = facts.where(hour_range_filter(start, end))

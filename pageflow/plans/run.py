@@ -94,7 +94,7 @@ def hourly_report_run(store: PageStore, start: dt.datetime, end: dt.datetime, li
     load = ingest_new_dumps(store, lines, listing, hours, load_id=load_id)
     existing = existing_reports(listing.unionByName(_store_reports(store)))
     to_report = report_hours(store, start, end, existing)
-    reports = publish_reports(store, to_report, n, ranking, load_id=load_id + "-report")
+    reports = publish_reports(store, to_report, n, ranking, load_id=load_id + "-report", span=(start, end))
     missing = (
         hours.withColumn("file_name", dump_file_name(F.col("date"), F.col("hour")))
         .join(store.ledger().select("file_name"), "file_name", "left_anti")

@@ -6,6 +6,7 @@ Layout under one root folder that every executor can reach::
     versions/*.parquet                    (date, hour, load): L is the hour's content
     ledger/*.parquet                      (file_name, date, hour, load): files loaded
     blocklist/*.parquet                   (domain, page)
+    legacy/*.parquet                      (path) of a fact table adopted in place
     reports/YYYYMMDD_H.csv                published reports
     quarantine/load=L/*.parquet           bad lines of files rejected by load L
     runs/L/...                            small tables a load fixes before it commits
@@ -95,14 +96,29 @@ class PageStore:
         """The committed load of each hour that has one: date, hour, load."""
         return self.read("versions").groupBy("date", "hour").agg(F.max("load").alias("load"))
 
+    def stored_facts(self) -> DataFrame:
+        """All fact rows of every load, adopted tables included: FACT columns plus load."""
+        stored = self.read("fact")
+        for path in self._legacy_paths():
+            legacy = self.spark.read.schema(FACT).parquet(path).withColumn("load", F.lit(LEGACY_LOAD))
+            stored = stored.unionByName(legacy)
+        return stored
+
     def facts(self) -> DataFrame:
         """Visible fact rows: date, hour, domain, page, page_view_count.
 
         A semi join on (date, hour, load) against the small versions table;
-        adaptive execution broadcasts it while it is small.
+        adaptive execution broadcasts it while it is small, and the join on
+        the partition columns lets Spark prune the fact folders at run time.
         """
-        stored = self.read("fact")
-        return stored.join(self.versions(), ["date", "hour", "load"], "left_semi").select(*FACT.fieldNames())
+        visible = self.stored_facts().join(self.versions(), ["date", "hour", "load"], "left_semi")
+        return visible.select(*FACT.fieldNames())
+
+    def _legacy_paths(self) -> list[str]:
+        target = self.path("legacy")
+        if not files.has_data_files(target):
+            return []
+        return [r["path"] for r in self.spark.read.parquet(target).collect()]
 
     def ledger(self) -> DataFrame:
         """One row per loaded file: file_name, date, hour (its latest record)."""
@@ -118,8 +134,9 @@ class PageStore:
     def adopt(self, facts: DataFrame | None = None, ledger: DataFrame | None = None) -> None:
         """Import an existing fact table and ledger, as kept by an earlier system.
 
-        Every hour present in ``facts`` becomes visible with exactly its rows,
-        whether or not the ledger lists it.
+        The rows are copied into the store.  Every hour present in ``facts``
+        becomes visible with exactly its rows, whether or not the ledger
+        lists it.
         """
         if facts is not None:
             rows = facts.select(*FACT.fieldNames()).withColumn("load", F.lit(LEGACY_LOAD))
@@ -129,6 +146,20 @@ class PageStore:
         if ledger is not None:
             self.record_ledger(ledger.select(*LEDGER.fieldNames()), LEGACY_LOAD)
 
+    def adopt_in_place(self, facts_path: str, ledger: DataFrame | None = None) -> None:
+        """Adopt an existing Parquet fact table where it lies, without copying it.
+
+        Only its (date, hour) pairs are read, to mark those hours as held by
+        it; its rows are read on demand and hidden hour by hour as loads
+        replace them.  The table must not change afterwards.
+        """
+        hours = self.spark.read.schema(FACT).parquet(facts_path).select("date", "hour").distinct()
+        self._append_versions(hours, LEGACY_LOAD)
+        self.spark.createDataFrame([(facts_path,)], "path string").write.mode("append").parquet(
+            self.path("legacy"))
+        if ledger is not None:
+            self.record_ledger(ledger.select(*LEDGER.fieldNames()), LEGACY_LOAD)
+
     def seed_blocklist(self, source: DataFrame) -> bool:
         """Load ``source`` into the blocklist table only while that table is empty.
 
