@@ -3,17 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pageflow.functions.bounds import parse_yyyymmdd
-
-# A dump file name: pageviews-YYYYMMDD-HH0000.gz, hour zero-padded.
-DUMP_NAME_RE = r"^pageviews-([0-9]{8})-([0-9]{2})0000\.gz$"
+# A dump file name: pageviews-YYYYMMDD-HH0000.gz, hour zero-padded and 00-23.
+DUMP_NAME_RE = r"^pageviews-[0-9]{8}-([01][0-9]|2[0-3])0000\.gz$"
 
 
 def _parts(name: Column):
-    day = F.regexp_extract(name, DUMP_NAME_RE, 1)
-    hh = F.regexp_extract(name, DUMP_NAME_RE, 2)
-    ok = name.rlike(DUMP_NAME_RE) & parse_yyyymmdd(day).isNotNull() & (hh.cast("int") <= 23)
-    return ok, day, hh
+    """(valid, date text, hour text) of a dump name.
+
+    One regex and integer checks, no date parsing: this test runs once per
+    line wherever Spark copies a file filter onto the lines.
+    """
+    matched = name.rlike(DUMP_NAME_RE)
+    year = F.when(matched, F.substring(name, 11, 4).cast("int"))
+    month = F.when(matched, F.substring(name, 15, 2).cast("int"))
+    day = F.when(matched, F.substring(name, 17, 2).cast("int"))
+    month_ok = month.between(1, 12)
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, F.when(month_ok, month), F.lit(1))))
+    ok = matched & (year >= 1) & month_ok & (day >= 1) & (day <= month_days)
+    return ok, F.substring(name, 11, 8), F.substring(name, 20, 2)
 
 
 def is_dump_name(name: Column) -> Column:

@@ -34,9 +34,13 @@ def dump_files(df: DataFrame) -> DataFrame:
     row per hour of data and is broadcast while it stays small.
     """
     name = F.col("file_name")
+    # The name test is phrased on the aggregated row (it also reads the row
+    # count), so Spark can neither push it below the aggregate nor copy it
+    # across joins on file_name: it runs once per file, not once per line.
+    once_per_file = F.when(F.col("_rows") > 0, is_dump_name(name)).otherwise(F.lit(False))
     return (
-        df.select("file_name").distinct()
-        .where(is_dump_name(name))
+        df.groupBy("file_name").agg(F.count(F.lit(1)).alias("_rows"))
+        .where(once_per_file)
         .select("file_name", dump_date(name).alias("date"), dump_hour(name).alias("hour"))
     )
 
