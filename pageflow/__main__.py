@@ -34,7 +34,7 @@ def main(argv=None) -> int:
                        blocklist_path=args.blocklist, base_url=args.base_url, n=args.top,
                        ranking=args.ranking)
     rejected = result.load.rejected.collect()
-    print(f"reports written: {result.reports.select('report_name').distinct().count()}")
+    print(f"reports written: {result.report_files.where('written').count()}")
     print(f"hours not loaded: {result.missing.count()}")
     for row in rejected:
         print(f"rejected {row['file_name']}: line {row['first_bad_line_no']} {row['first_bad_reason']}")

@@ -66,6 +66,7 @@ def range_hours(spark: SparkSession, start: dt.datetime, end: dt.datetime) -> Da
 class RunResult:
     load: LoadResult
     reports: DataFrame  # report_name, position, page, domain, total_page_count
+    report_files: DataFrame  # report_name, n_rows, written
     missing: DataFrame  # date, hour, file_name of range hours not loaded
 
 
@@ -94,14 +95,16 @@ def hourly_report_run(store: PageStore, start: dt.datetime, end: dt.datetime, li
     load = ingest_new_dumps(store, lines, listing, hours, load_id=load_id)
     existing = existing_reports(listing.unionByName(_store_reports(store)))
     to_report = report_hours(store, start, end, existing)
-    reports = publish_reports(store, to_report, n, ranking, load_id=load_id + "-report", span=(start, end))
+    report_load = load_id + "-report"
+    reports = publish_reports(store, to_report, n, ranking, load_id=report_load, span=(start, end))
+    report_files = store.spark.read.parquet(store.path("runs", report_load, "report_files"))
     missing = (
         hours.withColumn("file_name", dump_file_name(F.col("date"), F.col("hour")))
         .join(store.ledger().select("file_name"), "file_name", "left_anti")
         .select("date", "hour", "file_name")
     )
     missing = store.run_table(load_id, "missing_hours", missing)
-    return RunResult(load, reports, missing)
+    return RunResult(load, reports, report_files, missing)
 
 
 def _store_reports(store: PageStore) -> DataFrame:

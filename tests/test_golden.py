@@ -116,3 +116,15 @@ def test_bad_bounds_stop_before_any_work(spark, work_dir, bounds):
     with pytest.raises(InvalidRunBounds):
         run_store(spark, root, **bounds)
     assert not os.path.exists(root)
+
+
+def test_command_line_runs_the_job(spark, golden, capsys):
+    from pageflow.__main__ import main
+
+    root, blocklist = golden
+    code = main(["--root", root, "--start-date", "20210531", "--start-hour", "23", "--end-date", "20210601",
+                 "--end-hour", "3", "--blocklist", blocklist, "--top", "2"])
+    out = capsys.readouterr().out
+    assert code == 0
+    assert "reports written: 3" in out and "hours not loaded: 1" in out
+    assert _report(root, "20210531_23") == EXPECTED_23
