@@ -129,6 +129,11 @@ def quarantine_bad_files(spark, folder):
     return spark.read.parquet(target).select("file_name", "line_no", "line", "reason")
 
 
+def rejected_files(spark, folder):
+    t = Tables(spark, folder)
+    return dumps.rejected_files(t.dump_lines, t.folder_listing)
+
+
 def duplicate_deliveries(spark, folder):
     return dumps.duplicate_deliveries(Tables(spark, folder).dump_lines)
 

@@ -174,6 +174,27 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejected_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Landed dump files that cannot load, with their first bad line.
+
+    Columns: file_name, date, hour, n_lines, n_bad, first_bad_line_no,
+    first_bad_reason, first_bad_line.  Only the bad lines are shuffled.
+    """
+    landed = list_landed_files(listing).select("file_name", "date", "hour")
+    their_lines = lines.join(landed.select("file_name"), "file_name", "left_semi")
+    bad = bad_lines(their_lines).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_bad"),
+        F.min(F.struct("line_no", "reason", "line")).alias("first"))
+    counted = distinct_lines(their_lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    return (
+        landed.join(bad, "file_name").join(counted, "file_name")
+        .select("file_name", "date", "hour", "n_lines", "n_bad",
+                F.col("first.line_no").alias("first_bad_line_no"),
+                F.col("first.reason").alias("first_bad_reason"),
+                F.col("first.line").alias("first_bad_line"))
+    )
+
+
 def duplicate_deliveries(lines: DataFrame) -> DataFrame:
     """Files holding repeated (file_name, line_no) rows: n_rows, n_lines, surplus."""
     per_line = lines.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("copies"))

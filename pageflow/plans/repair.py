@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageflow.functions.names import dump_file_name
 from pageflow.operators.dumps import list_landed_files
 from pageflow.operators.ranking import hour_range_filter
 from pageflow.plans.ingest import LoadResult, load_files, new_landed_files
@@ -15,9 +16,10 @@ from pageflow.schemas import FACT
 
 
 def uncommitted_hours(store: PageStore) -> DataFrame:
-    """Visible hours with fact rows but no ledger row: date, hour."""
-    hours = store.facts().select("date", "hour").distinct()
-    return hours.join(store.ledger().select("date", "hour"), ["date", "hour"], "left_anti")
+    """Visible hours with fact rows whose dump file is not in the ledger: date, hour."""
+    hours = store.facts().select("date", "hour").distinct().withColumn(
+        "file_name", dump_file_name(F.col("date"), F.col("hour")))
+    return hours.join(store.ledger().select("file_name"), "file_name", "left_anti").select("date", "hour")
 
 
 def heal_uncommitted_hours(store: PageStore, lines: DataFrame, listing: DataFrame) -> DataFrame:
