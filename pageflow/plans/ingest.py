@@ -90,7 +90,7 @@ def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
     accepted = result.accepted
     rows = fact_rows(lines, store.blocklist(), accepted)
     hours = accepted.select("date", "hour") if clear_empty_hours else None
-    store.write_hours(rows, load_id, hours)
+    store.write_fact(rows, load_id, hours)
     store.record_ledger(accepted, load_id)
     return result
 

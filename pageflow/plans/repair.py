@@ -36,7 +36,7 @@ def heal_uncommitted_hours(store: PageStore, lines: DataFrame, listing: DataFram
     result = load_files(store, lines, candidates, load_id=load_id)
     unfixable = orphans.join(result.accepted.select("date", "hour"), ["date", "hour"], "left_anti")
     empty = store.spark.createDataFrame([], FACT)
-    store.write_hours(empty, load_id + "-clear", unfixable)
+    store.write_fact(empty, load_id + "-clear", unfixable)
     return orphans
 
 

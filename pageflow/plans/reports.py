@@ -89,7 +89,7 @@ def _writer(reports_uri: str, header: str):
     return write
 
 
-def write_report_files(rows: DataFrame, hours: DataFrame, reports_uri: str) -> DataFrame:
+def write_reports(rows: DataFrame, hours: DataFrame, reports_uri: str) -> DataFrame:
     """Write one CSV per report hour; returns report_name, n_rows, written per file.
 
     Each report is written by one task through a staging name and a move, so
@@ -129,7 +129,7 @@ def publish_reports(store: PageStore, hours: DataFrame, n: int = DEFAULT_TOP_N,
     if start is not None:
         facts = facts.where(hour_range_filter(start, end))
     rows = store.run_table(load_id, "report_rows", report_rows(facts, hours, n, ranking))
-    outcome = write_report_files(rows, hours, store.path("reports"))
+    outcome = write_reports(rows, hours, store.path("reports"))
     store.run_table(load_id, "report_files", outcome)
     return rows
 

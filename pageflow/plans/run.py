@@ -30,7 +30,7 @@ from pageflow.plans.reports import publish_reports, report_hours
 from pageflow.plans.store import PageStore, new_load_id
 from pageflow.schemas import RUN_REQUESTS
 from pageflow.sources.fetch import fetch_files
-from pageflow.sources.landing import list_folder, read_blocklist_file, read_landing
+from pageflow.sources.landing import list_folder, read_blocklist, scan_gzip_lines
 
 
 class InvalidRunBounds(ValueError):
@@ -145,7 +145,7 @@ def run_store(spark: SparkSession, root: str, *, start_date=None, end_date=None,
     if base_url is not None:
         def fetch(_pending):
             fetch_pending_dumps(store, start, end, base_url, wait_seconds=wait_seconds, opener=opener)
-    blocklist = read_blocklist_file(spark, blocklist_path) if blocklist_path else None
-    lines = read_landing(spark, store.path("landing"))
+    blocklist = read_blocklist(spark, blocklist_path) if blocklist_path else None
+    lines = scan_gzip_lines(spark, store.path("landing"))
     listing = list_folder(spark, root, ("landing", "reports"))
     return hourly_report_run(store, start, end, lines, listing, blocklist, n, ranking, fetch)

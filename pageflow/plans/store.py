@@ -183,7 +183,7 @@ class PageStore:
                  F.localtimestamp().alias("committed_at"))
          .coalesce(1).write.mode("append").parquet(self.path("versions")))
 
-    def write_hours(self, rows: DataFrame, load_id: str, hours: DataFrame | None = None) -> None:
+    def write_fact(self, rows: DataFrame, load_id: str, hours: DataFrame | None = None) -> None:
         """Replace whole hours of the fact table with ``rows``.
 
         ``hours`` lists the (date, hour) pairs to replace; an hour listed

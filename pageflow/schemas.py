@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     BooleanType,
-    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -104,7 +103,6 @@ TABLE_SCHEMAS = {
 __all__ = [
     "BLOCKLIST",
     "DUMP_LINES",
-    "DateType",
     "FACT",
     "FETCH_ATTEMPTS",
     "FETCH_RESULT",

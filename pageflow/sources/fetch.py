@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pageflow.schemas import FETCH_RESULT
 
@@ -94,7 +93,3 @@ def _downloader(landing_uri, attempts, wait_seconds, timeout_seconds, opener):
 
     return run
 
-
-def landed_names(status: DataFrame) -> DataFrame:
-    """File names that landed: file_name."""
-    return status.where(F.col("ok")).select("file_name")

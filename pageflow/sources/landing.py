@@ -2,7 +2,7 @@
 
 ``list_folder`` gives the same ``(path, length, modified_at)`` shape as a
 stored folder listing, with paths relative to the store root, so jobs take
-either.  ``read_dump_files`` reads gzip dumps with Spark's text source, which
+either.  ``scan_gzip_lines`` reads gzip dumps with Spark's text source, which
 decompresses inside the scan; a gzip file cannot be split, so each file is
 read by one task and ingest parallelism is the number of files.
 """
@@ -41,13 +41,15 @@ def list_folder(spark: SparkSession, root: str, folders: tuple[str, ...] = ("lan
     return result
 
 
-def read_dump_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Lines of gzip (or plain) dump files: file_name, line_no, line, landed_at.
+def scan_gzip_lines(spark: SparkSession, source: list[str] | str, glob: str = "pageviews-*.gz") -> DataFrame:
+    """Lines of the dump files in a folder (or a list of paths): file_name, line_no, line, landed_at.
 
-    Lines are split on LF only.  line_no is unique within a file and
-    increasing along a compressed file, not consecutive.
+    Only names matching ``glob`` are read, so partial downloads
+    (``*.gz.tmp``) and other files are skipped.  Lines are split on LF only.
+    line_no is unique within a file and increasing along a compressed file,
+    not consecutive; landed_at is the file's modification time.
     """
-    df = spark.read.option("lineSep", "\n").text(paths)
+    df = spark.read.option("lineSep", "\n").option("pathGlobFilter", glob).text(source)
     return df.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
@@ -56,7 +58,7 @@ def read_dump_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     )
 
 
-def read_blocklist_file(spark: SparkSession, path: str) -> DataFrame:
+def read_blocklist(spark: SparkSession, path: str) -> DataFrame:
     """A blocklist text file of ``domain page`` lines: domain, page.
 
     The line is split at its first space; backslashes are literal, so a title
@@ -67,14 +69,3 @@ def read_blocklist_file(spark: SparkSession, path: str) -> DataFrame:
         F.substring_index("value", " ", 1).alias("domain"),
         F.expr("substring(value, instr(value, ' ') + 1)").alias("page"))
 
-
-def read_landing(spark: SparkSession, landing_uri: str) -> DataFrame:
-    """Lines of the dump files in a landing folder; partial and other files are skipped."""
-    df = (spark.read.option("lineSep", "\n").option("pathGlobFilter", "pageviews-*.gz")
-          .text(landing_uri))
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    )

@@ -63,7 +63,7 @@ def test_crash_between_fact_and_ledger_heals_on_rerun(spark, store):
     # A load that wrote its rows and hour versions but stopped before its ledger rows.
     crashed = new_load_id()
     rows = fact_rows(lines.where(F.col("file_name") == "pageviews-20240101-000000.gz"), store.blocklist())
-    store.write_hours(rows.unionByName(rows), crashed)
+    store.write_fact(rows.unionByName(rows), crashed)
     ingest_new_dumps(store, lines, listing)
     assert _facts(store) == [(20240101, 0, "de", "B", 3), (20240101, 0, "en", "A", 1), (20240101, 0, "en", "A", 2)]
     assert store.ledger().count() == 2
