@@ -71,6 +71,11 @@ def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
     load_id = load_id or new_load_id()
     chosen = store.run_table(load_id, "candidates",
                              candidates.select("file_name", "date", "hour").distinct())
+    if chosen.isEmpty():
+        empty = chosen.select("file_name", "date", "hour", F.lit(True).alias("accepted"),
+                              F.lit(None).cast("bigint").alias("first_bad_line_no"),
+                              F.lit(None).cast("string").alias("first_bad_reason"))
+        return LoadResult(load_id, empty)
     their_lines = lines.join(chosen.select("file_name"), "file_name", "left_semi")
     quarantine = store.path("quarantine", f"load={load_id}")
     reason = bad_line_reason(F.col("line"))
