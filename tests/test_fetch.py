@@ -31,6 +31,7 @@ def flaky_opener(url, timeout):
 
 
 def truncated_opener(url, timeout):
+    # A made-up reply whose gzip body is deliberately cut short.
     return Reply(GOOD_BODY[:-6])
 
 

@@ -8,6 +8,7 @@ import pytest
 from pageflow.plans.run import InvalidRunBounds, run_store
 from pageflow.plans.store import PageStore
 
+# Made-up dump lines for the test, with odd titles (a quote, a backslash, a literal \N).
 HOUR_23 = [
     "en Main_Page 100 0",
     "en Main_Page 20 0",
@@ -96,6 +97,7 @@ def test_coded_ranking_keeps_the_last_domains(spark, golden):
 
 def test_bad_file_is_named_and_others_load(spark, golden):
     root, blocklist = golden
+    # A made-up dump whose only line is deliberately broken (three fields).
     _dump(root, "pageviews-20210601-020000.gz", ["en Page 1"])
     result = _run(spark, root, blocklist)
     rejected = result.load.rejected.collect()

@@ -10,6 +10,7 @@ from pageflow.functions.names import dump_date, dump_hour, is_dump_name
 from pageflow.operators.dumps import file_verdicts, parse_pageviews
 from pageflow.plans.run import range_hours, resolve_run_bounds
 
+# Made-up dump lines for the test, most of them deliberately malformed.
 LINE_CASES = [
     ("en Page 1", "field_count"),
     ("en Two words 1 0", "field_count"),

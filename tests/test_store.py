@@ -20,6 +20,7 @@ def _listing(spark, names):
     return spark.createDataFrame([(f"landing/{n}", 1, None) for n in names], FOLDER_LISTING)
 
 
+# Made-up dump files for the test; the third holds a deliberately broken line.
 FILES = {
     "pageviews-20240101-000000.gz": ["en A 1 0", "en A 2 0", "de B 3 0", "en Blocked 9 0"],
     "pageviews-20240101-010000.gz": ["en Blocked 5 0"],

@@ -25,6 +25,7 @@ def test_restart_picks_up_late_files_once(spark, work_dir):
     store.seed_blocklist(spark.createDataFrame([("xx", "Blocked")], BLOCKLIST))
     landing, checkpoint = os.path.join(work_dir, "landing"), os.path.join(work_dir, "checkpoint")
     os.makedirs(landing)
+    # Made-up dumps for the test: one good, one with a deliberately broken line, one partial.
     _land(landing, "pageviews-20240102-050000.gz", ["en A 1 0", "en Blocked 3 0"])
     _land(landing, "pageviews-20240102-060000.gz", ["en A 2 0", "bad line"])
     _land(landing, "pageviews-20240102-070000.gz.tmp", ["en Partial 1 0"])
