@@ -134,9 +134,12 @@ def trending_pages(facts: DataFrame, ledger: DataFrame, n: int = 10) -> DataFram
     """
     rows = loaded_facts(facts, ledger)
     views = F.col("page_view_count").cast("bigint")
+    # The day after each loaded date, computed once per date rather than per row.
+    next_day = ledger.select("date").distinct().withColumn("next_date", _next_day(F.col("date")))
     now = rows.select("date", "hour", "domain", "page", views.alias("cur"), F.lit(0).cast("bigint").alias("prev"))
-    before = rows.select(_next_day(F.col("date")).alias("date"), "hour", "domain", "page",
-                         F.lit(0).cast("bigint").alias("cur"), views.alias("prev"))
+    before = rows.join(next_day, "date").select(
+        F.col("next_date").alias("date"), "hour", "domain", "page",
+        F.lit(0).cast("bigint").alias("cur"), views.alias("prev"))
     hours = ledger.select("date", "hour").distinct()
     comparable = hours.join(
         hours.select(_next_day(F.col("date")).alias("date"), "hour"), ["date", "hour"], "left_semi")
