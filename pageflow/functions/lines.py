@@ -30,7 +30,15 @@ def bad_line_reason(line: Column) -> Column:
     Reasons: field_count, domain_too_long, views_not_int, views_overflow,
     bytes_not_int, bytes_overflow.
     """
-    fields = dump_fields(line)
+    return bad_fields_reason(dump_fields(line))
+
+
+def bad_fields_reason(fields: Column) -> Column:
+    """``bad_line_reason`` of a line already split into its fields.
+
+    Splitting once in a projection of its own and testing the array saves
+    splitting the line again for every rule.
+    """
     domain = F.get(fields, 0)
     views = F.get(fields, 2)
     nbytes = F.get(fields, 3)

@@ -12,12 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageflow.functions.lines import MAX_DOMAIN_CHARS, bad_line_reason, dump_fields, int32_field
+from pageflow.functions.lines import MAX_DOMAIN_CHARS, bad_fields_reason, dump_fields, int32_field
 from pageflow.functions.names import dump_date, dump_hour, is_dump_name
 
 LANDING_PREFIX = "landing/"
 
 
+def with_reason(lines: DataFrame) -> DataFrame:
+    """Adds ``reason``, why each line is bad, or NULL for a good line."""
+    split = lines.withColumn("_fields", dump_fields(F.col("line")))
+    return split.withColumn("reason", bad_fields_reason(F.col("_fields"))).drop("_fields")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no, line); copies of a delivery collapse.
 
@@ -140,10 +146,9 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     never have to meet in one task.  Columns: file_name, accepted,
     first_bad_line_no, first_bad_reason.
     """
-    reason = bad_line_reason(F.col("line"))
-    bad = F.when(reason.isNotNull(), F.struct(F.col("line_no").alias("line_no"), reason.alias("reason")))
+    bad = F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason"))
     return (
-        lines.select("file_name", bad.alias("bad"))
+        with_reason(lines).select("file_name", bad.alias("bad"))
         .groupBy("file_name")
         .agg(F.min("bad").alias("first_bad"))
         .select("file_name", F.col("first_bad").isNull().alias("accepted"),
@@ -154,9 +159,8 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per valid dump file: n_lines, n_bad and whether it is accepted."""
-    reason = bad_line_reason(F.col("line"))
-    per_file = distinct_lines(lines).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if(reason.isNotNull()).alias("n_bad"))
+    per_file = with_reason(distinct_lines(lines)).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("reason").isNotNull()).alias("n_bad"))
     return (
         with_dump_hour(per_file, lines)
         .withColumn("accepted", F.col("n_bad") == 0)
@@ -166,10 +170,9 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Every bad line of valid dump names, with its reason: file_name, line_no, line, reason."""
-    reason = bad_line_reason(F.col("line"))
     return (
-        with_dump_hour(distinct_lines(lines), lines)
-        .select("file_name", "line_no", "line", reason.alias("reason"))
+        with_reason(with_dump_hour(distinct_lines(lines), lines))
+        .select("file_name", "line_no", "line", "reason")
         .where(F.col("reason").isNotNull())
     )
 

@@ -23,9 +23,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageflow.functions.lines import bad_line_reason, dump_fields
+from pageflow.functions.lines import dump_fields
 from pageflow.operators.blocklist import remove_blocked
-from pageflow.operators.dumps import distinct_lines, dump_files, list_landed_files
+from pageflow.operators.dumps import distinct_lines, dump_files, list_landed_files, with_reason
 from pageflow.plans.store import PageStore, new_load_id
 
 QUARANTINE = "file_name string, line_no bigint, line string, reason string"
@@ -78,8 +78,7 @@ def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
         return LoadResult(load_id, empty)
     their_lines = lines.join(chosen.select("file_name"), "file_name", "left_semi")
     quarantine = store.path("quarantine", f"load={load_id}")
-    reason = bad_line_reason(F.col("line"))
-    (their_lines.select("file_name", "line_no", "line", reason.alias("reason"))
+    (with_reason(their_lines).select("file_name", "line_no", "line", "reason")
      .where(F.col("reason").isNotNull()).distinct()
      .write.mode("errorifexists").parquet(quarantine))
     first_bad = (
