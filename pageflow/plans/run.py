@@ -72,25 +72,19 @@ class RunResult:
 
 def hourly_report_run(store: PageStore, start: dt.datetime, end: dt.datetime, lines: DataFrame,
                       listing: DataFrame, blocklist_source: DataFrame | None = None,
-                      n: int = DEFAULT_TOP_N, ranking: str = "per_domain",
-                      fetch=None) -> RunResult:
+                      n: int = DEFAULT_TOP_N, ranking: str = "per_domain") -> RunResult:
     """Load what is missing in ``[start, end)``, then publish what is unreported.
 
     ``lines`` are the landed dumps' lines and ``listing`` the landing and
     report folders (paths ``landing/NAME`` and ``reports/NAME.csv``).
-    ``fetch``, when given, is called first with the hours still to load and
-    may land more files; ``lines`` and ``listing`` should then read the
-    landing folder lazily so they see them.
+    Downloads, if any, must land before both are read: Spark lists a folder
+    when the DataFrame reading it is made.
     """
     spark = store.spark
     store.ensure_tables()
     if blocklist_source is not None:
         store.seed_blocklist(blocklist_source)
     hours = range_hours(spark, start, end)
-    if fetch is not None:
-        pending = hours.withColumn("file_name", dump_file_name(F.col("date"), F.col("hour"))).join(
-            store.ledger().select("file_name"), "file_name", "left_anti")
-        fetch(pending)
     load_id = new_load_id()
     load = ingest_new_dumps(store, lines, listing, hours, load_id=load_id)
     existing = existing_reports(listing.unionByName(_store_reports(store)))
@@ -141,11 +135,9 @@ def run_store(spark: SparkSession, root: str, *, start_date=None, end_date=None,
     start, end = resolve_run_bounds(spark, start_date, end_date, start_hour, end_hour, now)
     store = PageStore(spark, root)
     store.ensure_tables()
-    fetch = None
     if base_url is not None:
-        def fetch(_pending):
-            fetch_pending_dumps(store, start, end, base_url, wait_seconds=wait_seconds, opener=opener)
+        fetch_pending_dumps(store, start, end, base_url, wait_seconds=wait_seconds, opener=opener)
     blocklist = read_blocklist(spark, blocklist_path) if blocklist_path else None
     lines = scan_gzip_lines(spark, store.path("landing"))
     listing = list_folder(spark, root, ("landing", "reports"))
-    return hourly_report_run(store, start, end, lines, listing, blocklist, n, ranking, fetch)
+    return hourly_report_run(store, start, end, lines, listing, blocklist, n, ranking)

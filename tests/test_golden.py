@@ -130,3 +130,18 @@ def test_command_line_runs_the_job(spark, golden, capsys):
     assert code == 0
     assert "reports written: 3" in out and "hours not loaded: 1" in out
     assert _report(root, "20210531_23") == EXPECTED_23
+
+
+def test_run_fetches_pending_dumps_first(spark, golden, work_dir):
+    root, blocklist = golden
+    # A made-up mirror laid out as the dump site: base/YYYY/YYYY-MM/file.
+    mirror = os.path.join(work_dir, "mirror")
+    os.makedirs(os.path.join(mirror, "2021", "2021-06"))
+    with open(os.path.join(mirror, "2021", "2021-06", "pageviews-20210601-020000.gz"), "wb") as out:
+        out.write(gzip.compress(b"en Late 4 0\n"))
+    result = run_store(spark, root, start_date="20210531", start_hour=23, end_date="20210601", end_hour=3,
+                       blocklist_path=blocklist, n=2, base_url=f"file://{mirror}/", wait_seconds=0)
+    assert result.missing.count() == 0
+    assert os.path.exists(os.path.join(root, "landing", "pageviews-20210601-020000.gz"))
+    assert _report(root, "20210601_2") == "page,domain,total_page_count\nLate,en,4\n"
+    assert PageStore(spark, root).ledger().count() == 4
