@@ -129,6 +129,28 @@ class PageStore:
     def blocklist(self) -> DataFrame:
         return self.read("blocklist")
 
+    def rejected_files(self) -> DataFrame:
+        """Files any load rejected, with the load and the first bad line.
+
+        Columns: load, file_name, date, hour, first_bad_line_no, first_bad_reason.
+        A file rejected by several loads (it stays pending) appears once per load.
+        """
+        schema = ("file_name string, date int, hour int, accepted boolean, "
+                  "first_bad_line_no bigint, first_bad_reason string")
+        if not files.exists(self.path("runs")) or not any(
+                files.has_data_files(f"{folder}/verdicts") for folder in self._run_folders()):
+            return self.spark.createDataFrame([], "load string, " + schema.replace(", accepted boolean", ""))
+        verdicts = self.spark.read.schema(schema).parquet(self.path("runs", "*", "verdicts"))
+        load = F.regexp_extract(F.col("_metadata.file_path"), r"/runs/([^/]+)/verdicts/", 1)
+        return verdicts.where(~F.col("accepted")).select(
+            load.alias("load"), "file_name", "date", "hour", "first_bad_line_no", "first_bad_reason")
+
+    def _run_folders(self) -> list[str]:
+        fsys, base = files.filesystem(self.path("runs"))
+        selector = files.pafs.FileSelector(base, recursive=False)
+        prefix = self.path("runs")
+        return [f"{prefix}/{info.base_name}" for info in fsys.get_file_info(selector)]
+
     # -- writes -----------------------------------------------------------
 
     def adopt(self, facts: DataFrame | None = None, ledger: DataFrame | None = None) -> None:

@@ -38,3 +38,6 @@ def test_restart_picks_up_late_files_once(spark, work_dir):
     assert totals == [(20240101, 23, "de", 9, 2), (20240102, 5, "en", 1, 1)]
     assert sorted(r["file_name"] for r in store.ledger().collect()) == [
         "pageviews-20240101-230000.gz", "pageviews-20240102-050000.gz"]
+    rejected = [(r["file_name"], r["first_bad_line_no"] is not None, r["first_bad_reason"])
+                for r in store.rejected_files().collect()]
+    assert rejected == [("pageviews-20240102-060000.gz", True, "field_count")]
