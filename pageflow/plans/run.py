@@ -1,9 +1,10 @@
 """The hourly job: range in, fresh data loaded and missing reports out.
 
-``hourly_report_run`` validates the run bounds, creates the tables, seeds
-the blocklist once, optionally fetches the range's pending dumps, loads the
-landed files of the range that the ledger lacks, and publishes a report for
-every loaded hour of the range that has none.  Range hours that are not
+``run_store`` validates the run bounds before any work, creates the tables,
+optionally fetches the range's pending dumps into the landing folder, and
+hands over to ``hourly_report_run``, which seeds the blocklist once, loads
+the landed files of the range that the ledger lacks and publishes a report
+for every loaded hour of the range that has none.  Range hours that are not
 loaded are returned as missing instead of getting an empty report, and
 rejected files are named rather than stopping the load of the good ones.
 """
@@ -105,7 +106,6 @@ def _store_reports(store: PageStore) -> DataFrame:
     return list_folder(store.spark, store.root, ("reports",))
 
 
-
 def fetch_pending_dumps(store: PageStore, start: dt.datetime, end: dt.datetime, base_url: str, *,
                         attempts: int = 4, wait_seconds: float = 15.0, opener=None) -> DataFrame:
     """Download the dumps of ``[start, end)`` that the ledger lacks into the store's landing folder.
