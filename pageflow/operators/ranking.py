@@ -52,7 +52,7 @@ def top_pages_per_domain(facts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 
 def last_domains_slice(facts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """The report as first coded: per hour the first ``n`` totals by domain descending, page ascending."""
+    """The compatibility ranking: per hour the first ``n`` totals by domain descending, page ascending."""
     order = [F.col("domain").desc(), F.col("page").asc()]
     ranked = rank_within(page_totals(facts), ["date", "hour"], order, n, "_position")
     return ranked.select("date", "hour", "page", "domain", "total_page_count")
@@ -75,7 +75,11 @@ def order_report(facts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 
 def report_mode_diff(facts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Rows on which the documented and the coded ranking disagree, with the side holding them."""
+    """Rows on which the per-domain and the compatibility ranking disagree, with the side holding them.
+
+    side is 'documented_only' for rows only the per-domain ranking keeps and
+    'coded_only' for rows only the compatibility ranking keeps.
+    """
     keys = ["date", "hour", "domain", "page", "total_page_count"]
     documented = top_pages_per_domain(facts, n).select(*keys, F.lit(1).alias("doc"), F.lit(0).alias("coded"))
     coded = last_domains_slice(facts, n).select(*keys, F.lit(0).alias("doc"), F.lit(1).alias("coded"))

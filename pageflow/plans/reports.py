@@ -49,7 +49,7 @@ def report_rows(facts: DataFrame, hours: DataFrame, n: int = DEFAULT_TOP_N,
     Columns: report_name, position, page, domain, total_page_count.
     ``per_domain`` keeps the ``n`` most viewed pages of each domain;
     ``last_domains`` keeps the first ``n`` totals of the hour by domain
-    descending, as the report was first coded.
+    descending, whatever their views (the compatibility ranking).
     """
     if ranking not in RANKINGS:
         raise ValueError(f"ranking must be one of {RANKINGS}")

@@ -6,7 +6,7 @@ Layout under one root folder that every executor can reach::
     versions/*.parquet                    (date, hour, load): L is the hour's content
     ledger/*.parquet                      (file_name, date, hour, load): files loaded
     blocklist/*.parquet                   (domain, page)
-    legacy/*.parquet                      (path) of a fact table adopted in place
+    adopted/*.parquet                     (path) of a fact table adopted in place
     reports/YYYYMMDD_H.csv                published reports
     quarantine/load=L/*.parquet           bad lines of files rejected by load L
     runs/L/...                            small tables a load fixes before it commits
@@ -34,7 +34,7 @@ from pageflow.schemas import BLOCKLIST, FACT, LEDGER
 from pageflow.sources import files
 
 # Load id of rows adopted from an existing fact table; sorts before every new load.
-LEGACY_LOAD = "L0000000000000-legacy"
+ADOPTED_LOAD = "L0000000000000-adopted"
 
 _FACT_STORED = StructType([*FACT.fields, StructField("load", StringType(), True)])
 _VERSIONS = StructType([
@@ -99,9 +99,9 @@ class PageStore:
     def stored_facts(self) -> DataFrame:
         """All fact rows of every load, adopted tables included: FACT columns plus load."""
         stored = self.read("fact")
-        for path in self._legacy_paths():
-            legacy = self.spark.read.schema(FACT).parquet(path).withColumn("load", F.lit(LEGACY_LOAD))
-            stored = stored.unionByName(legacy)
+        for path in self._adopted_paths():
+            adopted = self.spark.read.schema(FACT).parquet(path).withColumn("load", F.lit(ADOPTED_LOAD))
+            stored = stored.unionByName(adopted)
         return stored
 
     def facts(self) -> DataFrame:
@@ -114,8 +114,8 @@ class PageStore:
         visible = self.stored_facts().join(self.versions(), ["date", "hour", "load"], "left_semi")
         return visible.select(*FACT.fieldNames())
 
-    def _legacy_paths(self) -> list[str]:
-        target = self.path("legacy")
+    def _adopted_paths(self) -> list[str]:
+        target = self.path("adopted")
         if not files.has_data_files(target):
             return []
         return [r["path"] for r in self.spark.read.parquet(target).collect()]
@@ -154,19 +154,19 @@ class PageStore:
     # -- writes -----------------------------------------------------------
 
     def adopt(self, facts: DataFrame | None = None, ledger: DataFrame | None = None) -> None:
-        """Import an existing fact table and ledger, as kept by an earlier system.
+        """Import an existing fact table and ledger kept by another system.
 
         The rows are copied into the store.  Every hour present in ``facts``
         becomes visible with exactly its rows, whether or not the ledger
         lists it.
         """
         if facts is not None:
-            rows = facts.select(*FACT.fieldNames()).withColumn("load", F.lit(LEGACY_LOAD))
+            rows = facts.select(*FACT.fieldNames()).withColumn("load", F.lit(ADOPTED_LOAD))
             self._append_fact(rows)
-            hours = self.read("fact").where(F.col("load") == LEGACY_LOAD).select("date", "hour").distinct()
-            self._append_versions(hours, LEGACY_LOAD)
+            hours = self.read("fact").where(F.col("load") == ADOPTED_LOAD).select("date", "hour").distinct()
+            self._append_versions(hours, ADOPTED_LOAD)
         if ledger is not None:
-            self.record_ledger(ledger.select(*LEDGER.fieldNames()), LEGACY_LOAD)
+            self.record_ledger(ledger.select(*LEDGER.fieldNames()), ADOPTED_LOAD)
 
     def adopt_in_place(self, facts_path: str, ledger: DataFrame | None = None) -> None:
         """Adopt an existing Parquet fact table where it lies, without copying it.
@@ -176,11 +176,11 @@ class PageStore:
         replace them.  The table must not change afterwards.
         """
         hours = self.spark.read.schema(FACT).parquet(facts_path).select("date", "hour").distinct()
-        self._append_versions(hours, LEGACY_LOAD)
+        self._append_versions(hours, ADOPTED_LOAD)
         self.spark.createDataFrame([(facts_path,)], "path string").write.mode("append").parquet(
-            self.path("legacy"))
+            self.path("adopted"))
         if ledger is not None:
-            self.record_ledger(ledger.select(*LEDGER.fieldNames()), LEGACY_LOAD)
+            self.record_ledger(ledger.select(*LEDGER.fieldNames()), ADOPTED_LOAD)
 
     def seed_blocklist(self, source: DataFrame) -> bool:
         """Load ``source`` into the blocklist table only while that table is empty.

@@ -94,10 +94,10 @@ def test_overlapping_loads_equal_one_load(spark, work_dir):
 
 
 def test_heal_reloads_or_empties_orphan_hours(spark, store):
-    legacy = spark.createDataFrame([(20240101, 0, "en", "Stale", 1), (20240101, 3, "en", "Lost", 2),
+    adopted = spark.createDataFrame([(20240101, 0, "en", "Stale", 1), (20240101, 3, "en", "Lost", 2),
                                     (20240101, 4, "en", "Kept", 5)], FACT)
     ledger = spark.createDataFrame([("pageviews-20240101-040000.gz", 20240101, 4)], LEDGER)
-    store.adopt(legacy, ledger)
+    store.adopt(adopted, ledger)
     healed = heal_uncommitted_hours(store, _lines(spark, FILES), _listing(spark, FILES))
     assert sorted((r["date"], r["hour"]) for r in healed.collect()) == [(20240101, 0), (20240101, 3)]
     assert _facts(store) == [(20240101, 0, "de", "B", 3), (20240101, 0, "en", "A", 1), (20240101, 0, "en", "A", 2),
