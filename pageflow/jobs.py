@@ -275,6 +275,7 @@ def ensure_tables(spark, folder):
     counts = (
         store.facts().select(F.lit("fact").alias("table"))
         .unionByName(store.read("versions").select(F.lit("versions").alias("table")))
+        .unionByName(store.read("hour_totals").select(F.lit("hour_totals").alias("table")))
         .unionByName(store.read("ledger").select(F.lit("ledger").alias("table")))
         .unionByName(store.blocklist().select(F.lit("blocklist").alias("table")))
         .groupBy("table").agg(F.count(F.lit(1)).alias("n_rows"))

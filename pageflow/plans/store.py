@@ -4,6 +4,7 @@ Layout under one root folder that every executor can reach::
 
     fact/date=D/hour=H/load=L/*.parquet   fact rows, written by load L
     versions/*.parquet                    (date, hour, load): L is the hour's content
+    hour_totals/*.parquet                 (date, hour, domain, load): views and lines of load L
     ledger/*.parquet                      (file_name, date, hour, load): files loaded
     blocklist/*.parquet                   (domain, page)
     adopted/*.parquet                     (path) of a fact table adopted in place
@@ -12,8 +13,9 @@ Layout under one root folder that every executor can reach::
     runs/L/...                            small tables a load fixes before it commits
 
 Writes only ever append.  A load first writes its fact rows under a new
-``load=L`` folder, then appends one versions row per hour it replaces (the
-commit of those hours), then appends its ledger rows.  Readers see, for
+``load=L`` folder and their per-domain hour totals, then appends one
+versions row per hour it replaces (the commit of those hours), then
+appends its ledger rows.  Readers see, for
 each hour, only the rows of the latest committed load, so replacing an hour
 is atomic, an empty version clears an hour, and a run stopped before its
 commit leaves nothing visible; the rerun simply loads again.  Nothing is
@@ -28,7 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from pageflow.schemas import BLOCKLIST, FACT, LEDGER
 from pageflow.sources import files
@@ -43,6 +45,14 @@ _VERSIONS = StructType([
     StructField("load", StringType(), True),
     StructField("committed_at", TimestampNTZType(), True),
 ])
+_HOUR_TOTALS = StructType([
+    StructField("date", FACT["date"].dataType, True),
+    StructField("hour", FACT["hour"].dataType, True),
+    StructField("domain", StringType(), True),
+    StructField("load", StringType(), True),
+    StructField("total_views", LongType(), True),
+    StructField("n_lines", LongType(), True),
+])
 _LEDGER_STORED = StructType([
     *LEDGER.fields,
     StructField("load", StringType(), True),
@@ -52,6 +62,7 @@ _LEDGER_STORED = StructType([
 TABLES = {
     "fact": _FACT_STORED,
     "versions": _VERSIONS,
+    "hour_totals": _HOUR_TOTALS,
     "ledger": _LEDGER_STORED,
     "blocklist": BLOCKLIST,
 }
@@ -120,6 +131,17 @@ class PageStore:
             return []
         return [r["path"] for r in self.spark.read.parquet(target).collect()]
 
+    def hour_totals(self) -> DataFrame:
+        """Views and lines per domain and hour of the visible rows.
+
+        Read from the small per-load totals each load writes, not from the
+        fact rows, so the cost does not grow with the rows loaded.
+        Columns: date, hour, domain, total_views, n_lines.
+        """
+        visible = self.read("hour_totals").join(self.versions(), ["date", "hour", "load"], "left_semi")
+        return visible.groupBy("date", "hour", "domain").agg(
+            F.sum("total_views").alias("total_views"), F.sum("n_lines").alias("n_lines"))
+
     def ledger(self) -> DataFrame:
         """One row per loaded file: file_name, date, hour (its latest record)."""
         latest = F.max_by(F.struct("date", "hour"), F.col("load"))
@@ -163,20 +185,20 @@ class PageStore:
         if facts is not None:
             rows = facts.select(*FACT.fieldNames()).withColumn("load", F.lit(ADOPTED_LOAD))
             self._append_fact(rows)
-            hours = self.read("fact").where(F.col("load") == ADOPTED_LOAD).select("date", "hour").distinct()
-            self._append_versions(hours, ADOPTED_LOAD)
+            self._append_hour_totals(self.read("fact").where(F.col("load") == ADOPTED_LOAD), ADOPTED_LOAD)
+            self._append_versions(self._hours_of(ADOPTED_LOAD), ADOPTED_LOAD)
         if ledger is not None:
             self.record_ledger(ledger.select(*LEDGER.fieldNames()), ADOPTED_LOAD)
 
     def adopt_in_place(self, facts_path: str, ledger: DataFrame | None = None) -> None:
         """Adopt an existing Parquet fact table where it lies, without copying it.
 
-        Only its (date, hour) pairs are read, to mark those hours as held by
-        it; its rows are read on demand and hidden hour by hour as loads
-        replace them.  The table must not change afterwards.
+        One scan computes its per-domain hour totals, which also mark the
+        hours it holds; its rows are read on demand and hidden hour by hour
+        as loads replace them.  The table must not change afterwards.
         """
-        hours = self.spark.read.schema(FACT).parquet(facts_path).select("date", "hour").distinct()
-        self._append_versions(hours, ADOPTED_LOAD)
+        self._append_hour_totals(self.spark.read.schema(FACT).parquet(facts_path), ADOPTED_LOAD)
+        self._append_versions(self._hours_of(ADOPTED_LOAD), ADOPTED_LOAD)
         self.spark.createDataFrame([(facts_path,)], "path string").write.mode("append").parquet(
             self.path("adopted"))
         if ledger is not None:
@@ -199,6 +221,18 @@ class PageStore:
         (rows.hint("rebalance", "date", "hour")
          .write.mode("append").partitionBy("date", "hour", "load").parquet(self.path("fact")))
 
+    def _append_hour_totals(self, rows: DataFrame, load_id: str) -> None:
+        # Combined map-side per (date, hour, domain): a few rows per hour.
+        (rows.groupBy("date", "hour", "domain")
+         .agg(F.sum(F.col("page_view_count").cast("bigint")).alias("total_views"),
+              F.count(F.lit(1)).alias("n_lines"))
+         .select("date", "hour", "domain", F.lit(load_id).alias("load"), "total_views", "n_lines")
+         .write.mode("append").parquet(self.path("hour_totals")))
+
+    def _hours_of(self, load_id: str) -> DataFrame:
+        """The hours a load wrote rows for, from its totals."""
+        return self.read("hour_totals").where(F.col("load") == load_id).select("date", "hour").distinct()
+
     def _append_versions(self, hours: DataFrame, load_id: str) -> None:
         (hours.select("date", "hour").distinct()
          .select("date", "hour", F.lit(load_id).alias("load"),
@@ -213,8 +247,9 @@ class PageStore:
         received rows are replaced.
         """
         self._append_fact(rows.select(*FACT.fieldNames()).withColumn("load", F.lit(load_id)))
+        self._append_hour_totals(self.read("fact").where(F.col("load") == load_id), load_id)
         if hours is None:
-            hours = self.read("fact").where(F.col("load") == load_id).select("date", "hour").distinct()
+            hours = self._hours_of(load_id)
         self._append_versions(hours, load_id)
 
     def record_ledger(self, loaded: DataFrame, load_id: str) -> None:

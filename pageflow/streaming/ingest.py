@@ -60,9 +60,13 @@ def start_ingest_stream(store: PageStore, landing_uri: str, checkpoint_uri: str,
 
 
 def domain_hour_totals(store: PageStore) -> DataFrame:
-    """Current view totals and line counts per domain and hour of a stream-fed store."""
-    return store.facts().groupBy("date", "hour", "domain").agg(
-        total_views().alias("total_views"), F.count(F.lit(1)).alias("n_lines"))
+    """Current view totals and line counts per domain and hour of a stream-fed store.
+
+    Each micro-batch's load writes its per-domain hour totals before it
+    commits, so these running totals are read from those small partials,
+    never from the fact rows.
+    """
+    return store.hour_totals()
 
 
 def top_pages(store: PageStore, n: int = DEFAULT_TOP_N) -> DataFrame:

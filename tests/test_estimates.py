@@ -70,7 +70,7 @@ def test_forecast_matches_brute_force(spark):
 
 def test_ensure_tables_keeps_existing_tables(spark, data_dir):
     rows = {r["table"]: r for r in jobs.ensure_tables(spark, os.path.join(data_dir, "sf0.001")).collect()}
-    assert set(rows) == {"fact", "versions", "ledger", "blocklist"}
+    assert set(rows) == {"fact", "versions", "hour_totals", "ledger", "blocklist"}
     assert all(r["created_first"] and not r["created_again"] for r in rows.values())
     facts = pd.read_parquet(os.path.join(data_dir, "sf0.001", "page_view_facts.parquet"))
     assert rows["fact"]["n_rows"] == len(facts)

@@ -111,3 +111,17 @@ def test_results_do_not_depend_on_partitioning(spark, store, work_dir):
         [("pageviews-20240101-000000.gz", 20240101, 0)], "file_name string, date int, hour int"))
     assert result.accepted.count() == 1
     assert _facts(store) == [(20240101, 0, "de", "B", 3), (20240101, 0, "en", "A", 1), (20240101, 0, "en", "A", 2)]
+
+
+def test_hour_totals_follow_the_visible_rows(spark, store):
+    adopted = spark.createDataFrame([(20240101, 0, "en", "Stale", 7), (20240101, 4, "en", "Kept", 5),
+                                     (20240101, 4, "de", "Kept", 2)], FACT)
+    store.adopt(adopted, None)
+    lines, listing = _lines(spark, FILES), _listing(spark, FILES)
+    ingest_new_dumps(store, lines, listing)
+    heal_uncommitted_hours(store, lines, listing)
+    from pyspark.sql import functions as F
+    expected = sorted(tuple(r) for r in store.facts().groupBy("date", "hour", "domain").agg(
+        F.sum("page_view_count").cast("bigint"), F.count(F.lit(1))).collect())
+    assert sorted(tuple(r) for r in store.hour_totals().collect()) == expected
+    assert expected == [(20240101, 0, "de", 3, 1), (20240101, 0, "en", 3, 2)]
