@@ -44,7 +44,12 @@ def blocklist_hits(lines: DataFrame, blocklist: DataFrame) -> DataFrame:
 
     Columns: page, domain, n_lines, views.
     """
-    hits = view_lines(lines).join(_pages(blocklist), "page", "left_semi")
+    # Whether a line is hit depends on its text alone, so the few hit lines are
+    # picked out before de-duplication and only they are shuffled.
+    page = F.get(dump_fields(F.col("line")), 1)
+    pages = _pages(blocklist).withColumnRenamed("page", "_blocked_page")
+    candidates = lines.join(pages, page == pages["_blocked_page"], "left_semi")
+    hits = view_lines(candidates)
     return hits.groupBy("page", "domain").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.col("page_view_count").cast("bigint")).alias("views"))
