@@ -14,14 +14,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pageflow.operators import approx, blocklist, dumps, fetch_log, forecast, ranking, requests, traffic
 from pageflow.plans import repair
 from pageflow.plans.ingest import ingest_new_dumps as ingest_files
 from pageflow.plans.ingest import load_files
-from pageflow.plans.reports import publish_reports, report_hours
+from pageflow.plans.reports import publish_reports, read_report_lines, report_hours
 from pageflow.plans.run import hourly_report_run as run_hours
 from pageflow.plans.store import PageStore
 from pageflow.session import shared_work_dir
@@ -365,15 +365,6 @@ def write_reports(spark, folder, n: int = TOP_N):
     return read_report_lines(spark, store.path("reports"))
 
 
-def read_report_lines(spark: SparkSession, reports_uri: str) -> DataFrame:
-    """Lines of the CSV files in a reports folder: file_name, line_no (from 1), text."""
-    raw = spark.read.option("lineSep", "\n").text(f"{reports_uri.rstrip('/')}/*.csv").select(
-        F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("text"))
-    order = Window.partitionBy("file_name").orderBy("_seq")
-    return raw.select("file_name", F.row_number().over(order).cast("int").alias("line_no"), "text")
-
-
 def hourly_report_run(spark, folder, start: dt.datetime = SPAN_START, end: dt.datetime = SPAN_END,
                       n: int = TOP_N):
     """Rows of the reports one run over the span publishes after loading what it lacks."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pageflow.functions.names import report_name
@@ -144,3 +144,13 @@ def _span(hours: DataFrame):
     start = dt.datetime.strptime(lo, "%Y%m%d%H")
     end = dt.datetime.strptime(hi, "%Y%m%d%H") + dt.timedelta(hours=1)
     return start, end
+
+
+def read_report_lines(spark: SparkSession, reports_uri: str) -> DataFrame:
+    """Lines of the CSV files in a reports folder: file_name, line_no (from 1), text."""
+    raw = spark.read.option("lineSep", "\n").text(f"{reports_uri.rstrip('/')}/*.csv").select(
+        F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("text"))
+    # A report is one small file read by one task, so the read order is the line order.
+    order = Window.partitionBy("file_name").orderBy("_seq")
+    return raw.select("file_name", F.row_number().over(order).cast("int").alias("line_no"), "text")
