@@ -125,3 +125,20 @@ def test_hour_totals_follow_the_visible_rows(spark, store):
         F.sum("page_view_count").cast("bigint"), F.count(F.lit(1))).collect())
     assert sorted(tuple(r) for r in store.hour_totals().collect()) == expected
     assert expected == [(20240101, 0, "de", 3, 1), (20240101, 0, "en", 3, 2)]
+
+
+def test_adopting_in_place_equals_copying(spark, work_dir):
+    # Made-up existing fact table, written where another system kept it.
+    rows = [(20240101, h, d, f"P{h}{d}", h + 1) for h in range(3) for d in ("en", "de")]
+    rows += [(20240101, 1, "en", "P1en", 4)]
+    source = os.path.join(work_dir, "existing_facts")
+    spark.createDataFrame(rows, FACT).write.parquet(source)
+    copied = PageStore(spark, os.path.join(work_dir, "copied"))
+    in_place = PageStore(spark, os.path.join(work_dir, "in_place"))
+    for s in (copied, in_place):
+        s.ensure_tables()
+    copied.adopt(spark.read.parquet(source), None)
+    in_place.adopt_in_place(source)
+    assert _facts(copied) == _facts(in_place) == sorted(rows)
+    assert sorted(copied.hour_totals().collect()) == sorted(in_place.hour_totals().collect())
+    assert in_place.rejected_files().count() == 0
