@@ -64,14 +64,21 @@ def catch_up_backfill(store: PageStore, lines: DataFrame, listing: DataFrame,
     while begin < end:
         steps.append((begin, min(begin + step, end)))
         begin = steps[-1][1]
+    # Files rejected during this backfill cannot turn good before it ends, so
+    # later sweeps skip them instead of validating them again.
+    rejected = None
     total = 0
     for _ in range(max_sweeps):
-        busy = _steps_with_pending(new_landed_files(store, listing), steps)
+        pending = new_landed_files(store, listing)
+        if rejected is not None:
+            pending = pending.join(rejected, "file_name", "left_anti")
         loaded_in_sweep = 0
-        for index in busy:
+        for index in _steps_with_pending(pending, steps):
             begin, stop = steps[index]
-            pending = new_landed_files(store, listing).where(hour_range_filter(begin, stop))
-            loaded_in_sweep += load_files(store, lines, pending).accepted.count()
+            result = load_files(store, lines, pending.where(hour_range_filter(begin, stop)))
+            loaded_in_sweep += result.accepted.count()
+            names = result.rejected.select("file_name")
+            rejected = names if rejected is None else rejected.unionByName(names)
         total += loaded_in_sweep
         if loaded_in_sweep == 0:
             break
