@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageflow.llm import quality, simhash
+from pageflow.llm import bytes_model, language, mixing, quality, simhash
+from pageflow.llm.text import word_count
+
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -28,3 +31,36 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of every document."""
     return simhash.near_duplicates(read(spark, folder, "documents"))
+
+
+def fold(parts: int):
+    """A document's part of `parts`, by the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labels of two thirds of them."""
+    docs = read(spark, folder, "documents")
+    model = language.fit_languages(docs.where(fold(3) != 1))
+    found = docs.select("doc_id", (fold(3) == 1).alias("held_out"),
+                        language.identify(spark, F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"),
+                        "found.score", "found.accepted")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document, learned from six sevenths of them."""
+    docs = read(spark, folder, "documents")
+    scores = bytes_model.score(docs, "doc_id", "text", fold(7) != 2)
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The words the mix takes of every document, with its source's size and target."""
+    docs = read(spark, folder, "documents").select(
+        "doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    weights = mixing.cycled_weights(docs, "source", SOURCE_WEIGHTS)
+    mixed = mixing.with_copies(docs, weights, "doc_id", "source", "size", "mixed")
+    return mixed.select("doc_id", "size", "mixed.source_size", "mixed.target",
+                        (F.col("size") * F.col("mixed.copies")).alias("taken"))
