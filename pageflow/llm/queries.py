@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageflow.llm import bytes_model, language, mixing, quality, simhash
+from pageflow.llm import (
+    bpe,
+    bytes_model,
+    language,
+    licenses,
+    mixing,
+    quality,
+    simhash,
+    token_files,
+    topk,
+    wordpiece,
+)
 from pageflow.llm.text import word_count
+from pageflow.session import shared_work_dir
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -64,3 +79,52 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.with_copies(docs, weights, "doc_id", "source", "size", "mixed")
     return mixed.select("doc_id", "size", "mixed.source_size", "mixed.target",
                         (F.col("size") * F.col("mixed.copies")).alias("taken"))
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), topk.scaled(F.col("embedding"), 256).alias("vector"))
+    return topk.search(vectors.where("id % 50 = 0"), vectors, 5).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    docs = read(spark, folder, "documents")
+    codec = bpe.build_codec(docs, "text", tokenizer_file("byte_bpe_50k.json"))
+    ids = docs.select("doc_id", bpe.encode(spark, F.col("text"), codec).alias("ids"))
+    both = ids.withColumn("decoded", bpe.decode(spark, F.col("ids"), codec))
+    return both.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in token files written for all."""
+    target = f"{shared_work_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write_tokens(read(spark, folder, "documents"), target,
+                             tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.read_tokens(spark, target).select(
+        F.col("id").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words, word pieces and unknown words of every document."""
+    first, further = wordpiece.sentencepiece_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    return read(spark, folder, "documents").select("doc_id", wordpiece.count_pieces(
+        spark, F.col("text"), first, further).alias("c")).select("doc_id", "c.*")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, and the best match with one's notices."""
+    found = licenses.with_licenses(read(spark, folder, "documents"), "text", "found")
+    return found.select(
+        "doc_id", F.transform("found", lambda m: m["license"]).alias("licenses"),
+        F.array_max(F.transform("found", lambda m: m["dice"])).alias("dice"))
