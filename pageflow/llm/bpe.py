@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageflow.llm.files import create
+from pageflow.llm.hashes import SortedHashes, mix
 from pageflow.session import shared_work_dir
 
 # How byte-level vocabularies split text into words; white space is Unicode's.
@@ -37,6 +38,10 @@ WORDS = regex.compile(
 # Single spaces between other characters cut a text at word borders; longer runs don't.
 SPACE_RUN = regex.compile(r"\p{White_Space} | \p{White_Space}")
 CACHED_CHUNKS = 500_000
+LONG_WORD = 100
+MERGED_WORDS = 20_000
+BLOCK = 1 << 20
+NO_MERGE = np.iinfo(np.int32).max
 
 
 def byte_characters() -> dict[str, int]:
@@ -68,31 +73,92 @@ class Vocabulary:
         return cls(tokens | {i: t.encode() for t, i in special.items()},
                    {t[0]: i for i, t in tokens.items() if len(t) == 1}, merges, special)
 
-    def merge(self, word: bytes) -> list[int]:
+    def merge_long(self, word: bytes) -> list[int]:
         """Token ids of one word: the earliest learned merge first, from left to right."""
         ids = [self.single[b] for b in word]
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap = [(*self.merges[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
-        heap = [(rank, i, new) for rank, new, i in heap]
-        heapq.heapify(heap)
+        heap = []
+
+        def offer(left: int) -> None:
+            if left >= 0 and after[left] < len(ids):
+                found = self.merges.get((ids[left], ids[after[left]]))
+                if found:
+                    heapq.heappush(heap, (found[0], left, found[1]))
+
+        for i in range(len(ids)):
+            offer(i)
         while heap:
-            _, i, new = heapq.heappop(heap)
+            rank, i, new = heapq.heappop(heap)
             j = after[i]
-            if ids[i] < 0 or j >= len(ids) or self.merges.get((ids[i], ids[j]), (0, -1))[1] != new:
+            # Skip pairs that an earlier merge has changed.
+            if ids[i] < 0 or j >= len(ids) or self.merges.get((ids[i], ids[j])) != (rank, new):
                 continue
             ids[i], ids[j], after[i] = new, -1, after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
-            for left in (before[i], i):
-                if left >= 0 and after[left] < len(ids):
-                    found = self.merges.get((ids[left], ids[after[left]]))
-                    if found:
-                        heapq.heappush(heap, (found[0], left, found[1]))
+            offer(before[i])
+            offer(i)
         return [i for i in ids if i >= 0]
 
 
+class Merger:
+    """Exact merges for many words at once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        pairs = np.array(list(vocabulary.merges), dtype=np.uint64).reshape(-1, 2)
+        merged = np.array(list(vocabulary.merges.values()), dtype=np.int32).reshape(-1, 2)
+        keys = mix(pairs[:, 0] << np.uint64(32) | pairs[:, 1])
+        order = np.argsort(keys)
+        self.pairs, self.ranks = SortedHashes(keys[order]), np.append(merged[order, 0], NO_MERGE)
+        self.merged = np.zeros(int(merged[:, 0].max(initial=0)) + 1, dtype=np.int32)
+        self.merged[merged[:, 0]] = merged[:, 1]
+        self.single = np.array([vocabulary.single[b] for b in range(256)], dtype=np.int32)
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = mix(left.ravel().astype(np.uint64) << np.uint64(32) | right.ravel().astype(np.uint64))
+        return self.ranks[self.pairs.find(keys)].reshape(left.shape)
+
+    def merge(self, words: list[bytes]) -> list[np.ndarray]:
+        """Token ids of each word."""
+        found: list = [None] * len(words)
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        while order and len(words[order[-1]]) > LONG_WORD:
+            i = order.pop()
+            found[i] = np.array(self.vocabulary.merge_long(words[i]), dtype=np.int32)
+        for start in range(0, len(order), MERGED_WORDS):
+            self._merge_block(words, np.array(order[start:start + MERGED_WORDS]), found)
+        return found
+
+    def _merge_block(self, words: list[bytes], rows: np.ndarray, found: list) -> None:
+        """One row per word.  In each round every word left makes its next merge."""
+        sizes = np.array([len(words[i]) for i in rows])
+        width = max(int(sizes.max()), 1)
+        data = np.frombuffer(b"".join(words[i].ljust(width, b"\0") for i in rows), dtype=np.uint8)
+        ids = np.where(np.arange(width) < sizes[:, None], self.single[data].reshape(-1, width), -1)
+        ranks = np.column_stack([self.rank(ids[:, :-1], ids[:, 1:]), np.full(len(rows), NO_MERGE, np.int32)])
+        while len(rows):
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(rows)), at]
+            done = best == NO_MERGE
+            for i, size, row in zip(rows[done].tolist(), sizes[done].tolist(), ids[done]):
+                found[i] = row[:size]
+            ids, ranks, rows, sizes, at = ids[~done], ranks[~done], rows[~done], sizes[~done] - 1, at[~done]
+            if not len(rows):
+                return
+            every, columns = np.arange(len(rows)), np.arange(ids.shape[1] - 1)
+            ids = np.take_along_axis(ids, columns + (columns > at[:, None]), axis=1)
+            ranks = np.take_along_axis(ranks, columns + (columns >= at[:, None]), axis=1)
+            ids[every, at] = self.merged[best[~done]]
+            inner = np.flatnonzero(at > 0)
+            ranks[inner, at[inner] - 1] = self.rank(ids[inner, at[inner] - 1], ids[inner, at[inner]])
+            inner = np.flatnonzero(at + 1 < ids.shape[1])
+            ranks[inner, at[inner]] = self.rank(ids[inner, at[inner]], ids[inner, at[inner] + 1])
+            ranks[:, -1] = NO_MERGE
+
+
 def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
-    """The transducer of `words` as one flat block of unsigned 32-bit integers.
+    """The transducer of `words` as unsigned 32-bit integers, then the edges' bytes.
 
     Sorted words are added one by one; what no later word can change is merged with an equal
     state already there, so that suffixes are shared.  An edge carries the number of words
@@ -131,8 +197,9 @@ def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
     lengths = [0, *np.cumsum([len(words[w]) for w in sorted(words)], dtype=np.int64).tolist()]
     ids = [i for w in sorted(words) for i in words[w]]
     labels, targets, skips = zip(*edges) if edges else ((), (), ())
-    parts = [firsts, [int(e) for e, _ in finished], labels, targets, skips, lengths, ids]
-    return b"".join(np.array(p, dtype="<u4").tobytes() for p in ([len(p) for p in parts], *parts))
+    parts = [firsts, [int(e) for e, _ in finished], targets, skips, lengths, ids]
+    numbers = b"".join(np.array(p, dtype="<u4").tobytes() for p in ([len(p) for p in parts], *parts))
+    return numbers + bytes(labels) + bytes(-len(labels) % 4)
 
 
 class Lexicon:
@@ -140,18 +207,18 @@ class Lexicon:
 
     def __init__(self, data: bytes | mmap.mmap):
         numbers = memoryview(data).cast("I")
-        ends = np.cumsum([7, *numbers[:7]]).tolist()
-        (self.firsts, self.ends, self.labels, self.targets, self.skips, self.lengths,
+        ends = np.cumsum([6, *numbers[:6]]).tolist()
+        (self.firsts, self.ends, self.targets, self.skips, self.lengths,
          self.ids) = (numbers[a:b] for a, b in zip(ends, ends[1:]))
+        self.data, self.labels = data, 4 * ends[-1]
 
     def find(self, word: bytes) -> list[int] | None:
         """The word's token ids, or None if the lexicon lacks it."""
-        state, number = len(self.ends) - 1, 0
-        for byte in word:
-            for edge in range(self.firsts[state], self.firsts[state + 1]):
-                if self.labels[edge] == byte:
-                    break
-            else:
+        state, number, labels = len(self.ends) - 1, 0, self.labels
+        for i in range(len(word)):
+            edge = self.data.find(word[i:i + 1], labels + self.firsts[state],
+                                  labels + self.firsts[state + 1]) - labels
+            if edge < 0:
                 return None
             number += self.skips[edge]
             state = self.targets[edge]
@@ -168,35 +235,49 @@ def chunks(text: str) -> list[str]:
     return [first, *(" " + part for part in others)] if first else [" " + part for part in others]
 
 
-class Encoder(dict):
-    """Token ids of each chunk asked for, as bytes; keeps what it has encoded."""
+class Encoder:
+    """Encodes texts, and keeps the token ids of the chunks it has met."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
-        super().__init__()
-        self.vocabulary, self.lexicon = vocabulary, lexicon
+        self.vocabulary, self.lexicon, self.merger = vocabulary, lexicon, Merger(vocabulary)
+        self.known: dict[str, bytes] = {}
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(
             vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        for word in WORDS.findall(chunk):
-            data = word.encode()
-            found = self.lexicon.find(data)
-            ids += self.vocabulary.merge(data) if found is None else found
-        self[chunk] = encoded = np.array(ids, dtype=np.int32).tobytes()
-        return encoded
-
-    def encode(self, text: str | None) -> np.ndarray:
+    def learn(self, new: set[str]) -> None:
+        """Find the ids of chunks: word by word in the lexicon, the rest by merges."""
+        if len(self.known) > CACHED_CHUNKS:
+            self.known.clear()
+        split = {chunk: [w.encode() for w in WORDS.findall(chunk)] for chunk in new}
+        ids = {word: self.lexicon.find(word) for words in split.values() for word in words}
+        unseen = [word for word, found in ids.items() if found is None]
+        ids.update(zip(unseen, self.merger.merge(unseen)))
+        ids = {word: np.asarray(found, dtype=np.int32).tobytes() for word, found in ids.items()}
+        for chunk, words in split.items():
+            self.known[chunk] = b"".join([ids[w] for w in words])
+
+    def split(self, text: str | None) -> list[str]:
         parts = self.special.split(text or "") if self.special else [text or ""]
-        data = []
-        for i, part in enumerate(parts):
-            if i % 2:
-                data.append(np.int32(self.vocabulary.special[part]).tobytes())
-            else:
-                data.extend(map(self.__getitem__, chunks(part)))
-        if len(self) > CACHED_CHUNKS:
-            self.clear()
-        return np.frombuffer(b"".join(data), dtype=np.int32)
+        return [c for i, part in enumerate(parts) for c in ([part] if i % 2 else chunks(part))]
+
+    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of each text, read about BLOCK characters at a time."""
+        start = 0
+        while start < len(texts):
+            split, size = [], 0
+            while start < len(texts) and size < BLOCK:
+                split.append(self.split(texts[start]))
+                size += len(texts[start] or "")
+                start += 1
+            needed = {chunk for part in split for chunk in part}
+            new = needed.difference(self.known)
+            if len(self.known) > CACHED_CHUNKS:
+                new = needed
+            self.learn(new - self.vocabulary.special.keys())
+            for token, i in self.vocabulary.special.items():
+                self.known[token] = np.int32(i).tobytes()
+            for part in split:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, part)), dtype=np.int32)
 
 
 def frequent_words(docs: DataFrame, text: str, most: int) -> list[str]:
@@ -239,11 +320,12 @@ def build_codec(docs: DataFrame, text: str, vocabulary_path: str, lexicon_words:
     """Compile the most frequent words of `docs` and hand the file to every executor."""
     spark = docs.sparkSession
     vocabulary = Vocabulary.load(vocabulary_path)
-    words = (w.encode() for w in frequent_words(docs, text, lexicon_words))
+    words = [w.encode() for w in frequent_words(docs, text, lexicon_words)]
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     path = f"{shared_work_dir(spark)}/{name}"
     with create(path) as file:
-        file.write(compile_lexicon({w: vocabulary.merge(w) for w in words}))
+        file.write(compile_lexicon({
+            w: ids.tolist() for w, ids in zip(words, Merger(vocabulary).merge(words))}))
     spark.sparkContext.addFile(path)
     return Codec(vocabulary, name)
 
@@ -256,20 +338,37 @@ def encode(spark: SparkSession, text: Column, codec: Codec) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = shared.value.encoder()
         for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+            yield pd.Series(list(encoder.encode(texts.tolist())), dtype=object)
 
     return ids(text)
 
 
+def text_of(ids: np.ndarray, tokens: dict[int, bytes]) -> str:
+    return b"".join(map(tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
 def decode(spark: SparkSession, ids: Column, codec: Codec) -> Column:
     """The text that token ids stand for; bytes that are no UTF-8 become U+FFFD."""
-    shared = spark.sparkContext.broadcast(codec)
+    shared = spark.sparkContext.broadcast(codec.vocabulary.tokens)
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = shared.value.vocabulary.tokens
         for rows in batches:
-            yield pd.Series([None if r is None else b"".join(map(tokens.__getitem__, r.tolist())).decode(
-                "utf-8", "replace") for r in rows], dtype=object)
+            yield pd.Series([None if r is None else text_of(r, shared.value) for r in rows], dtype=object)
 
     return text(ids)
+
+
+def encode_and_decode(spark: SparkSession, text: Column, codec: Codec) -> Column:
+    """A struct of ids and the text decoded from them, to check a codec in one pass."""
+    shared = spark.sparkContext.broadcast(codec)
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, tokens = shared.value.encoder(), shared.value.vocabulary.tokens
+        for texts in batches:
+            ids = list(encoder.encode(texts.tolist()))
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "text": pd.Series([text_of(r, tokens) for r in ids], dtype=object)})
+
+    return both(text)

@@ -144,15 +144,16 @@ def byte_probabilities(counts: DataFrame) -> DataFrame:
         levels.append(level.select("node", "n0", "n1", "weighted", F.exp(
             half + F.col("estimate") - F.col("weighted")).alias("own")).checkpoint())
     # From the root down: what shorter contexts say of a one, and the weight they leave.
+    # Spark cannot foresee how many nodes come out of a text, so it is told not to broadcast.
     mixed = levels[-1].select("node", (own * ones).alias("said"), (1 - own).alias("rest"))
     for depth, level in enumerate(reversed(levels[:-1])):
         parent = mixed.withColumnRenamed("node", "parent")
         level = level.withColumn("parent", F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)))
-        mixed = level.join(parent, "parent").select(
+        mixed = level.join(parent.hint("merge"), "parent").select(
             "node", (F.col("said") + F.col("rest") * own * ones).alias("said"),
             (F.col("rest") * (1 - own)).alias("rest"))
     chance = F.when(F.col("bit") == 1, F.col("said")).otherwise(1 - F.col("said"))
-    return decisions(counts).join(mixed, "node").groupBy("key").agg(
+    return decisions(counts).join(mixed.hint("merge"), "node").groupBy("key").agg(
         F.sum(F.log10(chance)).alias("value"))
 
 
