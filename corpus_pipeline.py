@@ -46,7 +46,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's id, source and token ids."""
     codec = bpe.build_codec(docs, "text", tokenizer_file("byte_bpe_50k.json"))
-    return docs.select("doc_id", "source", bpe.encode(spark, F.col("text"), codec).alias("ids"))
+    return bpe.encode(docs.select("doc_id", "source", "text"), "text", codec)
 
 
 STAGES = [

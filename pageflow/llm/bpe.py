@@ -22,10 +22,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from pageflow.llm.files import create
 from pageflow.llm.hashes import SortedHashes, mix
@@ -37,7 +39,8 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # Single spaces between other characters cut a text at word borders; longer runs don't.
 SPACE_RUN = regex.compile(r"\p{White_Space} | \p{White_Space}")
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 250_000
+SLICE_ROWS = 256
 LONG_WORD = 100
 MERGED_WORDS = 20_000
 BLOCK = 1 << 20
@@ -330,19 +333,6 @@ def build_codec(docs: DataFrame, text: str, vocabulary_path: str, lexicon_words:
     return Codec(vocabulary, name)
 
 
-def encode(spark: SparkSession, text: Column, codec: Codec) -> Column:
-    """Token ids of the whole text, an array of int."""
-    shared = spark.sparkContext.broadcast(codec)
-
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = shared.value.encoder()
-        for texts in batches:
-            yield pd.Series(list(encoder.encode(texts.tolist())), dtype=object)
-
-    return ids(text)
-
-
 def text_of(ids: np.ndarray, tokens: dict[int, bytes]) -> str:
     return b"".join(map(tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
@@ -359,16 +349,30 @@ def decode(spark: SparkSession, ids: Column, codec: Codec) -> Column:
     return text(ids)
 
 
-def encode_and_decode(spark: SparkSession, text: Column, codec: Codec) -> Column:
-    """A struct of ids and the text decoded from them, to check a codec in one pass."""
-    shared = spark.sparkContext.broadcast(codec)
+def encode(docs: DataFrame, text: str, codec: Codec, ids: str = "ids",
+           decoded: str | None = None) -> DataFrame:
+    """`docs` without `text` and with its token ids as an array of int in column `ids`.
 
-    @F.pandas_udf("ids array<int>, text string")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    With `decoded`, a column of that name holds the text decoded from the ids again.
+    Rows go through in small slices, so that memory does not depend on Spark's batches.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c != text),
+                       F.col(f"`{text}`").alias(f"{ids}_text"))
+    kept = StructType(rows.schema.fields[:-1])
+    schema = StructType([*kept.fields, StructField(ids, ArrayType(IntegerType()))]
+                        + [StructField(decoded, StringType())] * (decoded is not None))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens = shared.value.encoder(), shared.value.vocabulary.tokens
-        for texts in batches:
-            ids = list(encoder.encode(texts.tolist()))
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                                "text": pd.Series([text_of(r, tokens) for r in ids], dtype=object)})
-
-    return both(text)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                *columns, texts = batch.slice(start, SLICE_ROWS).columns
+                found = list(encoder.encode(texts.to_pylist()))
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(ends, np.concatenate(found)))
+                if decoded is not None:
+                    columns.append(pa.array([text_of(i, tokens) for i in found], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return rows.mapInArrow(encoded, schema)

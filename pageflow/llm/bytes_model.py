@@ -32,7 +32,11 @@ from pageflow.llm.hashes import SortedHashes, mix
 DEPTH = 5
 END = b"\n"
 BLOCK = 1 << 22
-PART_ROWS = 8_000_000
+TEXTS = 500
+COUNTED_TEXTS = 2000
+PART_ROWS = 16_000_000
+SLICES = 16
+WORD = np.uint64(0x5851F42D4C957F2D)   # tells words' keys from those of bytes
 
 
 def read_words(text: str | None) -> list[bytes]:
@@ -81,7 +85,9 @@ def count(docs: DataFrame, text: str, training: Column) -> DataFrame:
     """
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for learn, part in batch.groupby("learn"):
+            for learn, part in ((learn, part[start:start + COUNTED_TEXTS])
+                                for learn, part in batch.groupby("learn")
+                                for start in range(0, len(part), COUNTED_TEXTS)):
                 texts = [read_words(t) for t in part["text"]]
                 for sequences, _ in blocks(texts):
                     keys, n = np.unique(sequences, return_counts=True)
@@ -167,9 +173,8 @@ def score(docs: DataFrame, id: str, text: str, training: Column) -> DataFrame:
     counts = count(docs, text, training)
     words = counts.where("kind = 'word'").select("key", F.log10(F.col("n") + 1).alias("value"), "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    table = byte_probabilities(counts.where("kind = 'byte'").select("key", "n")).select(
-        F.lit("byte").alias("kind"), "key", "value").unionByName(
-        words.select(F.lit("word").alias("kind"), "key", "value")).checkpoint()
+    table = hashed(byte_probabilities(counts.where("kind = 'byte'").select("key", "n")), 0).unionByName(
+        hashed(words, WORD)).checkpoint()
     parts = max(math.ceil(table.count() / PART_ROWS), 1)
     # A score depends on the text alone, so passes meet on two hashes of it.
     rows = docs.select(F.col(f"`{id}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
@@ -177,7 +182,7 @@ def score(docs: DataFrame, id: str, text: str, training: Column) -> DataFrame:
         F.xxhash64("text").alias("a"), F.crc32(F.col("text").cast("binary")).alias("b")))
     passes = []
     for part in range(parts):
-        own = table.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part).toPandas()
+        own = table.where(F.pmod(F.shiftrightunsigned("hash", 8), F.lit(parts)) == part)
         passes.append(look_up(rows, own).checkpoint())
     sums = passes[0]
     for more in passes[1:]:
@@ -191,32 +196,64 @@ def score(docs: DataFrame, id: str, text: str, training: Column) -> DataFrame:
         "score", (-F.col("score") / math.log10(2) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
-def look_up(rows: DataFrame, table: pd.DataFrame) -> DataFrame:
+def hashed(table: DataFrame, kind: int) -> DataFrame:
+    """Columns hash and value, from key and value."""
+    @F.pandas_udf("long")
+    def hashes(keys: pd.Series) -> pd.Series:
+        return pd.Series(mix(keys.to_numpy().view(np.uint64) ^ np.uint64(kind)).view(np.int64))
+
+    return table.select(hashes("key").alias("hash"), F.col("value").cast("float").alias("value"))
+
+
+class Values:
+    """A part of the table in one process: slices by the lowest bits of the hash."""
+
+    def __init__(self, slices: list):
+        self.slices = [(SortedHashes(keys), values) for keys, values in (s.value for s in slices)]
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each hash, and whether the part has it."""
+        values, found = np.zeros(len(hashes)), np.zeros(len(hashes), dtype=bool)
+        own = (hashes % np.uint64(SLICES)).astype(np.uint8)
+        order = np.argsort(own, kind="stable")
+        for places, (keys, known) in zip(np.split(order, np.searchsorted(own[order], range(1, SLICES))),
+                                         self.slices):
+            at = keys.find(hashes[places])
+            hit = at >= 0
+            values[places[hit]], found[places[hit]] = known[at[hit]], True
+        return values, found
+
+
+def look_up(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Sums of the table's values over each distinct text's bytes and words."""
-    arrays = {}
-    for kind in ("byte", "word"):
-        own = table[table["kind"] == kind]
-        keys = mix(own["key"].to_numpy().view(np.uint64))
+    slices = []
+    for i in range(SLICES):
+        own = table.where(F.col("hash").bitwiseAND(F.lit(SLICES - 1)) == i).toPandas()
+        keys = own["hash"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        arrays[kind] = keys[order], own["value"].to_numpy()[order]
-    shared = rows.sparkSession.sparkContext.broadcast(arrays)
+        slices.append(rows.sparkSession.sparkContext.broadcast(
+            (keys[order], own["value"].to_numpy()[order])))
 
-    @F.pandas_udf("n_tokens long, n_bytes long, n_known long, base double, score double")
     def sums(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        (byte_keys, byte_values), (word_keys, word_values) = shared.value["byte"], shared.value["word"]
-        byte_table, word_table = SortedHashes(byte_keys), SortedHashes(word_keys)
+        table = Values(slices)
         for batch in batches:
-            texts = [read_words(t) for t in batch]
-            n_bytes, score = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
-            for sequences, text in blocks(texts):
-                at = byte_table.find(mix(sequences))
-                score += np.bincount(text[at >= 0], byte_values[at[at >= 0]], len(texts))
-                n_bytes += np.bincount(text, minlength=len(texts))
-            found = [word_table.find(mix(word_hashes(w))) for w in texts]
-            yield pd.DataFrame({
-                "n_tokens": [len(w) for w in texts], "n_bytes": n_bytes,
-                "n_known": [int((at >= 0).sum()) for at in found],
-                "base": [float(word_values[at[at >= 0]].sum()) for at in found], "score": score})
-
-    scored = rows.select("text_key", sums("text").alias("s")).select("text_key", "s.*")
+            n_bytes, score = np.zeros(len(batch), dtype=np.int64), np.zeros(len(batch))
+            n_tokens, n_known, base = (np.zeros(len(batch), dtype=t) for t in ("int64", "int64", float))
+            for start in range(0, len(batch), TEXTS):
+                texts = [read_words(t) for t in batch[start:start + TEXTS]]
+                for sequences, text in blocks(texts):
+                    values, _ = table.look_up(mix(sequences))
+                    score += np.bincount(text + start, values, len(batch))
+                    n_bytes += np.bincount(text + start, minlength=len(batch))
+                lengths = list(map(len, texts))
+                text = np.repeat(np.arange(len(texts)), lengths) + start
+                values, found = table.look_up(mix(np.concatenate(list(map(word_hashes, texts))) ^ WORD))
+                n_tokens[start:start + len(texts)] = lengths
+                n_known += np.bincount(text, found, len(batch)).astype(np.int64)
+                base += np.bincount(text, values, len(batch))
+            yield pd.DataFrame({"n_tokens": n_tokens, "n_bytes": n_bytes, "n_known": n_known,
+                                "base": base, "score": score})
+
+    measure = F.pandas_udf(sums, "n_tokens long, n_bytes long, n_known long, base double, score double")
+    scored = rows.select("text_key", measure("text").alias("s")).select("text_key", "s.*")
     return scored.groupBy("text_key").agg(*(F.max(c).alias(c) for c in scored.columns[1:]))

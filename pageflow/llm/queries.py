@@ -97,11 +97,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = read(spark, folder, "documents")
     codec = bpe.build_codec(docs, "text", tokenizer_file("byte_bpe_50k.json"))
-    both = docs.select("doc_id", bpe.encode_and_decode(spark, F.col("text"), codec).alias("c"))
-    return both.select(
-        "doc_id", F.size("c.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("c.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("c.text", 256).alias("decoded_sha256"))
+    encoded = bpe.encode(docs.select("doc_id", "text"), "text", codec, decoded="decoded")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,11 +24,12 @@ def test_matches_the_library(spark):
     texts = TEXTS + ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(400)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     codec = bpe.build_codec(docs, "text", path, lexicon_words=40)
-    encoded = docs.withColumn("ids", bpe.encode(spark, F.col("text"), codec))
-    both = bpe.encode_and_decode(spark, F.col("text"), codec)
-    for row in encoded.withColumn("back", bpe.decode(spark, F.col("ids"), codec)).withColumn(
-            "both", both).collect():
-        assert tuple(row["both"]) == (row["ids"], row["back"])
+    encoded = bpe.encode(docs.withColumn("source", F.col("text")), "source", codec, decoded="again")
+    assert encoded.columns == ["doc_id", "text", "ids", "again"]
+    rows = encoded.withColumn("back", bpe.decode(spark, F.col("ids"), codec)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert row["again"] == row["back"]
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert row["ids"] == ids, repr(row["text"])
         assert row["back"] == library.decode(ids, skip_special_tokens=False)
