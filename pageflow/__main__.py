@@ -37,7 +37,7 @@ def main(argv=None) -> int:
     print(f"reports written: {result.report_files.where('written').count()}")
     print(f"hours not loaded: {result.missing.count()}")
     for row in rejected:
-        print(f"rejected {row['file_name']}: line {row['first_bad_line_no']} {row['first_bad_reason']}")
+        print(f"rejected {row['file_name']}: {row['first_bad_reason']}")
     return 1 if rejected else 0
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EIGHT_DIGITS = r"^[0-9]{8}$"
+_EIGHT_DIGITS = r"^[0-9]{8}\z"
 
 
 def parse_yyyymmdd(text: Column) -> Column:

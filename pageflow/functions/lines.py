@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_DOMAIN_CHARS = 20
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def dump_fields(line: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A dump file name: pageviews-YYYYMMDD-HH0000.gz, hour zero-padded and 00-23.
-DUMP_NAME_RE = r"^pageviews-[0-9]{8}-([01][0-9]|2[0-3])0000\.gz$"
+DUMP_NAME_RE = r"^pageviews-[0-9]{8}-([01][0-9]|2[0-3])0000\.gz\z"
 
 
 def _parts(name: Column):

@@ -240,9 +240,9 @@ def approx_view_quantiles(spark, folder):
     return approx.approx_view_quantiles(Tables(spark, folder).page_view_facts)
 
 
-def hourly_views_forecast(spark, folder, history_days: int = 7):
+def hourly_views_forecast(spark, folder):
     t = Tables(spark, folder)
-    return forecast.hourly_views_forecast(t.page_view_facts, t.file_ledger, history_days)
+    return forecast.hourly_views_forecast(t.page_view_facts, t.file_ledger)
 
 
 # -- the download log ----------------------------------------------------

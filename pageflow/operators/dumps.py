@@ -19,9 +19,13 @@ LANDING_PREFIX = "landing/"
 
 
 def with_reason(lines: DataFrame) -> DataFrame:
-    """Adds ``reason``, why each line is bad, or NULL for a good line."""
+    """Adds ``reason``, why each line is bad, or NULL for a good line.
+
+    A line whose bytes are not UTF-8 is bad whatever its fields hold.
+    """
     split = lines.withColumn("_fields", dump_fields(F.col("line")))
-    return split.withColumn("reason", bad_fields_reason(F.col("_fields"))).drop("_fields")
+    return split.withColumn("reason", F.when(~F.is_valid_utf8("line"), "not_utf8").otherwise(
+        bad_fields_reason(F.col("_fields")))).drop("_fields")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def list_landed_files(listing: DataFrame) -> DataFrame:
     left out.  Columns: file_name, date, hour, length, modified_at.
     """
     landed = listing.where(F.col("path").startswith(LANDING_PREFIX)).withColumn(
-        "file_name", F.substring(F.col("path"), len(LANDING_PREFIX) + 1, 1 << 20))
+        "file_name", F.expr(f"substring(path, {len(LANDING_PREFIX) + 1})"))
     return with_dump_hour(landed).select("file_name", "date", "hour", "length", "modified_at")
 
 
@@ -159,7 +163,9 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per valid dump file: n_lines, n_bad and whether it is accepted."""
-    per_file = with_reason(distinct_lines(lines)).groupBy("file_name").agg(
+    # Copies of a line agree in their reason, so the line text is not shuffled.
+    judged = with_reason(lines).select("file_name", "line_no", "reason").distinct()
+    per_file = judged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("reason").isNotNull()).alias("n_bad"))
     return (
         with_dump_hour(per_file, lines)
@@ -171,9 +177,9 @@ def validate_files(lines: DataFrame) -> DataFrame:
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Every bad line of valid dump names, with its reason: file_name, line_no, line, reason."""
     return (
-        with_reason(with_dump_hour(distinct_lines(lines), lines))
+        with_dump_hour(with_reason(lines).where(F.col("reason").isNotNull())
+                       .select("file_name", "line_no", "line", "reason").distinct(), lines)
         .select("file_name", "line_no", "line", "reason")
-        .where(F.col("reason").isNotNull())
     )
 
 
@@ -181,14 +187,15 @@ def rejected_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Landed dump files that cannot load, with their first bad line.
 
     Columns: file_name, date, hour, n_lines, n_bad, first_bad_line_no,
-    first_bad_reason, first_bad_line.  Only the bad lines are shuffled.
+    first_bad_reason, first_bad_line.  Only the text of bad lines is shuffled.
     """
     landed = list_landed_files(listing).select("file_name", "date", "hour")
     their_lines = lines.join(landed.select("file_name"), "file_name", "left_semi")
     bad = bad_lines(their_lines).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_bad"),
         F.min(F.struct("line_no", "reason", "line")).alias("first"))
-    counted = distinct_lines(their_lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    numbers = their_lines.join(bad.select("file_name"), "file_name", "left_semi").select("file_name", "line_no")
+    counted = numbers.distinct().groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
     return (
         landed.join(bad, "file_name").join(counted, "file_name")
         .select("file_name", "date", "hour", "n_lines", "n_bad",
@@ -217,9 +224,10 @@ def late_arrivals(lines: DataFrame, threshold_hours: int = 6) -> DataFrame:
     files = with_dump_hour(lines.groupBy("file_name").agg(F.min("landed_at").alias("arrived")))
     day = F.to_date(F.col("date").cast("string"), "yyyyMMdd").cast("timestamp_ntz")
     hour_end = F.timestamp_add("HOUR", F.col("hour") + 1, day)
+    late = F.col("arrived") > F.timestamp_add("HOUR", F.lit(threshold_hours), hour_end)
     delay_seconds = F.timestamp_diff("SECOND", hour_end, F.col("arrived"))
     return (
-        files.where(delay_seconds > threshold_hours * 3600)
+        files.where(late)
         .select("file_name", "arrived", F.floor(delay_seconds / 60).cast("bigint").alias("delay_minutes"))
     )
 

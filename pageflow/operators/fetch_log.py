@@ -16,7 +16,7 @@ def file_name_of(url: Column) -> Column:
 def clean_url(url: Column) -> Column:
     """The url with every run of '/' after the scheme's '://' cut to one."""
     scheme = F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*://)", 1)
-    rest = F.substring(url, F.length(scheme) + 1, 1 << 20)
+    rest = F.substring(url, F.length(scheme) + 1, F.length(url))
     return F.concat(scheme, F.regexp_replace(rest, "/{2,}", "/"))
 
 

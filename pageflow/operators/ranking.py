@@ -132,26 +132,22 @@ def _next_day(date: Column) -> Column:
 def trending_pages(facts: DataFrame, ledger: DataFrame, n: int = 10) -> DataFrame:
     """Per domain and loaded hour, the ``n`` pages whose views rose most against a day earlier.
 
-    Each fact row counts for its own hour and, as the previous total, for the
-    same hour one day later; one aggregation then holds both totals side by
-    side, so no join of two large totals tables is needed.
+    Facts are summed once per page and hour; each total then looks back to the
+    page's total before it, which counts if it is of the same hour one day
+    earlier and as zero otherwise.  A page without rows in the hour itself has
+    no growth there.
     """
-    rows = loaded_facts(facts, ledger)
-    views = F.col("page_view_count").cast("bigint")
-    # The day after each loaded date, computed once per date rather than per row.
-    next_day = ledger.select("date").distinct().withColumn("next_date", _next_day(F.col("date")))
-    now = rows.select("date", "hour", "domain", "page", views.alias("cur"), F.lit(0).cast("bigint").alias("prev"))
-    before = rows.join(next_day, "date").select(
-        F.col("next_date").alias("date"), "hour", "domain", "page",
-        F.lit(0).cast("bigint").alias("cur"), views.alias("prev"))
     hours = ledger.select("date", "hour").distinct()
     comparable = hours.join(
         hours.select(_next_day(F.col("date")).alias("date"), "hour"), ["date", "hour"], "left_semi")
+    before = Window.partitionBy("hour", "domain", "page").orderBy("date")
+    last_date, last_total = (F.lag(c).over(before) for c in ("date", "total_page_count"))
     totals = (
-        now.unionByName(before)
-        .join(comparable, ["date", "hour"], "left_semi")
+        loaded_facts(facts, ledger)
         .groupBy("date", "hour", "domain", "page")
-        .agg(F.sum("cur").alias("total_page_count"), F.sum("prev").alias("previous_total"))
+        .agg(F.sum(F.col("page_view_count").cast("bigint")).alias("total_page_count"))
+        .withColumn("previous_total", F.when(_next_day(last_date) == F.col("date"), last_total).otherwise(0))
+        .join(comparable, ["date", "hour"], "left_semi")
         .withColumn("growth", F.col("total_page_count") - F.col("previous_total"))
         .where(F.col("growth") > 0)
     )

@@ -48,7 +48,9 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     Columns: request_id, requested_at, range_start, range_end, n_hours
     (0 for an empty range).
     """
-    now_hour = F.date_trunc("HOUR", F.col("requested_at")).cast("timestamp_ntz")
+    # Built from the date and the hour, which no session time zone touches.
+    now_hour = F.timestamp_add("HOUR", F.hour("requested_at"),
+                               F.to_date("requested_at").cast("timestamp_ntz"))
     default = _n_missing() == 4
     start = F.when(default, F.timestamp_add("HOUR", F.lit(-24), now_hour)).otherwise(
         F.timestamp_add("HOUR", F.col("start_hour"),

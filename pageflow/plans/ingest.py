@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pageflow.functions.lines import dump_fields
 from pageflow.operators.blocklist import remove_blocked
 from pageflow.operators.dumps import distinct_lines, dump_files, list_landed_files, with_reason
-from pageflow.plans.store import PageStore, new_load_id
+from pageflow.plans.store import PageStore
 
 QUARANTINE = "file_name string, line_no bigint, line string, reason string"
 
@@ -54,7 +54,8 @@ def fact_rows(lines: DataFrame, blocklist: DataFrame, files: DataFrame | None =
     """
     fields = dump_fields(F.col("line"))
     files = dump_files(lines) if files is None else files.select("file_name", "date", "hour")
-    split = distinct_lines(lines).join(files, "file_name").select(
+    chosen = lines.join(files.select("file_name"), "file_name", "left_semi")
+    split = distinct_lines(chosen).join(files, "file_name").select(
         "date", "hour", F.get(fields, 0).alias("domain"), F.get(fields, 1).alias("page"),
         F.get(fields, 2).cast("int").alias("page_view_count"))
     return remove_blocked(split, blocklist)
@@ -68,7 +69,7 @@ def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
     accepted file without surviving lines leaves its hour empty, otherwise
     only hours that received rows are replaced.
     """
-    load_id = load_id or new_load_id()
+    load_id = load_id or store.new_load_id()
     chosen = store.run_table(load_id, "candidates",
                              candidates.select("file_name", "date", "hour").distinct())
     if chosen.isEmpty():

@@ -11,7 +11,7 @@ from pageflow.functions.names import dump_file_name
 from pageflow.operators.dumps import list_landed_files
 from pageflow.operators.ranking import hour_range_filter
 from pageflow.plans.ingest import LoadResult, load_files, new_landed_files
-from pageflow.plans.store import PageStore, new_load_id
+from pageflow.plans.store import PageStore
 from pageflow.schemas import FACT
 
 
@@ -29,7 +29,7 @@ def heal_uncommitted_hours(store: PageStore, lines: DataFrame, listing: DataFram
     recorded in the ledger; any other such hour is emptied.  Returns the
     repaired hours (date, hour).
     """
-    load_id = new_load_id()
+    load_id = store.new_load_id()
     orphans = store.run_table(load_id, "orphan_hours", uncommitted_hours(store))
     landed = list_landed_files(listing).select("file_name", "date", "hour")
     candidates = landed.join(orphans, ["date", "hour"], "left_semi")
@@ -52,8 +52,7 @@ def reload_hours(store: PageStore, lines: DataFrame, listing: DataFrame,
 
 
 def catch_up_backfill(store: PageStore, lines: DataFrame, listing: DataFrame,
-                      start: dt.datetime, end: dt.datetime, step: dt.timedelta = dt.timedelta(days=1),
-                      max_sweeps: int = 10) -> int:
+                      start: dt.datetime, end: dt.datetime, step: dt.timedelta = dt.timedelta(days=1)) -> int:
     """Ingest ``[start, end)`` one step at a time, in time order, until a sweep loads nothing.
 
     Each step is one load that commits its own hours and ledger rows.
@@ -68,7 +67,7 @@ def catch_up_backfill(store: PageStore, lines: DataFrame, listing: DataFrame,
     # later sweeps skip them instead of validating them again.
     rejected = None
     total = 0
-    for _ in range(max_sweeps):
+    while True:
         pending = new_landed_files(store, listing)
         if rejected is not None:
             pending = pending.join(rejected, "file_name", "left_anti")

@@ -24,7 +24,7 @@ from pageflow.operators.ranking import (
     report_position,
     top_pages_per_domain,
 )
-from pageflow.plans.store import PageStore, new_load_id
+from pageflow.plans.store import PageStore
 
 HEADER = "page,domain,total_page_count"
 RANKINGS = ("per_domain", "last_domains")
@@ -122,7 +122,7 @@ def publish_reports(store: PageStore, hours: DataFrame, n: int = DEFAULT_TOP_N,
     hours so the fact scan is pruned without looking at them first.
     Returns report_name, position, page, domain, total_page_count.
     """
-    load_id = load_id or new_load_id()
+    load_id = load_id or store.new_load_id()
     hours = store.run_table(load_id, "report_hours", hours.select("date", "hour").distinct())
     start, end = span if span is not None else _span(hours)
     facts = store.facts()

@@ -26,9 +26,10 @@ from pageflow.operators.requests import (
     invalid_run_requests,
     resolve_requests,
 )
-from pageflow.plans.ingest import LoadResult, ingest_new_dumps
+from pageflow.plans.ingest import LoadResult, ingest_new_dumps, new_landed_files
 from pageflow.plans.reports import publish_reports, report_hours
-from pageflow.plans.store import PageStore, new_load_id
+from pageflow.plans.store import PageStore
+from pageflow.schemas import DUMP_LINES
 from pageflow.schemas import RUN_REQUESTS
 from pageflow.sources.fetch import fetch_files
 from pageflow.sources.landing import list_folder, read_blocklist, scan_gzip_lines
@@ -86,7 +87,7 @@ def hourly_report_run(store: PageStore, start: dt.datetime, end: dt.datetime, li
     if blocklist_source is not None:
         store.seed_blocklist(blocklist_source)
     hours = range_hours(spark, start, end)
-    load_id = new_load_id()
+    load_id = store.new_load_id()
     load = ingest_new_dumps(store, lines, listing, hours, load_id=load_id)
     existing = existing_reports(listing.unionByName(_store_reports(store)))
     to_report = report_hours(store, start, end, existing)
@@ -119,7 +120,7 @@ def fetch_pending_dumps(store: PageStore, start: dt.datetime, end: dt.datetime,
     manifest = pending.select("file_name", dump_url(base_url, F.col("hour_start"), F.col("file_name")).alias("url"))
     status = fetch_files(manifest, store.path("landing"), attempts=attempts, wait_seconds=wait_seconds,
                          opener=opener)
-    return store.run_table(new_load_id(), "fetch_status", status)
+    return store.run_table(store.new_load_id(), "fetch_status", status)
 
 
 def run_store(spark: SparkSession, root: str, *, start_date=None, end_date=None, start_hour=None,
@@ -138,6 +139,9 @@ def run_store(spark: SparkSession, root: str, *, start_date=None, end_date=None,
     if base_url is not None:
         fetch_pending_dumps(store, start, end, base_url, wait_seconds=wait_seconds, opener=opener)
     blocklist = read_blocklist(spark, blocklist_path) if blocklist_path else None
-    lines = scan_gzip_lines(spark, store.path("landing"))
     listing = list_folder(spark, root, ("landing", "reports"))
+    # Only the range's pending files are read: at most one per hour asked for.
+    pending = new_landed_files(store, listing, range_hours(spark, start, end)).collect()
+    paths = [store.path("landing", row["file_name"]) for row in pending]
+    lines = scan_gzip_lines(spark, paths) if paths else spark.createDataFrame([], DUMP_LINES)
     return hourly_report_run(store, start, end, lines, listing, blocklist, n, ranking)

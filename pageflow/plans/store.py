@@ -68,11 +68,6 @@ TABLES = {
 }
 
 
-def new_load_id() -> str:
-    """A load id that sorts in time order: milliseconds since the epoch plus a random tag."""
-    return f"L{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-
-
 @dataclass
 class PageStore:
     spark: SparkSession
@@ -81,6 +76,16 @@ class PageStore:
     def path(self, *parts: str) -> str:
         return files.join(self.root, *parts)
 
+    def new_load_id(self) -> str:
+        """An id that sorts after every load committed so far, whatever the clock says.
+
+        It holds the highest committed load number plus one, and a random tag.
+        """
+        number = F.regexp_extract("load", r"^L([0-9]{13})-", 1).cast("bigint")
+        loads = self.read("versions").select("load").unionByName(self.read("ledger").select("load"))
+        last = loads.agg(F.max(number)).first()[0] or 0
+        return f"L{last + 1:013d}-{uuid.uuid4().hex[:8]}"
+
     # -- tables -----------------------------------------------------------
 
     def ensure_tables(self) -> DataFrame:

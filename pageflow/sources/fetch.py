@@ -66,13 +66,22 @@ def _downloader(landing_uri, attempts, wait_seconds, timeout_seconds, opener):
                 with fsys.open_output_stream(staging, compression=None) as out:
                     while chunk := reply.read(1 << 20):
                         size += len(chunk)
-                        check.decompress(chunk)
                         out.write(chunk)
+                        # A file may hold several gzip members, each checked to its end.
+                        while chunk:
+                            if check.eof:
+                                check = zlib.decompressobj(wbits=31)
+                            check.decompress(chunk)
+                            chunk = check.unused_data
                 if not check.eof:
                     raise OSError("truncated gzip stream")
+                fsys.move(staging, f"{folder}/{name}")
+            except Exception:
+                if fsys.get_file_info(staging).type != pafs.FileType.NotFound:
+                    fsys.delete_file(staging)
+                raise
             finally:
                 reply.close()
-            fsys.move(staging, f"{folder}/{name}")
             return size
 
         for batch in batches:

@@ -62,10 +62,12 @@ def read_blocklist(spark: SparkSession, path: str) -> DataFrame:
     """A blocklist text file of ``domain page`` lines: domain, page.
 
     The line is split at its first space; backslashes are literal, so a title
-    matches the same way in dumps and in the blocklist.
+    matches the same way in dumps and in the blocklist.  A line without a space
+    is a title with an empty domain, so that it is blocked too; empty lines are
+    skipped.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.where(F.col("value").contains(" ")).select(
-        F.substring_index("value", " ", 1).alias("domain"),
+    return lines.where("value <> ''").select(
+        F.when(F.col("value").contains(" "), F.substring_index("value", " ", 1)).otherwise("").alias("domain"),
         F.expr("substring(value, instr(value, ' ') + 1)").alias("page"))
 

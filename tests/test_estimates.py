@@ -60,11 +60,13 @@ def test_forecast_matches_brute_force(spark):
     rows.append((20240102, 1, "en", "Unloaded", 1000))
     got = {(r["domain"], r["hour"]): (r["date"], round(r["forecast_views"], 6), r["n_days"])
            for r in hourly_views_forecast(spark.createDataFrame(rows, FACT),
-                                          spark.createDataFrame(ledger, LEDGER), history_days=7).collect()}
+                                          spark.createDataFrame(ledger, LEDGER)).collect()}
+    w = [0.5 ** (age / 7) for age in range(3)]
     assert got == {
-        ("en", 0): (20240104, round((1 + 2 + 3) / 3, 6), 3),
-        ("en", 1): (20240104, round((2 + 4) / 2, 6), 2),
-        ("de", 0): (20240104, round(20 / 3, 6), 3),
+        ("en", 0): (20240104, round((1 * w[2] + 2 * w[1] + 3) / (w[2] + w[1] + 1), 6), 3),
+        ("en", 1): (20240104, round((2 * w[2] + 4) / (w[2] + 1), 6), 2),
+        ("de", 0): (20240104, round(10 * (w[2] + w[1]) / (w[2] + w[1] + 1), 6), 3),
+        ("de", 1): (20240104, 0.0, 2),
     }
 
 

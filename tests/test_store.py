@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pageflow.plans.ingest import fact_rows, ingest_new_dumps, load_files
 from pageflow.plans.repair import heal_uncommitted_hours
-from pageflow.plans.store import PageStore, new_load_id
+from pageflow.plans.store import PageStore
 from pageflow.schemas import BLOCKLIST, DUMP_LINES, FACT, FOLDER_LISTING, LEDGER
 
 
@@ -62,7 +62,7 @@ def test_empty_accepted_file_clears_its_hour(spark, store):
 def test_crash_between_fact_and_ledger_heals_on_rerun(spark, store):
     lines, listing = _lines(spark, FILES), _listing(spark, FILES)
     # A load that wrote its rows and hour versions but stopped before its ledger rows.
-    crashed = new_load_id()
+    crashed = store.new_load_id()
     rows = fact_rows(lines.where(F.col("file_name") == "pageviews-20240101-000000.gz"), store.blocklist())
     store.write_fact(rows.unionByName(rows), crashed)
     ingest_new_dumps(store, lines, listing)
@@ -72,7 +72,7 @@ def test_crash_between_fact_and_ledger_heals_on_rerun(spark, store):
 
 def test_rows_of_an_uncommitted_load_stay_invisible(spark, store):
     rows = spark.createDataFrame([(20240101, 5, "en", "Half", 1)], FACT)
-    store._append_fact(rows.withColumn("load", F.lit(new_load_id())))
+    store._append_fact(rows.withColumn("load", F.lit(store.new_load_id())))
     assert store.facts().count() == 0
 
 
