@@ -39,7 +39,7 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # Single spaces between other characters cut a text at word borders; longer runs don't.
 SPACE_RUN = regex.compile(r"\p{White_Space} | \p{White_Space}")
-CACHED_CHUNKS = 250_000
+CACHED_CHUNKS = 1_000_000
 SLICE_ROWS = 256
 LONG_WORD = 100
 MERGED_WORDS = 20_000

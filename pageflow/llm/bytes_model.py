@@ -35,7 +35,7 @@ BLOCK = 1 << 22
 TEXTS = 500
 COUNTED_TEXTS = 2000
 PART_ROWS = 16_000_000
-SLICES = 16
+SLICES = 32
 WORD = np.uint64(0x5851F42D4C957F2D)   # tells words' keys from those of bytes
 
 
