@@ -360,8 +360,9 @@ def encode(docs: DataFrame, text: str, codec: Codec, ids: str = "ids",
     rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c != text),
                        F.col(f"`{text}`").alias(f"{ids}_text"))
     kept = StructType(rows.schema.fields[:-1])
-    schema = StructType([*kept.fields, StructField(ids, ArrayType(IntegerType()))]
-                        + [StructField(decoded, StringType())] * (decoded is not None))
+    schema = StructType([*kept.fields, StructField(ids, ArrayType(IntegerType()))])
+    if decoded is not None:
+        schema = schema.add(decoded, StringType())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens = shared.value.encoder(), shared.value.vocabulary.tokens

@@ -53,7 +53,7 @@ class WordEncoder(dict):
             self.clear()
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         new = list({word for words in split for word in words if word not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = np.array(found.ids, dtype=self.dtype).tobytes()
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
