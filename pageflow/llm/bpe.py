@@ -16,9 +16,9 @@ import heapq
 import json
 import mmap
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -122,46 +122,55 @@ class Merger:
         keys = mix(left.ravel().astype(np.uint64) << np.uint64(32) | right.ravel().astype(np.uint64))
         return self.ranks[self.pairs.find(keys)].reshape(left.shape)
 
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each word."""
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word, as the bytes of 32-bit integers."""
         found: list = [None] * len(words)
         order = sorted(range(len(words)), key=lambda i: len(words[i]))
         while order and len(words[order[-1]]) > LONG_WORD:
             i = order.pop()
-            found[i] = np.array(self.vocabulary.merge_long(words[i]), dtype=np.int32)
-        for start in range(0, len(order), MERGED_WORDS):
-            self._merge_block(words, np.array(order[start:start + MERGED_WORDS]), found)
+            found[i] = np.array(self.vocabulary.merge_long(words[i]), dtype=np.int32).tobytes()
+        for _, alike in groupby(order, lambda i: len(words[i]).bit_length()):
+            rows = list(alike)
+            for start in range(0, len(rows), MERGED_WORDS):
+                block = rows[start:start + MERGED_WORDS]
+                for i, ids in zip(block, self._merge_block([words[i] for i in block])):
+                    found[i] = ids
         return found
 
-    def _merge_block(self, words: list[bytes], rows: np.ndarray, found: list) -> None:
+    def _merge_block(self, words: list[bytes]) -> Iterator[bytes]:
         """One row per word.  In each round every word left makes its next merge."""
-        sizes = np.array([len(words[i]) for i in rows])
+        sizes = np.array(list(map(len, words)))
         width = max(int(sizes.max()), 1)
-        data = np.frombuffer(b"".join(words[i].ljust(width, b"\0") for i in rows), dtype=np.uint8)
+        data = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), dtype=np.uint8)
         ids = np.where(np.arange(width) < sizes[:, None], self.single[data].reshape(-1, width), -1)
-        ranks = np.column_stack([self.rank(ids[:, :-1], ids[:, 1:]), np.full(len(rows), NO_MERGE, np.int32)])
+        ranks = np.column_stack([self.rank(ids[:, :-1], ids[:, 1:]), np.full(len(words), NO_MERGE, np.int32)])
+        rows, final, lengths = np.arange(len(words)), np.empty_like(ids), np.zeros_like(sizes)
         while len(rows):
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(rows)), at]
-            done = best == NO_MERGE
-            for i, size, row in zip(rows[done].tolist(), sizes[done].tolist(), ids[done]):
-                found[i] = row[:size]
-            ids, ranks, rows, sizes, at = ids[~done], ranks[~done], rows[~done], sizes[~done] - 1, at[~done]
-            if not len(rows):
-                return
-            every, columns = np.arange(len(rows)), np.arange(ids.shape[1] - 1)
+            left = best != NO_MERGE
+            if not left.all():
+                final[rows[~left], :ids.shape[1]], lengths[rows[~left]] = ids[~left], sizes[~left]
+                ids, ranks, rows, sizes, at, best = (x[left] for x in (ids, ranks, rows, sizes, at, best))
+                if not len(rows):
+                    break
+            sizes = sizes - 1
+            every, columns = np.arange(len(rows)), np.arange(sizes.max())
             ids = np.take_along_axis(ids, columns + (columns > at[:, None]), axis=1)
             ranks = np.take_along_axis(ranks, columns + (columns >= at[:, None]), axis=1)
-            ids[every, at] = self.merged[best[~done]]
+            ids[every, at] = self.merged[best]
             inner = np.flatnonzero(at > 0)
             ranks[inner, at[inner] - 1] = self.rank(ids[inner, at[inner] - 1], ids[inner, at[inner]])
             inner = np.flatnonzero(at + 1 < ids.shape[1])
             ranks[inner, at[inner]] = self.rank(ids[inner, at[inner]], ids[inner, at[inner] + 1])
             ranks[:, -1] = NO_MERGE
+        flat = final[np.arange(width) < lengths[:, None]].tobytes()
+        ends = (4 * np.cumsum(lengths)).tolist()
+        return (flat[a:b] for a, b in zip([0, *ends], ends))
 
 
 def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
-    """The transducer of `words` as unsigned 32-bit integers, then the edges' bytes.
+    """The transducer of `words` as unsigned 32-bit integers.
 
     Sorted words are added one by one; what no later word can change is merged with an equal
     state already there, so that suffixes are shared.  An edge carries the number of words
@@ -190,44 +199,53 @@ def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
         path[-1][0], last = True, word
     close(0)
     finished.append((path[0][0], tuple(path[0][1])))
-    firsts, edges = [0], []
-    for ends, own in finished:
+    edges = []
+    for state, (ends, own) in enumerate(finished):
         skipped = int(ends)
         for byte, to in own:
-            edges.append((byte, to, skipped))
+            edges.append((state << 8 | byte, to, skipped))
             skipped += sizes[to]
-        firsts.append(len(edges))
+    edges.append((len(finished) << 8, 0, 0))   # so that every search ends at an edge
     lengths = [0, *np.cumsum([len(words[w]) for w in sorted(words)], dtype=np.int64).tolist()]
     ids = [i for w in sorted(words) for i in words[w]]
-    labels, targets, skips = zip(*edges) if edges else ((), (), ())
-    parts = [firsts, [int(e) for e, _ in finished], targets, skips, lengths, ids]
-    numbers = b"".join(np.array(p, dtype="<u4").tobytes() for p in ([len(p) for p in parts], *parts))
-    return numbers + bytes(labels) + bytes(-len(labels) % 4)
+    parts = [[int(e) for e, _ in finished], *zip(*edges), lengths, ids]
+    return b"".join(np.array(p, dtype="<u4").tobytes() for p in ([len(p) for p in parts], *parts))
 
 
 class Lexicon:
     """A compiled lexicon, read in place."""
 
     def __init__(self, data: bytes | mmap.mmap):
-        numbers = memoryview(data).cast("I")
+        numbers = np.frombuffer(data, dtype="<u4")
         ends = np.cumsum([6, *numbers[:6]]).tolist()
-        (self.firsts, self.ends, self.targets, self.skips, self.lengths,
-         self.ids) = (numbers[a:b] for a, b in zip(ends, ends[1:]))
-        self.data, self.labels = data, 4 * ends[-1]
-
-    def find(self, word: bytes) -> list[int] | None:
-        """The word's token ids, or None if the lexicon lacks it."""
-        state, number, labels = len(self.ends) - 1, 0, self.labels
-        for i in range(len(word)):
-            edge = self.data.find(word[i:i + 1], labels + self.firsts[state],
-                                  labels + self.firsts[state + 1]) - labels
-            if edge < 0:
-                return None
-            number += self.skips[edge]
-            state = self.targets[edge]
-        if not self.ends[state]:
-            return None
-        return self.ids[self.lengths[number]:self.lengths[number + 1]].tolist()
+        self.ends, self.edges, self.targets, self.skips, self.lengths = (
+            numbers[a:b] for a, b in zip(ends, ends[1:-1]))
+        self.data, self.ids = data, 4 * ends[-2]
+
+    def find(self, words: list[bytes]) -> list[bytes | None]:
+        """Each word's token ids as the bytes of 32-bit integers, or None if the lexicon lacks it.
+
+        All words take a step at a time; those without an edge for their next byte drop out.
+        """
+        found: list = [None] * len(words)
+        text = np.frombuffer(b"".join(words), dtype=np.uint8)
+        end = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
+        at, row = np.append(0, end)[:-1], np.arange(len(words))
+        state = np.full(len(words), len(self.ends) - 1, dtype=np.uint32)
+        number = np.zeros(len(words), dtype=np.int64)
+        while len(row):
+            whole = (at == end) & (self.ends[state] == 1)
+            places = number[whole]
+            for i, a, b in zip(row[whole].tolist(), self.lengths[places].tolist(),
+                               self.lengths[places + 1].tolist()):
+                found[i] = self.data[self.ids + 4 * a:self.ids + 4 * b]
+            row, at, end, state, number = (x[at < end] for x in (row, at, end, state, number))
+            wanted = state << np.uint32(8) | text[at]
+            edge = np.searchsorted(self.edges, wanted)
+            number, state, at = number + self.skips[edge], self.targets[edge], at + 1
+            row, at, end, state, number = (
+                x[self.edges[edge] == wanted] for x in (row, at, end, state, number))
+        return found
 
 
 def chunks(text: str) -> list[str]:
@@ -251,13 +269,14 @@ class Encoder:
         """Find the ids of chunks: word by word in the lexicon, the rest by merges."""
         if len(self.known) > CACHED_CHUNKS:
             self.known.clear()
-        split = {chunk: [w.encode() for w in WORDS.findall(chunk)] for chunk in new}
-        ids = {word: self.lexicon.find(word) for words in split.values() for word in words}
-        unseen = [word for word, found in ids.items() if found is None]
-        ids.update(zip(unseen, self.merger.merge(unseen)))
-        ids = {word: np.asarray(found, dtype=np.int32).tobytes() for word, found in ids.items()}
-        for chunk, words in split.items():
-            self.known[chunk] = b"".join([ids[w] for w in words])
+        split = {chunk: WORDS.findall(chunk) for chunk in new}
+        words = list({word for parts in split.values() for word in parts})
+        encoded = [word.encode() for word in words]
+        ids = dict(zip(words, self.lexicon.find(encoded)))
+        unseen = [i for i, word in enumerate(words) if ids[word] is None]
+        ids.update(zip([words[i] for i in unseen], self.merger.merge([encoded[i] for i in unseen])))
+        for chunk, parts in split.items():
+            self.known[chunk] = ids[parts[0]] if len(parts) == 1 else b"".join([ids[w] for w in parts])
 
     def split(self, text: str | None) -> list[str]:
         parts = self.special.split(text or "") if self.special else [text or ""]
@@ -284,27 +303,18 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, text: str, most: int) -> list[str]:
-    """The `most` words that occur most often in all texts of `docs`."""
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def words(seen: Counter) -> pd.DataFrame:
-            totals = Counter()
-            for chunk, n in seen.items():
-                for word in WORDS.findall(chunk):
-                    totals[word] += n
-            return pd.DataFrame({"word": list(totals), "n": list(totals.values())})
-
-        seen: Counter = Counter()
-        for batch in batches:
-            for value in batch["text"]:
-                seen.update(chunks(value))
-                if len(seen) > CACHED_CHUNKS:
-                    yield words(seen)
-                    seen.clear()
-        yield words(seen)
+    """The words in the `most` pieces between spaces that occur most often in all texts of `docs`.
+
+    Pieces of over LONG_WORD characters are left to merging.
+    """
+    pieces = docs.select(F.explode(F.split(F.col(f"`{text}`"), " ")).alias("piece")).where(
+        F.length("piece") <= LONG_WORD).groupBy("piece").count()
+    top = pieces.orderBy(F.desc("count"), "piece").limit(most).collect()
+    return list({word for row in top for word in WORDS.findall(" " + row["piece"])})
+
 
-    texts = docs.select(F.col(f"`{text}`").alias("text")).where("text is not null")
-    totals = texts.mapInPandas(counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in totals.orderBy(F.desc("n"), "word").limit(most).collect()]
+# The encoder of each process, by its lexicon: what it has learned serves later tasks too.
+ENCODERS: dict[str, Encoder] = {}
 
 
 @dataclass(frozen=True)
@@ -315,8 +325,12 @@ class Codec:
     lexicon: str
 
     def encoder(self) -> Encoder:
-        with open(SparkFiles.get(self.lexicon), "rb") as file:
-            return Encoder(self.vocabulary, Lexicon(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)))
+        if self.lexicon not in ENCODERS:
+            ENCODERS.clear()
+            with open(SparkFiles.get(self.lexicon), "rb") as file:
+                data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+            ENCODERS[self.lexicon] = Encoder(self.vocabulary, Lexicon(data))
+        return ENCODERS[self.lexicon]
 
 
 def build_codec(docs: DataFrame, text: str, vocabulary_path: str, lexicon_words: int = 50_000) -> Codec:
@@ -328,7 +342,7 @@ def build_codec(docs: DataFrame, text: str, vocabulary_path: str, lexicon_words:
     path = f"{shared_work_dir(spark)}/{name}"
     with create(path) as file:
         file.write(compile_lexicon({
-            w: ids.tolist() for w, ids in zip(words, Merger(vocabulary).merge(words))}))
+            w: np.frombuffer(ids, np.int32).tolist() for w, ids in zip(words, Merger(vocabulary).merge(words))}))
     spark.sparkContext.addFile(path)
     return Codec(vocabulary, name)
 

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,10 +39,9 @@ def test_matches_the_library(spark):
 @pytest.mark.parametrize("words", [[], [b""], [b"a"], [b"tops", b"top", b"stops", b"stop", b"taps", b"tap"]])
 def test_lexicon_finds_its_words_alone(words):
     lexicon = bpe.Lexicon(bpe.compile_lexicon({w: [len(w), i] for i, w in enumerate(words)}))
-    for i, word in enumerate(words):
-        assert lexicon.find(word) == [len(word), i]
-    for other in (b"b", b"to", b"topsy", b"s", b"ap"):
-        assert lexicon.find(other) is None
+    others = [b"b", b"to", b"topsy", b"s", b"ap"]
+    known = [np.array([len(word), i], dtype="<u4").tobytes() for i, word in enumerate(words)]
+    assert lexicon.find(words + others) == known + [None] * len(others)
 
 
 def test_suffixes_are_shared():
