@@ -18,7 +18,7 @@ import mmap
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pandas as pd
@@ -303,13 +303,18 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, text: str, most: int) -> list[str]:
-    """The words in the `most` pieces between spaces that occur most often in all texts of `docs`.
+    """The words in the pieces between spaces that occur most often in all texts of `docs`.
 
-    Pieces of over LONG_WORD characters are left to merging.
+    Pieces are ranked by the size of their count, in steps of an eighth of a doubling, and as
+    many steps are taken as hold `most` pieces or fewer.  So the driver never gets more.
+    Pieces that occur once or have over LONG_WORD characters are left to merging.
     """
     pieces = docs.select(F.explode(F.split(F.col(f"`{text}`"), " ")).alias("piece")).where(
-        F.length("piece") <= LONG_WORD).groupBy("piece").count()
-    top = pieces.orderBy(F.desc("count"), "piece").limit(most).collect()
+        F.length("piece") <= LONG_WORD).groupBy("piece").count().where("count > 1").select(
+        "piece", F.floor(8 * F.log2("count")).alias("step")).checkpoint()
+    steps = pieces.groupBy("step").count().orderBy(F.desc("step")).collect()
+    taken = [step["step"] for step, total in zip(steps, accumulate(s["count"] for s in steps)) if total <= most]
+    top = pieces.where(F.col("step") >= taken[-1]).select("piece").collect() if taken else []
     return list({word for row in top for word in WORDS.findall(" " + row["piece"])})
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -58,6 +59,12 @@ class WordEncoder(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str, dtype: str) -> WordEncoder:
+    """This process's encoder: the words it has met serve later tasks too."""
+    return WordEncoder(definition, dtype)
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
                  id: str = "doc_id", text: str = "text", dtype: str = "<u2") -> DataFrame:
     """Encode `docs` into files in a new `folder`, and return its manifest.
@@ -71,7 +78,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}"
-        encoder, end = WordEncoder(tokenizer.value, dtype), np.array(end_id, dtype=dtype).tobytes()
+        encoder, end = word_encoder(tokenizer.value, dtype), np.array(end_id, dtype=dtype).tobytes()
         width, documents, places = np.dtype(dtype).itemsize, 0, 0
         files = None
         for batch in batches:
