@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pageflow.llm.files import create, open_mapped
 
 CACHED_WORDS = 500_000
+SPLIT_TEXTS = 250
 READ_IDS = 1 << 22
 
 
@@ -49,14 +50,17 @@ class WordEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list({word for words in split for word in words if word not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, dtype=self.dtype).tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Ids of each text as bytes.  Only SPLIT_TEXTS texts are held as words at a time."""
+        for start in range(0, len(texts), SPLIT_TEXTS):
+            if len(self) > CACHED_WORDS:
+                self.clear()
+            split = [(t or "").replace("\n", " ").split(" ") for t in texts[start:start + SPLIT_TEXTS]]
+            new = list({word for words in split for word in words}.difference(self))
+            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self[word] = np.array(found.ids, dtype=self.dtype).tobytes()
+            for words in split:
+                yield b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
