@@ -10,8 +10,9 @@ every depth takes part in the probability of every bit.
 The trees are built in Spark, one depth at a time, from counts of byte sequences over the
 whole table.  Sequences that occur only in texts to be scored enter with a count of zero, so
 the result is a table with the exact log probability of every byte in its context.  Tasks
-look texts up in it a part at a time: a part has at most `PART_ROWS` entries, and more
-entries mean more passes over the texts, never a larger table in memory.
+write it as sorted arrays into the shared folder, and tasks map them into memory to look
+texts up, a part at a time: a part has about `PART_ROWS` entries, and more entries mean more
+passes over the texts, never a larger table in memory.
 
 A null text counts as an empty one, which is just the end.  Equal texts get equal scores.
 """
@@ -19,7 +20,11 @@ A null text counts as an empty one, which is just the end.  Equal texts get equa
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import uuid
+from collections import Counter
+from collections.abc import Collection, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,14 +32,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pageflow.llm.files import create, open_mapped
 from pageflow.llm.hashes import SortedHashes, mix
+from pageflow.session import shared_work_dir
 
 DEPTH = 5
 END = b"\n"
 BLOCK = 1 << 22
-TEXTS = 500
-COUNTED_TEXTS = 2000
-PART_ROWS = 16_000_000
+TEXTS = 1000
+COUNTED = 1 << 24
+PART_ROWS = 32_000_000
 SLICES = 32
 WORD = np.uint64(0x5851F42D4C957F2D)   # tells words' keys from those of bytes
 
@@ -52,14 +59,15 @@ def blocks(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     numbers, parts, size = [], [], 0
 
     def pack():
-        data = np.frombuffer(b"".join(parts), dtype=np.uint8)
+        data = b"".join(parts) + bytes(7)
         lengths = np.array([len(p) for p in parts])
         starts = np.cumsum(lengths) - lengths
-        inside = np.arange(len(data)) - np.repeat(starts, lengths) >= DEPTH
-        sequences = np.zeros(len(data), dtype=np.uint64)
-        for back in range(DEPTH + 1):
-            sequences[back:] |= data[:len(data) - back].astype(np.uint64) << np.uint64(8 * back)
-        return sequences[inside], np.repeat(np.array(numbers), lengths - DEPTH)
+        # Eight bytes from every place on, of which the first DEPTH + 1 are wanted.
+        windows = np.ndarray(len(data) - 7, dtype=">u8", buffer=data, strides=(1,))
+        inside = np.ones(len(windows), dtype=bool)
+        inside[(starts + lengths)[:, None] - np.arange(1, DEPTH + 1)] = False
+        sequences = windows[inside].astype(np.uint64) >> np.uint64(8 * (7 - DEPTH))
+        return sequences, np.repeat(np.array(numbers), lengths - DEPTH)
 
     for i, words in enumerate(texts):
         data = END * DEPTH + b" ".join(words[:-1]) + END
@@ -74,7 +82,7 @@ def blocks(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield pack()
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
+def word_hashes(words: Collection[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
@@ -83,19 +91,29 @@ def count(docs: DataFrame, text: str, training: Column) -> DataFrame:
 
     Byte sequences of other texts are there too, with what the training texts have of them.
     """
+    def byte_counts(parts: list[np.ndarray], learn: bool) -> pd.DataFrame:
+        keys, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pd.DataFrame({"kind": "byte", "key": keys.view(np.int64), "n": n * int(learn)})
+
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = {True: [], False: []}
         for batch in batches:
-            for learn, part in ((learn, part[start:start + COUNTED_TEXTS])
+            for learn, part in ((learn, part[start:start + TEXTS])
                                 for learn, part in batch.groupby("learn")
-                                for start in range(0, len(part), COUNTED_TEXTS)):
+                                for start in range(0, len(part), TEXTS)):
                 texts = [read_words(t) for t in part["text"]]
                 for sequences, _ in blocks(texts):
-                    keys, n = np.unique(sequences, return_counts=True)
-                    yield pd.DataFrame({"kind": "byte", "key": keys.view(np.int64), "n": n * int(learn)})
+                    waiting[learn].append(sequences)
+                    if sum(map(len, waiting[learn])) >= COUNTED:
+                        yield byte_counts(waiting[learn], learn)
+                        waiting[learn] = []
                 if learn:
-                    keys, n = np.unique(np.concatenate([word_hashes(w) for w in texts]),
-                                        return_counts=True)
-                    yield pd.DataFrame({"kind": "word", "key": keys.view(np.int64), "n": n})
+                    words = Counter(chain.from_iterable(texts))
+                    yield pd.DataFrame({"kind": "word", "key": word_hashes(words).view(np.int64),
+                                        "n": list(words.values())})
+        for learn, parts in waiting.items():
+            if parts:
+                yield byte_counts(parts, learn)
 
     rows = docs.select(F.col(f"`{text}`").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
     return rows.mapInPandas(counts, "kind string, key long, n long").groupBy("kind", "key").agg(
@@ -180,10 +198,7 @@ def score(docs: DataFrame, id: str, text: str, training: Column) -> DataFrame:
     rows = docs.select(F.col(f"`{id}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     rows = rows.withColumn("text_key", F.struct(
         F.xxhash64("text").alias("a"), F.crc32(F.col("text").cast("binary")).alias("b")))
-    passes = []
-    for part in range(parts):
-        own = table.where(F.pmod(F.shiftrightunsigned("hash", 8), F.lit(parts)) == part)
-        passes.append(look_up(rows, own).checkpoint())
+    passes = [look_up(rows, files).checkpoint() for files in write_slices(table, parts)]
     sums = passes[0]
     for more in passes[1:]:
         sums = sums.unionByName(more)
@@ -205,11 +220,45 @@ def hashed(table: DataFrame, kind: int) -> DataFrame:
     return table.select(hashes("key").alias("hash"), F.col("value").cast("float").alias("value"))
 
 
+def write_slices(table: DataFrame, parts: int) -> list[tuple[str | None, ...]]:
+    """Write the table as files, each with sorted hashes and then their values.
+
+    Returns the files of each part, by the lowest bits of the hash; None where no hash has them.
+    A repeated task writes under a new name, so nothing reads half a file.
+    """
+    folder = f"{shared_work_dir(table.sparkSession)}/scores-{uuid.uuid4().hex}"
+
+    def write(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, path = rows["hash"].to_numpy().view(np.uint64), f"{folder}/{uuid.uuid4().hex}"
+        order = np.argsort(keys)
+        with create(path) as file:
+            file.write(keys[order].tobytes())
+            file.write(rows["value"].to_numpy()[order].tobytes())
+        return rows[["part", "slice"]][:1].assign(path=path)
+
+    written = table.select(
+        F.pmod(F.shiftrightunsigned("hash", 8), F.lit(parts)).alias("part"),
+        F.col("hash").bitwiseAND(F.lit(SLICES - 1)).alias("slice"), "hash", "value")
+    paths = {(r["part"], r["slice"]): r["path"] for r in written.groupBy("part", "slice").applyInPandas(
+        write, "part long, slice long, path string").collect()}
+    return [tuple(paths.get((part, i)) for i in range(SLICES)) for part in range(parts)]
+
+
+def read_slice(path: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and values of a file, mapped into memory where the folder is mounted."""
+    if path is None:
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.float32)
+    with open_mapped(path) as file:
+        data = file.read_buffer()
+    n = data.size // 12
+    return np.frombuffer(data, np.uint64, n), np.frombuffer(data, np.float32, n, 8 * n)
+
+
 class Values:
-    """A part of the table in one process: slices by the lowest bits of the hash."""
+    """A part of the table in one process."""
 
-    def __init__(self, slices: list):
-        self.slices = [(SortedHashes(keys), values) for keys, values in (s.value for s in slices)]
+    def __init__(self, files: tuple[str | None, ...]):
+        self.slices = [(SortedHashes(keys), values) for keys, values in map(read_slice, files)]
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The value of each hash, and whether the part has it."""
@@ -224,33 +273,47 @@ class Values:
         return values, found
 
 
-def look_up(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Sums of the table's values over each distinct text's bytes and words."""
-    slices = []
-    for i in range(SLICES):
-        own = table.where(F.col("hash").bitwiseAND(F.lit(SLICES - 1)) == i).toPandas()
-        keys = own["hash"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        slices.append(rows.sparkSession.sparkContext.broadcast(
-            (keys[order], own["value"].to_numpy()[order])))
+def text_sums(sequences: np.ndarray, text: np.ndarray, table: Values, texts: int) -> np.ndarray:
+    """Sum of the table's values over each text's byte sequences.
+
+    Sorting brings equal sequences together, so each is looked up once in a block.
+    """
+    # A sequence leaves 16 bits free, and there are at most TEXTS texts.
+    pairs = np.sort(sequences << np.uint64(16) | text.astype(np.uint64))
+    sequences = pairs >> np.uint64(16)
+    starts = np.flatnonzero(np.append(True, sequences[1:] != sequences[:-1]))
+    values, _ = table.look_up(mix(sequences[starts]))
+    values = np.repeat(values, np.diff(np.append(starts, len(pairs))))
+    return np.bincount((pairs & np.uint64(0xFFFF)).astype(np.int64), values, texts)
+
+
+@lru_cache(maxsize=1)
+def opened(files: tuple[str | None, ...]) -> Values:
+    """The part that this process reads; later tasks of the same pass find it ready."""
+    return Values(files)
+
 
+def look_up(rows: DataFrame, files: tuple[str | None, ...]) -> DataFrame:
+    """Sums of the values in a part's files over each distinct text's bytes and words."""
     def sums(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = Values(slices)
+        table = opened(files)
         for batch in batches:
             n_bytes, score = np.zeros(len(batch), dtype=np.int64), np.zeros(len(batch))
             n_tokens, n_known, base = (np.zeros(len(batch), dtype=t) for t in ("int64", "int64", float))
             for start in range(0, len(batch), TEXTS):
                 texts = [read_words(t) for t in batch[start:start + TEXTS]]
+                own = slice(start, start + len(texts))
                 for sequences, text in blocks(texts):
-                    values, _ = table.look_up(mix(sequences))
-                    score += np.bincount(text + start, values, len(batch))
-                    n_bytes += np.bincount(text + start, minlength=len(batch))
+                    score[own] += text_sums(sequences, text, table, len(texts))
+                    n_bytes[own] += np.bincount(text, minlength=len(texts))
                 lengths = list(map(len, texts))
-                text = np.repeat(np.arange(len(texts)), lengths) + start
-                values, found = table.look_up(mix(np.concatenate(list(map(word_hashes, texts))) ^ WORD))
-                n_tokens[start:start + len(texts)] = lengths
-                n_known += np.bincount(text, found, len(batch)).astype(np.int64)
-                base += np.bincount(text, values, len(batch))
+                text = np.repeat(np.arange(len(texts)), lengths)
+                words = {word: i for i, word in enumerate(set(chain.from_iterable(texts)))}
+                places = np.fromiter(map(words.__getitem__, chain.from_iterable(texts)), np.int64, len(text))
+                values, found = table.look_up(mix(word_hashes(words) ^ WORD))
+                n_tokens[own] = lengths
+                n_known[own] = np.bincount(text, found[places], len(texts))
+                base[own] = np.bincount(text, values[places], len(texts))
             yield pd.DataFrame({"n_tokens": n_tokens, "n_bytes": n_bytes, "n_known": n_known,
                                 "base": base, "score": score})
 
