@@ -116,8 +116,18 @@ def count(docs: DataFrame, text: str, training: Column) -> DataFrame:
                 yield byte_counts(parts, learn)
 
     rows = docs.select(F.col(f"`{text}`").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
-    return rows.mapInPandas(counts, "kind string, key long, n long").groupBy("kind", "key").agg(
-        F.sum("n").alias("n")).checkpoint()
+    return stored(rows.mapInPandas(counts, "kind string, key long, n long").groupBy("kind", "key").agg(
+        F.sum("n").alias("n")))
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """The table written to the shared folder and read again.
+
+    Its columns repeat few values, so this takes a fraction of a checkpoint's space.
+    """
+    path = f"{shared_work_dir(table.sparkSession)}/counts-{uuid.uuid4().hex}"
+    table.write.parquet(path, compression="zstd")
+    return table.sparkSession.read.parquet(path)
 
 
 def log_gamma(x: Column) -> Column:
@@ -154,8 +164,8 @@ def byte_probabilities(counts: DataFrame) -> DataFrame:
     level = decisions(counts).groupBy("node").agg(
         F.sum(F.when(F.col("bit") == 0, F.col("n")).otherwise(0)).alias("n0"),
         F.sum(F.when(F.col("bit") == 1, F.col("n")).otherwise(0)).alias("n1"))
-    level = level.withColumn("weighted", estimate_log(F.col("n0"), F.col("n1"))).withColumn(
-        "own", F.lit(1.0)).checkpoint()
+    level = stored(level.withColumn("weighted", estimate_log(F.col("n0"), F.col("n1"))).withColumn(
+        "own", F.lit(1.0)))
     levels = [level]
     for depth in range(DEPTH - 1, -1, -1):
         shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
@@ -165,8 +175,8 @@ def byte_probabilities(counts: DataFrame) -> DataFrame:
         most = F.greatest("estimate", "below")
         level = level.withColumn("weighted", half + most + F.log(
             F.exp(F.col("estimate") - most) + F.exp(F.col("below") - most)))
-        levels.append(level.select("node", "n0", "n1", "weighted", F.exp(
-            half + F.col("estimate") - F.col("weighted")).alias("own")).checkpoint())
+        levels.append(stored(level.select("node", "n0", "n1", "weighted", F.exp(
+            half + F.col("estimate") - F.col("weighted")).alias("own"))))
     # From the root down: what shorter contexts say of a one, and the weight they leave.
     # Spark cannot foresee how many nodes come out of a text, so it is told not to broadcast.
     mixed = levels[-1].select("node", (own * ones).alias("said"), (1 - own).alias("rest"))
@@ -191,8 +201,8 @@ def score(docs: DataFrame, id: str, text: str, training: Column) -> DataFrame:
     counts = count(docs, text, training)
     words = counts.where("kind = 'word'").select("key", F.log10(F.col("n") + 1).alias("value"), "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    table = hashed(byte_probabilities(counts.where("kind = 'byte'").select("key", "n")), 0).unionByName(
-        hashed(words, WORD)).checkpoint()
+    table = stored(hashed(byte_probabilities(counts.where("kind = 'byte'").select("key", "n")), 0).unionByName(
+        hashed(words, WORD)))
     parts = max(math.ceil(table.count() / PART_ROWS), 1)
     # A score depends on the text alone, so passes meet on two hashes of it.
     rows = docs.select(F.col(f"`{id}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
