@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pageflow.functions.names import dump_file_name, report_name
 from pageflow.operators.dumps import list_landed_files
-from pageflow.operators.ranking import loaded_facts, total_views
+from pageflow.operators.ranking import hour_range_filter, loaded_facts, total_views
 from pageflow.operators.requests import existing_reports, expand_hours
 
 
@@ -49,7 +49,8 @@ def hour_coverage(spark: SparkSession, listing: DataFrame, ledger: DataFrame, fa
         "report_name", report_name(F.col("date"), F.col("hour")))
     landed = list_landed_files(listing).select("file_name").distinct().withColumn("landed", F.lit(True))
     loaded = ledger.select("file_name").distinct().withColumn("in_ledger", F.lit(True))
-    rows = facts.groupBy("date", "hour").agg(F.count(F.lit(1)).alias("fact_rows"))
+    rows = facts.where(hour_range_filter(start, end)).groupBy("date", "hour").agg(
+        F.count(F.lit(1)).alias("fact_rows"))
     reported = existing_reports(listing).withColumn("reported", F.lit(True))
     return (
         hours.join(landed, "file_name", "left")
