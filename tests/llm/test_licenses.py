@@ -1,6 +1,7 @@
 """Licence scans against Dice coefficients computed one by one."""
 
 import re
+import textwrap
 
 from pageflow.llm import licenses
 from pageflow.llm.license_texts import NOTICES
@@ -16,15 +17,23 @@ TEXTS = [
 
 
 def expected(text):
-    text, best = text or "", {}
-    for passage in [*text.split("\n"), *re.split(r"\n\s*\n", text), text]:
-        own = set(licenses.template_bigrams(passage))
-        for license, notices in NOTICES.items():
-            for notice in notices:
-                other = set(licenses.template_bigrams(notice))
+    text, matches = text or "", []
+    pairs = licenses.word_pairs(text)
+    passages = [set(licenses.word_pairs(p)) for p in [
+        *text.split("\n"), *re.split(r"\n\s*\n", text), text]]
+    for license, notices in NOTICES.items():
+        for notice in notices:
+            other = set(licenses.template_bigrams(notice))
+            length = len(licenses.word_pairs(notice))
+            stretches = [set(pairs[i:i + length]) for i in range(len(pairs))]
+            for own in {frozenset(p) for p in passages + stretches}:
                 dice = 2 * len(own & other) / (len(own) + len(other))
                 if dice >= licenses.THRESHOLD:
-                    best[license] = max(dice, best.get(license, 0))
+                    matches.append((license, dice, own & other, own))
+    best = {}
+    for license, dice, shared, _ in matches:
+        if not any(d > dice and l != license and shared <= o for l, d, _, o in matches):
+            best[license] = max(dice, best.get(license, 0))
     return sorted(best.items())
 
 
@@ -38,3 +47,27 @@ def test_matches_every_pair(spark):
         assert [tuple(m) for m in row["found"]] == expected(text), text
     assert rows[4]["found"] and rows[9]["found"] and not rows[3]["found"]
     assert licenses.with_licenses(docs.limit(0), "text", "found").count() == 0
+
+
+def found_in(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.with_licenses(docs, "text", "found").orderBy("doc_id").collect()
+    return [[m["license"] for m in row["found"]] for row in rows]
+
+
+def test_notices_inside_longer_passages(spark):
+    header = "Copyright (c) 2021 Jane Doe\n\n" + textwrap.fill(MIT, 70) + (
+        "\n\nThe above copyright notice and this permission notice shall be included in all copies"
+        "\nor substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED AS IS, WITHOUT"
+        "\nWARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES"
+        "\nOF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.")
+    bsd = " ".join(NOTICES["BSD"][1].split()) + (
+        "\n1. Redistributions of source code must retain the above copyright notice, this list of"
+        "\nconditions and the following disclaimer.\n2. Redistributions in binary form must reproduce"
+        "\nthe above copyright notice in the documentation provided with the distribution.")
+    assert found_in(spark, [
+        "/*\n" + textwrap.indent(header, " * ", lambda line: True) + "\n */\nint main() {}",
+        textwrap.indent(header, "# ", lambda line: True), bsd,
+        "Copyright 2021 Jane Doe. Released under the MIT License.",
+        "The MIT museum was released from its licence under the bridge.",
+    ]) == [["MIT"], ["MIT"], ["BSD"], ["MIT"], []]
