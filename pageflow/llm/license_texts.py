@@ -1,5 +1,18 @@
 """Texts that mark a work as licensed: customary notices, and the standard texts they refer to."""
 
+
+def gnu_notices(name: str, version: str) -> list[str]:
+    """The customary notices of a GNU licence, with and without leave to use later versions."""
+    program = f"""This program is free software: you can redistribute it and/or modify it under the
+        terms of the {name}"""
+    return [
+        f"This work is licensed under the {name}, version {version}.",
+        f"""{program} as published by the Free Software Foundation, either version {version} of the
+        License, or (at your option) any later version.""",
+        f"{program} version {version} as published by the Free Software Foundation.",
+    ]
+
+
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -29,15 +42,12 @@ NOTICES = {
         """Redistribution and use in source and binary forms, with or without modification, are
         permitted provided that the following conditions are met:""",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation, either
-        version 3 of the License, or (at your option) any later version.""",
-    ],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "GPL-2.0": gnu_notices("GNU General Public License", "2"),
+    "GPL-3.0": gnu_notices("GNU General Public License", "3"),
+    "AGPL-3.0": gnu_notices("GNU Affero General Public License", "3"),
+    "LGPL-2.0": gnu_notices("GNU Library General Public License", "2"),
+    "LGPL-2.1": gnu_notices("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": gnu_notices("GNU Lesser General Public License", "3"),
     "MPL-2.0": [
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at

@@ -71,3 +71,13 @@ def test_notices_inside_longer_passages(spark):
         "Copyright 2021 Jane Doe. Released under the MIT License.",
         "The MIT museum was released from its licence under the bridge.",
     ]) == [["MIT"], ["MIT"], ["BSD"], ["MIT"], []]
+
+
+def test_each_notice_names_its_own_licence_alone(spark):
+    notices = [(license, " ".join(t.split())) for license, texts in NOTICES.items() for t in texts]
+    notices.append(("LGPL-2.1", """This library is free software; you can redistribute it and/or modify
+        it under the terms of the GNU Lesser General Public License as published by the Free Software
+        Foundation; either version 2.1 of the License, or (at your option) any later version."""))
+    before, after = "// Part of the frobnicator, by Jane Doe. ", " See the manual for how to build it."
+    assert found_in(spark, [t for _, t in notices]) == [[license] for license, _ in notices]
+    assert found_in(spark, [before + t + after for _, t in notices]) == [[license] for license, _ in notices]
