@@ -224,15 +224,20 @@ def calibrate(model: LanguageModel, labelled: pd.DataFrame) -> LanguageModel:
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   sample_rows: int = 1000) -> LanguageModel | None:
-    """Learn every language of `labelled` from at most `sample_rows` texts each.
+    """Learn every language of `labelled` from at most `sample_rows` different texts each.
 
     Rows without a language or a text are left out.  None if there are no others.
     """
     rows = labelled.select(F.col(f"`{lang}`").cast("string").alias("lang"),
                            F.col(f"`{text}`").alias("text")).where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
-    sample = sample.checkpoint()
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    # Copies share a hash.  Only hashes are made distinct over all rows, to shuffle few texts.
+    lowest = rows.select("lang", "hash").distinct().withColumn(
+        "n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
+    highest = lowest.groupBy("lang").agg(F.max("hash").alias("highest"))
+    sample = rows.join(F.broadcast(highest), "lang").where("hash <= highest").select(
+        "lang", "text", "hash").distinct().withColumn("n", F.row_number().over(order)).checkpoint()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

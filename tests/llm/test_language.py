@@ -41,6 +41,18 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert not got[1003]["accepted"] and got[1004]["lang"] == "bb"
 
 
+def test_copies_do_not_fill_the_sample(spark):
+    rng = random.Random(3)
+    texts = {lang: [made_up_text(lang, rng, 30) for _ in range(60)] for lang in ("aa", "bb")}
+    docs = spark.createDataFrame([(t, lang) for lang in texts for t in texts[lang]],
+                                 "text string, lang string")
+    first = docs.where("lang = 'aa'").orderBy(F.xxhash64("text")).limit(1)
+    copies = first.crossJoin(spark.range(200)).select("text", "lang")
+    alone, crowded = (language.fit_languages(d, sample_rows=50) for d in (docs, docs.union(copies)))
+    assert np.array_equal(alone.keys, crowded.keys) and np.array_equal(alone.logs, crowded.logs)
+    assert np.allclose(alone.limit, crowded.limit)
+
+
 def test_no_labelled_text(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert language.fit_languages(docs) is None
