@@ -10,7 +10,7 @@ All languages share one sorted array of hashed character sequences, with a colum
 probabilities each.
 
 A text is rejected (`accepted` is false) when even its best model finds it much less likely
-than any labelled text of that language, allowing for its length.  A null text or one
+than nearly all labelled texts of that language, allowing for its length.  A null text or one
 without a letter has the language "und" and score zero, and is rejected.  So is every text
 when no labelled text is given.  Repeated rows are judged alike.
 """
@@ -30,6 +30,7 @@ from pageflow.llm.hashes import SortedHashes, mix
 ORDER = 4
 DISCOUNT = 0.75
 MARGIN = 2.0
+USUAL_SHARE = 0.995     # of labelled texts; the others may be junk or mislabelled
 UNKNOWN = "und"
 PIECE = 1 << 18
 SPACE = ord(" ")
@@ -218,7 +219,8 @@ def calibrate(model: LanguageModel, labelled: pd.DataFrame) -> LanguageModel:
         own = (labelled["lang"] == lang).to_numpy() & (letters > 0)
         if own.any():
             usual[i] = np.average(entropy[own, i], weights=read[own])
-            limit[i] = MARGIN * max(((entropy[own, i] - usual[i]) * np.sqrt(read[own])).max(), 1.0)
+            above = (entropy[own, i] - usual[i]) * np.sqrt(read[own])
+            limit[i] = MARGIN * max(np.quantile(above, USUAL_SHARE), 1.0)
     return LanguageModel(**(model.__dict__ | {"usual": usual, "limit": limit}))
 
 

@@ -53,6 +53,21 @@ def test_copies_do_not_fill_the_sample(spark):
     assert np.allclose(alone.limit, crowded.limit)
 
 
+def test_one_junk_text_does_not_let_foreign_texts_pass():
+    rng = random.Random(4)
+    counts, labelled = [], [(lang, "ЖЩЮЯ " * 400) for lang in ("aa", "bb")]
+    for lang in ("aa", "bb"):
+        sequences, n = np.unique(language.packed([made_up_text(lang, rng, 9000)])[0], return_counts=True)
+        counts.append(pd.DataFrame({"lang": lang, "sequence": sequences.view(np.int64), "n": n}))
+        labelled += [(lang, made_up_text(lang, rng, rng.randrange(8, 60))) for _ in range(500)]
+    model = language.Identifier(language.calibrate(
+        language.combine(pd.concat(counts)), pd.DataFrame(labelled, columns=["lang", "text"])))
+    own = [made_up_text(lang, rng, rng.randrange(8, 60)) for lang in ("aa", "bb") for _ in range(200)]
+    foreign = ["жлю мяк рос тив " * 10, "ñi çu êt äo çuñi " * 9]
+    assert model.identify(own)["accepted"].mean() > 0.99
+    assert not model.identify(foreign)["accepted"].any()
+
+
 def test_no_labelled_text(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert language.fit_languages(docs) is None
