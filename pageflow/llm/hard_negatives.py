@@ -83,6 +83,8 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 1
     found = None
     for part in range(parts := max(math.ceil(anchors.count() / ANCHOR_ROWS), 1)):
         block = anchors.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toPandas()
+        for column in ("vector", "means", "deviations"):        # lists, unless Arrow is on
+            block[column] = block[column].map(np.asarray)
         near = best(block.assign(other=0, low=LEAST, high=MOST), vectors, True, positives).toPandas()
         bands = block.merge(near.rename(columns={"match": "positive", "score": "positive_score"})[
             ["id", "positive", "positive_score"]], on="id")
