@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ANCHOR_ROWS = 10_000
+FIRST_TILE, TILE = 64, 1024     # rows compared at a time: few until there are scores to beat
 SEGMENTS = (1, 4, 16)
 LEAST, MOST = -(1 << 63), (1 << 63) - 1
 
@@ -82,75 +84,110 @@ def mine(rows: DataFrame, anchor: Column, positives: int = 5, negatives: int = 1
         "label", "vector", "means", "deviations")).alias("row")).select("id", "row.*").checkpoint()
     found = None
     for part in range(parts := max(math.ceil(anchors.count() / ANCHOR_ROWS), 1)):
-        block = anchors.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toPandas()
-        for column in ("vector", "means", "deviations"):        # lists, unless Arrow is on
-            block[column] = block[column].map(np.asarray)
-        near = best(block.assign(other=0, low=LEAST, high=MOST), vectors, True, positives).toPandas()
-        bands = block.merge(near.rename(columns={"match": "positive", "score": "positive_score"})[
-            ["id", "positive", "positive_score"]], on="id")
-        bands = bands.assign(other=bands["positive"], low=-(-low * bands["positive_score"] // 100),
-                             high=high * bands["positive_score"] // 100)
-        hard = best(bands[bands["low"] <= bands["high"]], vectors, False, negatives)
-        scores = rows.sparkSession.createDataFrame(
-            near[["id", "match", "score"]], "id long, other long, positive_score long")
-        hard = hard.join(scores, ["id", "other"]).checkpoint()
+        block = Anchors(anchors.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toPandas())
+        every = np.full((len(block.ids), 1), LEAST), np.full((len(block.ids), 1), MOST)
+        near = best(block, every, vectors, True, positives).toPandas().sort_values(["anchor", "rank"])
+        # The band below each positive; anchors with fewer positives have empty ones.
+        bands = np.full((len(block.ids), positives), MOST), np.full((len(block.ids), positives), LEAST)
+        at = near["anchor"], near["rank"] - 1
+        bands[0][at], bands[1][at] = -percent(-near["score"], low), percent(near["score"], high)
+        hard = best(block, bands, vectors, False, negatives)
+        near = rows.sparkSession.createDataFrame(
+            near.assign(anchor_id=block.ids[near["anchor"]], band=at[1])[
+                ["anchor", "band", "anchor_id", "match", "score"]],
+            "anchor int, band int, anchor_id long, positive_id long, positive_score long")
+        hard = hard.join(near, ["anchor", "band"]).select(
+            "anchor_id", "positive_id", "rank", F.col("match").alias("negative_id"), "positive_score",
+            F.col("score").alias("negative_score")).checkpoint()
         found = hard if found is None else found.unionByName(hard)
-    return found.select(F.col("id").alias("anchor_id"), F.col("other").alias("positive_id"), "rank",
-                        F.col("match").alias("negative_id"), "positive_score",
-                        F.col("score").alias("negative_score"))
+    return found
 
 
-def best(bands: pd.DataFrame, vectors: DataFrame, same_label: bool, k: int) -> DataFrame:
-    """Each band's `k` best rows of the anchor's label, or of all others.
+def percent(scores: pd.Series, share: int) -> pd.Series:
+    """`share` percent, rounded down; the product itself might not fit in 64 bits."""
+    return scores // 100 * share + scores % 100 * share // 100
 
-    A band is an anchor with the least and the greatest score allowed, low and high, and the id
-    it is for, other.  Columns: id (the anchor's), other, match, score and rank.
+
+class Anchors:
+    """Vectors and summaries as matrices, one row each."""
+
+    def __init__(self, rows: pd.DataFrame):
+        self.ids, self.labels = rows["id"].to_numpy(), rows["label"].to_numpy()
+        if len(rows):
+            self.vectors, self.means, self.deviations = (
+                np.stack(rows[c].map(np.asarray)) for c in ("vector", "means", "deviations"))
+
+    def rows(self, which) -> Anchors:
+        part = copy(self)
+        part.__dict__.update({name: values[which] for name, values in self.__dict__.items()})
+        return part
+
+
+def best(anchors: Anchors, bands: tuple[np.ndarray, np.ndarray], vectors: DataFrame, same_label: bool,
+         k: int) -> DataFrame:
+    """The `k` best rows of the anchor's label, or of all others, in each band of each anchor.
+
+    `bands` are the least and the greatest scores allowed, a row for each anchor.  Columns: anchor
+    and band (their places), match, score and rank.
     """
-    shared = vectors.sparkSession.sparkContext.broadcast(bands)
+    shared = vectors.sparkSession.sparkContext.broadcast((anchors, bands))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bands = shared.value
-        tops = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(bands)
+        anchors, (low, high) = shared.value
+        least = low.copy()      # rises to the k-th best score found
+        held = pd.DataFrame({"anchor": [], "band": [], "match": [], "score": []}, dtype="int64")
+        size = FIRST_TILE
         for batch in batches:
-            if not len(batch):
+            if not (len(batch) and len(anchors.ids)):
                 continue
-            table = Candidates(batch)
-            for i, band in enumerate(bands.itertuples()):
-                scores, ids = tops[i]
-                least = max(band.low, scores[-1]) if len(scores) == k else band.low
-                rows, new = table.within(band, same_label, least)
-                scores, ids = np.append(scores, new), np.append(ids, table.ids[rows])
-                order = np.lexsort((ids, -scores))[:k]
-                tops[i] = scores[order], ids[order]
-        for band, (scores, ids) in zip(bands.itertuples(), tops):
-            if len(ids):
-                yield pd.DataFrame({"id": band.id, "other": band.other, "match": ids, "score": scores})
-
-    found = vectors.mapInPandas(search, "id long, other long, match long, score long")
-    order = Window.partitionBy("id", "other").orderBy(F.desc("score"), "match")
+            table, start = Anchors(batch), 0
+            while start < len(batch):
+                tile = table.rows(slice(start, start + size))
+                lots = [held]
+                for first in range(0, len(anchors.ids), TILE):
+                    some = slice(first, first + TILE)
+                    at, match, score = pairs(anchors.rows(some), tile, same_label, least[some].min(axis=1),
+                                             high[some].max(axis=1))
+                    pair, band = np.nonzero((score[:, None] >= least[some][at]) & (score[:, None] <= high[some][at]))
+                    lots.append(pd.DataFrame({"anchor": at[pair] + first, "band": band, "match": match[pair],
+                                              "score": score[pair]}))
+                held = pd.concat(lots).sort_values(["anchor", "band", "score", "match"],
+                                                   ascending=[True, True, False, True])
+                rank = held.groupby(["anchor", "band"]).cumcount()
+                last = held[rank == k - 1]
+                least[last["anchor"], last["band"]] = last["score"]
+                held = held[rank < k]
+                start, size = start + size, min(2 * size, TILE)
+        yield held
+
+    found = vectors.mapInPandas(search, "anchor int, band int, match long, score long")
+    order = Window.partitionBy("anchor", "band").orderBy(F.desc("score"), "match")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-class Candidates:
-    """A batch of vectors with their summaries, level by level."""
-
-    def __init__(self, batch: pd.DataFrame):
-        self.ids, self.labels = batch["id"].to_numpy(), batch["label"].to_numpy()
-        self.vectors = np.stack(batch["vector"])
-        self.means, self.deviations = np.stack(batch["means"]), np.stack(batch["deviations"])
-        self.longest = math.sqrt((self.vectors.astype(float) ** 2).sum(axis=1).max())
-
-    def within(self, band, same_label: bool, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows that score from `least` to the band's high, and their scores."""
-        alive = np.flatnonzero(((self.labels == band.label) == same_label) & (self.ids != band.id))
-        width, first = self.vectors.shape[1], 0
-        slack = 1 + 1e-12 * self.longest * math.sqrt((band.vector.astype(float) ** 2).sum())
-        for segments in SEGMENTS:
-            starts = cuts(width, segments)
-            lengths, level = np.diff(starts, append=width), slice(first, first := first + len(starts))
-            middle = self.means[alive, level] @ (lengths * band.means[level])
-            spread = self.deviations[alive, level] @ (lengths * band.deviations[level]) + slack
-            alive = alive[(middle + spread >= least) & (middle - spread <= band.high)]
-        scores = self.vectors[alive] @ band.vector
-        fits = (scores >= least) & (scores <= band.high)
-        return alive[fits], scores[fits]
+def pairs(anchors: Anchors, table: Anchors, same_label: bool, least: np.ndarray,
+          most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs that score from `least` to `most` of their anchor: its place, the row's id, the score."""
+    alive = (anchors.labels[:, None] == table.labels) == same_label
+    alive &= anchors.ids[:, None] != table.ids
+    places, width, first = np.arange(len(anchors.ids)), table.vectors.shape[1], 0
+    longest = np.linalg.norm(anchors.vectors, axis=1).max() * np.linalg.norm(table.vectors, axis=1).max()
+    for segments in SEGMENTS:
+        starts = cuts(width, segments)
+        lengths, level = np.diff(starts, append=width), slice(first, first := first + len(starts))
+        middle = (anchors.means[:, level] * lengths) @ table.means[:, level].T
+        spread = (anchors.deviations[:, level] * lengths) @ table.deviations[:, level].T
+        spread += 1 + 1e-12 * longest       # more than rounding can take away
+        alive &= middle + spread >= least[:, None]
+        alive &= middle - spread <= most[:, None]
+        left, right = np.flatnonzero(alive.any(axis=1)), np.flatnonzero(alive.any(axis=0))
+        anchors, table, alive = anchors.rows(left), table.rows(right), alive[np.ix_(left, right)]
+        places, least, most = places[left], least[left], most[left]
+        if not alive.size:
+            break
+    # Products of floats are fast, and exact while no sum can pass 2 ** 53.
+    exact = float if longest < 1 << 53 else np.int64
+    scores = (anchors.vectors.astype(exact) @ table.vectors.T.astype(exact)).astype(np.int64)
+    alive &= (scores >= least[:, None]) & (scores <= most[:, None])
+    left, right = np.nonzero(alive)
+    return places[left], table.ids[right], scores[left, right]

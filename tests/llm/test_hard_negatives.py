@@ -54,3 +54,11 @@ def test_no_rows_anchors_or_matches(spark):
     assert hard_negatives.mine(table, F.col("id") == 1).count() == 0
     assert hard_negatives.mine(table, F.lit(False)).count() == 0
     assert hard_negatives.mine(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_beyond_the_floats_exact_range(spark):
+    big = 1 << 29
+    rows = [(0, 1, [big + 1, big, 3], "x"), (1, 1, [big, big, 1], "x")]
+    rows += [(i, 2, [big // 2 + i % 7, big // 2 - i % 5, i % 3], "x") for i in range(2, 60)]
+    found = hard_negatives.mine(spark.createDataFrame(rows, SCHEMA), F.col("id") == 0).collect()
+    assert sorted(map(tuple, found)) == every_pair(rows, [0], 5, 10, 30, 90)
