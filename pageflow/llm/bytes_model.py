@@ -38,9 +38,9 @@ from pageflow.session import shared_work_dir
 
 DEPTH = 5
 END = b"\n"
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 TEXTS = 1000
-COUNTED = 1 << 24
+COUNTED = 1 << 22
 PART_ROWS = 32_000_000
 SLICES = 32
 WORD = np.uint64(0x5851F42D4C957F2D)   # tells words' keys from those of bytes
@@ -87,36 +87,40 @@ def word_hashes(words: Collection[bytes]) -> np.ndarray:
 
 
 def count(docs: DataFrame, text: str, training: Column) -> DataFrame:
-    """Columns kind ("byte" or "word"), key and n: occurrences in training texts.
+    """Columns word (or else bytes), key and n: occurrences in training texts.
 
     Byte sequences of other texts are there too, with what the training texts have of them.
     """
-    def byte_counts(parts: list[np.ndarray], learn: bool) -> pd.DataFrame:
-        keys, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pd.DataFrame({"kind": "byte", "key": keys.view(np.int64), "n": n * int(learn)})
+    def byte_counts(marked: np.ndarray) -> pd.DataFrame:
+        marked.sort()
+        keys = marked >> np.uint64(1)
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        n = np.add.reduceat((marked & np.uint64(1)).astype(np.int64), starts)
+        return pd.DataFrame({"word": False, "key": keys[starts].view(np.int64), "n": n})
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting = {True: [], False: []}
+        # Sequences that wait to be counted; the lowest bit tells whether to learn from them.
+        waiting, size = [], 0
         for batch in batches:
             for learn, part in ((learn, part[start:start + TEXTS])
                                 for learn, part in batch.groupby("learn")
                                 for start in range(0, len(part), TEXTS)):
                 texts = [read_words(t) for t in part["text"]]
                 for sequences, _ in blocks(texts):
-                    waiting[learn].append(sequences)
-                    if sum(map(len, waiting[learn])) >= COUNTED:
-                        yield byte_counts(waiting[learn], learn)
-                        waiting[learn] = []
+                    waiting.append(sequences << np.uint64(1) | np.uint64(learn))
+                    size += len(sequences)
+                    if size >= COUNTED:
+                        yield byte_counts(np.concatenate(waiting))
+                        waiting, size = [], 0
                 if learn:
                     words = Counter(chain.from_iterable(texts))
-                    yield pd.DataFrame({"kind": "word", "key": word_hashes(words).view(np.int64),
+                    yield pd.DataFrame({"word": True, "key": word_hashes(words).view(np.int64),
                                         "n": list(words.values())})
-        for learn, parts in waiting.items():
-            if parts:
-                yield byte_counts(parts, learn)
+        if waiting:
+            yield byte_counts(np.concatenate(waiting))
 
     rows = docs.select(F.col(f"`{text}`").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
-    return stored(rows.mapInPandas(counts, "kind string, key long, n long").groupBy("kind", "key").agg(
+    return stored(rows.mapInPandas(counts, "word boolean, key long, n long").groupBy("word", "key").agg(
         F.sum("n").alias("n")))
 
 
@@ -199,9 +203,9 @@ def score(docs: DataFrame, id: str, text: str, training: Column) -> DataFrame:
     the log10 probability under context-tree weighting; bits_per_byte, its code length.
     """
     counts = count(docs, text, training)
-    words = counts.where("kind = 'word'").select("key", F.log10(F.col("n") + 1).alias("value"), "n")
+    words = counts.where("word").select("key", F.log10(F.col("n") + 1).alias("value"), "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    table = stored(hashed(byte_probabilities(counts.where("kind = 'byte'").select("key", "n")), 0).unionByName(
+    table = stored(hashed(byte_probabilities(counts.where("not word").select("key", "n")), 0).unionByName(
         hashed(words, WORD)))
     parts = max(math.ceil(table.count() / PART_ROWS), 1)
     # A score depends on the text alone, so passes meet on two hashes of it.
