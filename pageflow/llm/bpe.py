@@ -300,6 +300,9 @@ class Encoder:
                 self.known[token] = np.int32(i).tobytes()
             for part in split:
                 yield np.frombuffer(b"".join(map(self.known.__getitem__, part)), dtype=np.int32)
+            for chunk in new:       # texts without spaces would fill the memory
+                if len(chunk) > LONG_WORD:
+                    self.known.pop(chunk, None)
 
 
 def frequent_words(docs: DataFrame, text: str, most: int) -> list[str]:
@@ -372,11 +375,13 @@ def encode(docs: DataFrame, text: str, codec: Codec, ids: str = "ids",
            decoded: str | None = None) -> DataFrame:
     """`docs` without `text` and with its token ids as an array of int in column `ids`.
 
-    With `decoded`, a column of that name holds the text decoded from the ids again.
+    With `decoded`, a column of that name holds the text decoded from the ids again.  New
+    columns take the place of others of their name.
     Rows go through in small slices, so that memory does not depend on Spark's batches.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
-    rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c != text),
+    gone = {name.lower() for name in (text, ids, decoded) if name}
+    rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in gone),
                        F.col(f"`{text}`").alias(f"{ids}_text"))
     kept = StructType(rows.schema.fields[:-1])
     schema = StructType([*kept.fields, StructField(ids, ArrayType(IntegerType()))])

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageflow.llm.files import create, open_mapped
+from pageflow.llm.files import create, open_mapped, stored
 from pageflow.llm.hashes import SortedHashes, mix
 from pageflow.session import shared_work_dir
 
@@ -124,16 +124,6 @@ def count(docs: DataFrame, text: str, training: Column) -> DataFrame:
         F.sum("n").alias("n")))
 
 
-def stored(table: DataFrame) -> DataFrame:
-    """The table written to the shared folder and read again.
-
-    Its columns repeat few values, so this takes a fraction of a checkpoint's space.
-    """
-    path = f"{shared_work_dir(table.sparkSession)}/counts-{uuid.uuid4().hex}"
-    table.write.parquet(path, compression="zstd")
-    return table.sparkSession.read.parquet(path)
-
-
 def log_gamma(x: Column) -> Column:
     """Natural logarithm of the gamma function for x >= 0.5, by Stirling's series at x + 6."""
     y = x + 6

@@ -1,9 +1,14 @@
-"""Plain files in the folder that all executors share."""
+"""Files and tables in the folder that all executors share."""
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from pageflow.session import shared_work_dir
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -26,3 +31,13 @@ def open_mapped(uri: str) -> pa.NativeFile:
     if isinstance(system, fs.LocalFileSystem):
         return pa.memory_map(path)
     return system.open_input_file(path)
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """The table written to the shared folder and read again.
+
+    Like a checkpoint, in a fraction of its space, since columns are compressed.
+    """
+    path = f"{shared_work_dir(table.sparkSession)}/tables/{uuid.uuid4().hex}"
+    table.write.parquet(path, compression="zstd")
+    return table.sparkSession.read.parquet(path)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pageflow.llm.files import stored
 from pageflow.llm.text import unused_name, words
 
 WINDOW = 8
@@ -196,12 +197,11 @@ def quality(stats: Column, model: VoteModel) -> Column:
 
 
 def keep_good(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows of `docs` that pass the base check and are probably good, all columns kept."""
-    name, row = unused_name(docs, "statistics"), unused_name(docs, "row")
-    measured = with_statistics(docs, text, name)
+    """The rows of `docs` that pass the base check and are probably good, all columns kept.
+
+    The statistics cost most, so they are written once, with the rows.
+    """
+    name = unused_name(docs, "statistics")
+    measured = stored(with_statistics(docs, text, name))
     stats, model = F.col(name), fit_quality(measured, name)
-    good = ~base_failed(stats) & (quality(stats, model) >= threshold)
-    # Spark does not push a filter below a row number, and so computes the statistics
-    # once instead of once for every use in the filter.
-    numbered = measured.withColumn(row, F.monotonically_increasing_id())
-    return numbered.where(good & (F.col(row) >= 0)).drop(name, row)
+    return measured.where(~base_failed(stats) & (quality(stats, model) >= threshold)).drop(name)

@@ -32,8 +32,8 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of every document, the rules' joint verdict and its probability."""
-    docs = quality.with_statistics(read(spark, folder, "documents"), "text", "stats").select(
-        "doc_id", "stats").checkpoint()
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    docs = quality.with_statistics(docs, "text", "stats").select("doc_id", "stats").checkpoint()
     stats, model = F.col("stats"), quality.fit_quality(docs, "stats")
     failed, good = quality.base_failed(stats), quality.quality(stats, model)
     return docs.select(
@@ -123,7 +123,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names, and the best match with one's notices."""
-    found = licenses.with_licenses(read(spark, folder, "documents"), "text", "found")
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = licenses.with_licenses(docs, "text", "found")
     return found.select(
         "doc_id", F.transform("found", lambda m: m["license"]).alias("licenses"),
         F.array_max(F.transform("found", lambda m: m["dice"])).alias("dice"))

@@ -134,15 +134,21 @@ def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key").mapInPandas(links, "a long, b long")
 
 
+def fingerprint_groups(rows: DataFrame, distance: int) -> DataFrame:
+    """Columns fingerprint and component (the group's name) of all fingerprints in `rows`."""
+    prints = rows.select("fingerprint").distinct()
+    components = connected_components(close_fingerprints(prints, distance))
+    return prints.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4,
                     distance: int = 4) -> DataFrame:
     """Columns `id`, fingerprint (hex) and component_id, the smallest id of the row's group."""
     rows = docs.select(F.col(f"`{id}`").alias("id"), fingerprint(
         F.col(f"`{text}`"), shingle).alias("fingerprint")).checkpoint()
-    prints = rows.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    components = connected_components(close_fingerprints(prints.select("fingerprint"), distance))
-    grouped = prints.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
+    first = rows.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    grouped = fingerprint_groups(rows, distance).join(first, "fingerprint")
     first = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = grouped.join(first, "component").select("fingerprint", "component_id")
     return rows.join(groups, "fingerprint").select(
@@ -152,14 +158,18 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
 
 def keep_one_of_each_group(docs: DataFrame, id: str = "doc_id", text: str = "text",
                            shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The rows of `docs` with the smallest id of their group, all columns kept.
+    """One row of `docs` for each group, all columns kept.
 
-    Of repeated rows with one id, one stays.
+    It is the one with the smallest id; rows without an id come last.  Rows may share an id or
+    have none: different texts that are no near duplicates all stay.
     """
-    groups = near_duplicates(docs, id, text, shingle, distance)
-    kept = groups.where(F.col(id).eqNullSafe(F.col("component_id"))).select(
-        F.col(id).alias("kept")).distinct()
-    copy = unused_name(docs, "copy")
-    same_id = Window.partitionBy(f"`{id}`").orderBy(f"`{text}`")
-    return docs.join(kept, docs[f"`{id}`"].eqNullSafe(kept["kept"]), "left_semi").withColumn(
-        copy, F.row_number().over(same_id)).where(F.col(copy) == 1).drop(copy)
+    key, copy = unused_name(docs, "text_key"), unused_name(docs, "copy")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    rows = docs.select(F.col(f"`{id}`").alias("id"), F.xxhash64(f"`{text}`").alias("key"), fingerprint(
+        F.col(f"`{text}`"), shingle).alias("fingerprint")).checkpoint()
+    kept = rows.join(fingerprint_groups(rows, distance), "fingerprint").groupBy("component").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("row")).select("row.id", "row.key")
+    docs = docs.withColumn(key, F.xxhash64(f"`{text}`"))
+    same = Window.partitionBy(f"`{id}`", key).orderBy(F.xxhash64(*columns))
+    return docs.join(kept, docs[f"`{id}`"].eqNullSafe(kept["id"]) & (docs[key] == kept["key"]), "left_semi").withColumn(
+        copy, F.row_number().over(same)).where(F.col(copy) == 1).drop(copy, key)

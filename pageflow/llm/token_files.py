@@ -9,12 +9,14 @@ from prefix sums over the files' sizes, so no task needs to know another's.
 A task writes under names of its own, and the manifest lists only the files of tasks that
 succeeded; a repeated task never touches what another wrote.
 
-A null text counts as an empty one and gets only the end id.  Repeated rows are written one
-by one.  An empty table gives an empty manifest.
+A null text counts as an empty one and gets only the end id.  Rows without an id come first,
+under the number `NO_ID`, and are read back without one.  Repeated rows are written one by one.
+An empty table gives an empty manifest.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Iterator
@@ -22,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,13 +34,16 @@ from pageflow.llm.files import create, open_mapped
 CACHED_WORDS = 500_000
 SPLIT_TEXTS = 250
 READ_IDS = 1 << 22
+LONG_WORD = 100
+NO_ID = -(1 << 63)
 
 
 class WordEncoder(dict):
     """Ids of each word as bytes, by the tokenizers library.
 
-    For tokenizers that drop white space: a text's ids are those of its words, so a word is
-    given to the library once, however often it occurs.
+    For tokenizers that drop white space: a text's ids are those of its words.  Words of plain
+    characters are cut by the tokenizer's own pattern, and those pieces are words as well.  The
+    library gets other words and single pieces, each once, however often it occurs.
     """
 
     def __init__(self, definition: str, dtype: str):
@@ -49,6 +55,26 @@ class WordEncoder(dict):
         self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        rules = json.loads(definition)
+        self.special = [token["content"] for token in rules["added_tokens"]]
+        cut = [step["pattern"]["Regex"] for step in rules["pre_tokenizer"].get("pretokenizers", ())
+               if step["type"] == "Split" and step["behavior"] == "Removed" and step["invert"]]
+        lower = {"type": "Lowercase"} in (rules["normalizer"] or {}).get("normalizers", ())
+        self.pattern = regex.compile(cut[0]) if len(cut) == 1 and lower else None
+
+    def pieces(self, word: str) -> list[str]:
+        """The pieces that the tokenizer itself cuts a plain word into; others stay whole."""
+        if self.pattern and word.isascii() and word.isprintable() and not any(s in word for s in self.special):
+            return self.pattern.findall(word.lower())
+        return [word]
+
+    def learn(self, words: list[str]) -> None:
+        split = {word: self.pieces(word) for word in words}
+        new = list({piece for pieces in split.values() for piece in pieces}.difference(self))
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[piece] = np.array(found.ids, dtype=self.dtype).tobytes()
+        for word, pieces in split.items():
+            self[word] = b"".join([self[piece] for piece in pieces])
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as bytes.  Only SPLIT_TEXTS texts are held as words at a time."""
@@ -56,11 +82,12 @@ class WordEncoder(dict):
             if len(self) > CACHED_WORDS:
                 self.clear()
             split = [(t or "").replace("\n", " ").split(" ") for t in texts[start:start + SPLIT_TEXTS]]
-            new = list({word for words in split for word in words}.difference(self))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = np.array(found.ids, dtype=self.dtype).tobytes()
+            self.learn(new := list({word for words in split for word in words}.difference(self)))
             for words in split:
                 yield b"".join(map(self.__getitem__, words))
+            for word in new:        # texts without spaces would fill the memory
+                if len(word) > LONG_WORD:
+                    del self[word]
 
 
 @lru_cache(maxsize=1)
@@ -74,7 +101,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     """Encode `docs` into files in a new `folder`, and return its manifest.
 
     `dtype` must hold every id: "<u2" for vocabularies up to 65,536, else "<u4".
-    Rows with a null id are left out.
+    No other id may be `NO_ID`.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -101,8 +128,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
                 file.close()
             yield pd.DataFrame({"part": [part], "name": name, "documents": documents, "ids": places})
 
-    rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where(
-        "id is not null").repartitionByRange("id").sortWithinPartitions("id")
+    rows = docs.select(F.coalesce(F.col(f"`{id}`").cast("long"), F.lit(NO_ID)).alias("id"),
+                       F.col(f"`{text}`").alias("text")).repartitionByRange("id").sortWithinPartitions("id")
     written = rows.mapInPandas(write, "part int, name string, documents long, ids long").checkpoint()
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     manifest = written.select("part", "name", "documents", "ids", F.lit(dtype).alias("dtype"), F.coalesce(
@@ -137,4 +164,5 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     manifest = spark.read.parquet(f"{folder}/manifest").select("name", "dtype", "base")
     files = manifest.repartition(max(manifest.count(), 1), "name")
-    return files.mapInPandas(read, "id long, start long, ids binary")
+    return files.mapInPandas(read, "id long, start long, ids binary").withColumn(
+        "id", F.when(F.col("id") != NO_ID, F.col("id")))

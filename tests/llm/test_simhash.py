@@ -85,3 +85,14 @@ def test_components_of_a_long_chain(spark):
     rows = connected_components(chain).collect()
     assert len(rows) == 301 and {r["component"] for r in rows} == {0}
     assert connected_components(chain.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id_or_none_all_stay(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in "abcd"]
+    rows = [(None, texts[0], 1), (None, texts[1], 1), (7, texts[2], 1), (7, texts[3], 1), (7, texts[3], 1),
+            (8, texts[3], 1), (None, texts[3], 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept.collect())) == sorted(
+        [(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3])])
