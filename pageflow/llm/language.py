@@ -49,27 +49,44 @@ def last(sequences: np.ndarray, length: int) -> np.ndarray:
     return sequences & np.uint64((1 << 16 * length) - 1)
 
 
-def pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
+def carried(text: str, start: int) -> str:
+    """The last ORDER - 1 characters before `start`, with single spaces for all but letters."""
+    found = ""
+    while start and len(found) < ORDER - 1:
+        start -= 1
+        for c in reversed(text[start].lower()):
+            if c.isalpha():
+                found = c + found
+            elif found[:1] != " ":
+                found = " " + found
+    return found[1 - ORDER:]
+
+
+def pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str], list[int]]]:
     """Text numbers and pieces of text, about PIECE characters at a time.
 
-    Longer texts are cut, and each piece is read as if it began after a space.
+    Longer texts are cut.  A piece begins with what is carried over from the one before, and
+    comes with the number of those characters.
     """
-    numbers, parts, size = [], [], 0
+    numbers, parts, old, size = [], [], [], 0
     for i, text in enumerate(texts):
         for start in range(0, len(text or ""), PIECE):
+            before = carried(text, start)
             numbers.append(i)
-            parts.append(text[start:start + PIECE].lower())
+            old.append(len(before))
+            parts.append(before + text[start:start + PIECE].lower())
             size += len(parts[-1])
             if size >= PIECE:
-                yield numbers, parts
-                numbers, parts, size = [], [], 0
+                yield numbers, parts, old
+                numbers, parts, old, size = [], [], [], 0
     if parts:
-        yield numbers, parts
+        yield numbers, parts, old
 
 
-def packed(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def packed(parts: list[str], old: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each character with the three before it in 64 bits, its part, and if it is a letter.
 
+    The first characters of a part, as many as `old` says, were read before and don't come.
     A run of characters other than letters is one space.  Code points keep 16 bits.
     """
     codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -86,7 +103,8 @@ def packed(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         before = np.append(np.full(back, SPACE, dtype=np.uint64), codes)[:len(codes)]
         before[offset < back] = SPACE
         sequences |= before << np.uint64(16 * back)
-    return sequences, part, letter
+    new = offset >= np.array(old)[part]
+    return sequences[new], part[new], letter[new]
 
 
 class KneserNey:
@@ -188,8 +206,10 @@ class Identifier:
         """Of each text: cross-entropy by language, characters read, and letters."""
         total = np.zeros((len(texts), len(self.model.languages)))
         read, letters = np.zeros(len(texts)), np.zeros(len(texts))
-        for numbers, parts in pieces(texts):
-            sequences, part, letter = packed(parts)
+        for numbers, parts, old in pieces(texts):
+            sequences, part, letter = packed(parts, old)
+            if not len(part):
+                continue
             starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             text = np.array(numbers)[part[starts]]
             logs = self.log_probabilities(sequences)
@@ -211,16 +231,28 @@ class Identifier:
             "accepted": known & (above <= self.model.limit[best])})
 
 
-def calibrate(model: LanguageModel, labelled: pd.DataFrame) -> LanguageModel:
-    """Set how unlikely a text may be, from columns lang and text of texts not counted."""
-    entropy, read, letters = Identifier(model).measure(labelled["text"].tolist())
-    usual, limit = entropy.mean(axis=0), np.full(len(model.languages), np.inf)
-    for i, lang in enumerate(model.languages):
-        own = (labelled["lang"] == lang).to_numpy() & (letters > 0)
-        if own.any():
-            usual[i] = np.average(entropy[own, i], weights=read[own])
-            above = (entropy[own, i] - usual[i]) * np.sqrt(read[own])
-            limit[i] = MARGIN * max(np.quantile(above, USUAL_SHARE), 1.0)
+def calibrate(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
+    """Set how unlikely a text may be, from columns lang and text of texts not counted.
+
+    The texts are measured where they are, and only figures come back.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        identifier = Identifier(shared.value)
+        for batch in batches:
+            entropy, read, letters = identifier.measure(batch["text"].tolist())
+            own = np.array([shared.value.languages.index(lang) for lang in batch["lang"]], dtype=int)
+            yield pd.DataFrame({"own": own, "entropy": entropy[np.arange(len(own)), own], "read": read,
+                                "letters": letters})
+
+    known = labelled.where(F.col("lang").isin(list(model.languages)))
+    found = known.mapInPandas(measure, "own int, entropy double, read double, letters double").toPandas()
+    found = found[found["letters"] > 0].sort_values(["own", "entropy", "read"])
+    usual, limit = np.zeros(len(model.languages)), np.full(len(model.languages), np.inf)
+    for i, part in found.groupby("own"):
+        usual[i] = np.average(part["entropy"], weights=part["read"])
+        limit[i] = MARGIN * max(np.quantile((part["entropy"] - usual[i]) * np.sqrt(part["read"]), USUAL_SHARE), 1.0)
     return LanguageModel(**(model.__dict__ | {"usual": usual, "limit": limit}))
 
 
@@ -235,17 +267,22 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     rows = rows.withColumn("hash", F.xxhash64("text"))
     order = Window.partitionBy("lang").orderBy("hash")
     # Copies share a hash.  Only hashes are made distinct over all rows, to shuffle few texts.
-    lowest = rows.select("lang", "hash").distinct().withColumn(
-        "n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
+    # Hashes are spread evenly, so those below a bound hold the lowest: about four times as many
+    # as wanted, however many rows and tasks there are.
+    hashes = rows.select("lang", "hash")
+    texts = hashes.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    place = (F.col("hash") / float(1 << 63) + 1) / 2
+    lowest = hashes.join(texts, "lang").where(place * F.col("texts") <= 4 * sample_rows).select(
+        "lang", "hash").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
     highest = lowest.groupBy("lang").agg(F.max("hash").alias("highest"))
-    sample = rows.join(F.broadcast(highest), "lang").where("hash <= highest").select(
+    sample = rows.join(highest, "lang").where("hash <= highest").select(
         "lang", "text", "hash").distinct().withColumn("n", F.row_number().over(order)).checkpoint()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, part in batch.groupby("lang"):
-                for _, parts in pieces(part["text"].tolist()):
-                    sequences, n = np.unique(packed(parts)[0], return_counts=True)
+                for _, parts, old in pieces(part["text"].tolist()):
+                    sequences, n = np.unique(packed(parts, old)[0], return_counts=True)
                     yield pd.DataFrame({"lang": name, "sequence": sequences.view(np.int64), "n": n})
 
     counts = sample.where("n % 2 = 1").select("lang", "text").mapInPandas(
@@ -253,7 +290,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         F.sum("n").alias("n")).toPandas()
     if counts.empty:
         return None
-    return calibrate(combine(counts), sample.where("n % 2 = 0").select("lang", "text").toPandas())
+    return calibrate(combine(counts), sample.where("n % 2 = 0").select("lang", "text"))
 
 
 def identify(spark: SparkSession, text: Column, model: LanguageModel | None) -> Column:

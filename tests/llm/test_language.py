@@ -53,15 +53,15 @@ def test_copies_do_not_fill_the_sample(spark):
     assert np.allclose(alone.limit, crowded.limit)
 
 
-def test_one_junk_text_does_not_let_foreign_texts_pass():
+def test_one_junk_text_does_not_let_foreign_texts_pass(spark):
     rng = random.Random(4)
     counts, labelled = [], [(lang, "ЖЩЮЯ " * 400) for lang in ("aa", "bb")]
     for lang in ("aa", "bb"):
-        sequences, n = np.unique(language.packed([made_up_text(lang, rng, 9000)])[0], return_counts=True)
+        sequences, n = np.unique(language.packed([made_up_text(lang, rng, 9000)], [0])[0], return_counts=True)
         counts.append(pd.DataFrame({"lang": lang, "sequence": sequences.view(np.int64), "n": n}))
         labelled += [(lang, made_up_text(lang, rng, rng.randrange(8, 60))) for _ in range(500)]
     model = language.Identifier(language.calibrate(
-        language.combine(pd.concat(counts)), pd.DataFrame(labelled, columns=["lang", "text"])))
+        language.combine(pd.concat(counts)), spark.createDataFrame(labelled, "lang string, text string")))
     own = [made_up_text(lang, rng, rng.randrange(8, 60)) for lang in ("aa", "bb") for _ in range(200)]
     foreign = ["жлю мяк рос тив " * 10, "ñi çu êt äo çuñi " * 9]
     assert model.identify(own)["accepted"].mean() > 0.99
@@ -79,10 +79,10 @@ def test_probabilities_of_a_context_sum_to_one():
     parts = [made_up_text(lang, rng, 300) for lang in sorted(SYLLABLES)]
     counts = []
     for lang, part in zip(sorted(SYLLABLES), parts):
-        sequences, n = np.unique(language.packed([part])[0], return_counts=True)
+        sequences, n = np.unique(language.packed([part], [0])[0], return_counts=True)
         counts.append(pd.DataFrame({"lang": lang, "sequence": sequences.view(np.int64), "n": n}))
     model = language.Identifier(language.combine(pd.concat(counts)))
-    alphabet = np.unique(language.last(language.packed(parts)[0], 1))
+    alphabet = np.unique(language.last(language.packed(parts, [0] * len(parts))[0], 1))
     for context in (" ka", "sch", "xyz", "te "):
         before = sum(ord(c) << 16 * (3 - i) for i, c in enumerate(context))
         total = np.exp(model.log_probabilities(np.uint64(before) | alphabet)).sum(axis=0)
@@ -96,3 +96,20 @@ def test_sorted_hashes_find_what_they_hold():
     assert np.all(at[1::2] == -1)
     assert np.all(keys[at[::2]] == mix(np.arange(0, 5000, 2, dtype=np.uint64)))
     assert SortedHashes(keys[:0]).find(keys[:3]).tolist() == [-1] * 3
+
+
+def test_cutting_a_text_changes_nothing(monkeypatch):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("abcİé漢   .,!?\n") for _ in range(400)), "a" * 50, "..." * 30, None, "x..." + "." * 90 + "y"]
+
+    def read():
+        found = {i: [] for i in range(len(texts))}
+        for numbers, parts, old in language.pieces(texts):
+            for number, part, n in zip(numbers, parts, old):
+                found[number] += language.packed([part], [n])[0].tolist()
+        return found
+
+    whole = read()
+    for size in (1, 7, 64):
+        monkeypatch.setattr(language, "PIECE", size)
+        assert read() == whole

@@ -26,3 +26,8 @@ def test_run(spark, data_dir):
     tokens = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert tokens.columns == ["doc_id", "source", "ids"]
     assert tokens.where("size(ids) > 0").count() == tokens.count() > 0
+
+
+def test_corpus_without_language_labels_stays(spark):
+    docs = spark.createDataFrame([(1, "a text", None), (None, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 2
