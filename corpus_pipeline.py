@@ -21,9 +21,14 @@ from pageflow.session import build_session, shared_work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that read like their language; the rest is rejected."""
+    """Documents that read like their language; the rest is rejected.
+
+    If none has a language label, there is nothing to learn from, and all documents stay.
+    """
     found = unused_name(docs, "found")
     model = language.fit_languages(docs)
+    if model is None:
+        return docs
     judged = docs.withColumn(found, language.identify(spark, F.col("text"), model))
     return judged.where(F.col(found)["accepted"]).drop(found)
 
