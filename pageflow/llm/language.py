@@ -272,10 +272,11 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     hashes = rows.select("lang", "hash")
     texts = hashes.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
     place = (F.col("hash") / float(1 << 63) + 1) / 2
-    lowest = hashes.join(texts, "lang").where(place * F.col("texts") <= 4 * sample_rows).select(
+    # A row per language, of which the model holds far more, is small enough to broadcast.
+    lowest = hashes.join(F.broadcast(texts), "lang").where(place * F.col("texts") <= 4 * sample_rows).select(
         "lang", "hash").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_rows)
     highest = lowest.groupBy("lang").agg(F.max("hash").alias("highest"))
-    sample = rows.join(highest, "lang").where("hash <= highest").select(
+    sample = rows.join(F.broadcast(highest), "lang").where("hash <= highest").select(
         "lang", "text", "hash").distinct().withColumn("n", F.row_number().over(order)).checkpoint()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
