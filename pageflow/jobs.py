@@ -17,8 +17,8 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from pageflow.operators import approx, blocklist, dumps, fetch_log, forecast, ranking, requests, traffic
-from pageflow.plans import repair
+from pageflow.operators import approx, audit, blocklist, dumps, fetch_log, forecast, ranking, requests, traffic
+from pageflow.plans import queue, repair
 from pageflow.plans.ingest import ingest_new_dumps as ingest_files
 from pageflow.plans.ingest import load_files
 from pageflow.plans.reports import publish_reports, read_report_lines, report_hours
@@ -245,6 +245,27 @@ def hourly_views_forecast(spark, folder):
     return forecast.hourly_views_forecast(t.page_view_facts, t.file_ledger)
 
 
+def top_page_streaks(spark, folder, n: int = TOP_N):
+    t = Tables(spark, folder)
+    return ranking.top_page_streaks(t.page_view_facts, t.file_ledger, n)
+
+
+# -- audits --------------------------------------------------------------
+
+def reconcile_loaded_hours(spark, folder):
+    t = Tables(spark, folder)
+    return audit.reconcile_loaded_hours(t.file_ledger, t.dump_lines, t.blocklist, t.page_view_facts)
+
+
+def report_files_inventory(spark, folder):
+    t = Tables(spark, folder)
+    return audit.report_files_inventory(t.folder_listing, t.report_lines, t.file_ledger)
+
+
+def store_versions_history(spark, folder):
+    return audit.store_versions_history(Tables(spark, folder).load_log)
+
+
 # -- the download log ----------------------------------------------------
 
 def fetch_status(spark, folder):
@@ -347,6 +368,20 @@ def reload_hours(spark, folder, start: dt.datetime = RELOAD_START, end: dt.datet
     return store.facts()
 
 
+def extend_blocklist(spark, folder, titles: tuple[str, ...] = ("Main_Page", "-")):
+    """The fact table after blocking further titles in loaded hours too."""
+    store = adopted_store(spark, Tables(spark, folder), "block")
+    repair.extend_blocklist(store, spark.createDataFrame([(t,) for t in titles], "page string"))
+    return store.facts()
+
+
+def run_request_queue(spark, folder, n: int = TOP_N):
+    """What each queued run request loaded and reported."""
+    t = Tables(spark, folder)
+    store = adopted_store(spark, t, "queue")
+    return queue.run_request_queue(store, t.run_requests, t.dump_lines, t.folder_listing, n).outcomes
+
+
 def publish_missing_reports(spark, folder, start: dt.datetime = SPAN_START, end: dt.datetime = SPAN_END,
                             n: int = TOP_N):
     """Rows of the reports written for loaded hours of the span that had none."""

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageflow.functions.names import report_name
+from pageflow.functions.names import dump_file_name, hour_start, is_dump_name, report_name
 
 DEFAULT_TOP_N = 25
 
@@ -153,3 +153,20 @@ def trending_pages(facts: DataFrame, ledger: DataFrame, n: int = 10) -> DataFram
     )
     ranked = rank_within(totals, ["date", "hour", "domain"], [F.col("growth").desc(), F.col("page").asc()], n)
     return ranked.select("date", "hour", "domain", "page", "total_page_count", "previous_total", "growth", "rank")
+
+
+def top_page_streaks(facts: DataFrame, ledger: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Unbroken runs of hours in which a page is among its domain's ``n`` most viewed.
+
+    Columns: domain, page, first_hour, last_hour, n_hours, total_page_count.
+    """
+    hours = ledger.select("date", "hour").distinct().where(
+        is_dump_name(dump_file_name(F.col("date"), F.col("hour"))))
+    top = top_pages_per_domain(facts.join(hours, ["date", "hour"], "left_semi"), n)
+    top = top.withColumn("at", hour_start(F.col("date"), F.col("hour")))
+    # Consecutive hours less their number in order give one and the same hour.
+    order = Window.partitionBy("domain", "page").orderBy("at")
+    streak = F.timestamp_add("HOUR", -F.row_number().over(order), F.col("at"))
+    return top.withColumn("streak", streak).groupBy("domain", "page", "streak").agg(
+        F.min("at").alias("first_hour"), F.max("at").alias("last_hour"), F.count(F.lit(1)).alias("n_hours"),
+        F.sum("total_page_count").alias("total_page_count")).drop("streak")

@@ -27,6 +27,7 @@ from pageflow.functions.lines import dump_fields
 from pageflow.operators.blocklist import remove_blocked
 from pageflow.operators.dumps import distinct_lines, dump_files, list_landed_files, with_reason
 from pageflow.plans.store import PageStore
+from pageflow.sources.archives import check_archives
 
 QUARANTINE = "file_name string, line_no bigint, line string, reason string"
 
@@ -62,9 +63,13 @@ def fact_rows(lines: DataFrame, blocklist: DataFrame, files: DataFrame | None =
 
 
 def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
-               clear_empty_hours: bool = True, load_id: str | None = None) -> LoadResult:
+               clear_empty_hours: bool = True, load_id: str | None = None,
+               damaged: DataFrame | None = None) -> LoadResult:
     """Validate and load the candidate files (file_name, date, hour), then record them.
 
+    ``damaged`` (file_name, reason) names candidates that cannot be read;
+    ``lines`` must not touch them.  They are rejected and the others load.
+
     Every accepted file replaces its hour; with ``clear_empty_hours`` an
     accepted file without surviving lines leaves its hour empty, otherwise
     only hours that received rows are replaced.
@@ -86,6 +91,9 @@ def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
         store.spark.read.schema(QUARANTINE).parquet(quarantine)
         .groupBy("file_name").agg(F.min(F.struct("line_no", "reason")).alias("bad"))
     )
+    if damaged is not None:
+        no_line = F.struct(F.lit(None).cast("bigint").alias("line_no"), "reason")
+        first_bad = first_bad.unionByName(damaged.select("file_name", no_line.alias("bad")))
     verdicts = chosen.join(first_bad, "file_name", "left").select(
         "file_name", "date", "hour", F.col("bad").isNull().alias("accepted"),
         F.col("bad.line_no").alias("first_bad_line_no"), F.col("bad.reason").alias("first_bad_reason"))
@@ -109,6 +117,18 @@ def new_landed_files(store: PageStore, listing: DataFrame, hours: DataFrame | No
 
 
 def ingest_new_dumps(store: PageStore, lines: DataFrame, listing: DataFrame,
-                     hours: DataFrame | None = None, load_id: str | None = None) -> LoadResult:
+                     hours: DataFrame | None = None, load_id: str | None = None,
+                     damaged: DataFrame | None = None) -> LoadResult:
     """Load every landed dump not in the ledger exactly once (files already there are skipped)."""
-    return load_files(store, lines, new_landed_files(store, listing, hours), load_id=load_id)
+    return load_files(store, lines, new_landed_files(store, listing, hours), load_id=load_id, damaged=damaged)
+
+
+def damaged_archives(store: PageStore, landing_uri: str, names: DataFrame, load_id: str) -> DataFrame:
+    """The landed files of ``names`` (file_name) whose gzip stream is broken: file_name, reason.
+
+    The verdicts are fixed in the load's run folder, so every archive is
+    unpacked for them once.
+    """
+    archives = names.select("file_name", F.concat(F.lit(landing_uri.rstrip("/") + "/"), "file_name").alias("uri"))
+    checked = store.run_table(load_id, "archives", check_archives(archives))
+    return checked.where("status = 'bad_gzip'").select("file_name", F.col("status").alias("reason"))

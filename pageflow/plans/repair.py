@@ -1,4 +1,4 @@
-"""Repairs and catch-up: heal stopped runs, reload chosen hours, backfill by day."""
+"""Repairs and catch-up: heal stopped runs, reload chosen hours, block pages, backfill by day."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageflow.functions.names import dump_file_name
+from pageflow.operators.blocklist import remove_blocked
 from pageflow.operators.dumps import list_landed_files
 from pageflow.operators.ranking import hour_range_filter
 from pageflow.plans.ingest import LoadResult, load_files, new_landed_files
@@ -51,6 +52,28 @@ def reload_hours(store: PageStore, lines: DataFrame, listing: DataFrame,
     return load_files(store, lines, landed)
 
 
+def extend_blocklist(store: PageStore, titles: DataFrame) -> DataFrame:
+    """Block further page titles (page) and remove every blocked page from the loaded hours.
+
+    Only hours that hold a blocked page are written again; their ledger rows
+    stay, also where no fact row is left.  Returns those hours (date, hour),
+    none when all is done already.
+    """
+    load_id = store.new_load_id()
+    new = titles.select("page").where("page is not null").distinct().join(
+        store.blocklist().select("page"), "page", "left_anti")
+    new = store.run_table(load_id, "new_titles", new.select(F.lit("").alias("domain"), "page"))
+    if not new.isEmpty():
+        new.coalesce(1).write.mode("append").parquet(store.path("blocklist"))
+    blocked = store.blocklist().select("page").distinct()
+    hours = store.run_table(load_id, "blocked_hours", store.facts().join(blocked, "page", "left_semi").select(
+        "date", "hour").distinct())
+    if not hours.isEmpty():
+        rows = store.facts().join(hours, ["date", "hour"], "left_semi")
+        store.write_fact(remove_blocked(rows, store.blocklist()), load_id, hours)
+    return hours
+
+
 def catch_up_backfill(store: PageStore, lines: DataFrame, listing: DataFrame,
                       start: dt.datetime, end: dt.datetime, step: dt.timedelta = dt.timedelta(days=1)) -> int:
     """Ingest ``[start, end)`` one step at a time, in time order, until a sweep loads nothing.

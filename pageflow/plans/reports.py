@@ -5,7 +5,7 @@ One job ranks every requested hour at once.  Each report is one file,
 ``page,domain,total_page_count`` and rows ordered by domain, total
 descending, page.  A field is quoted, inner quotes doubled, when it is empty
 or holds a comma, a quote, CR or LF.  A loaded hour without rows gets the
-header alone.  Existing reports are never rewritten.
+header alone.  Existing reports are rewritten only by ``refresh_stale_reports``.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pageflow.functions.names import report_name
+from pageflow.operators.audit import stale_reports
 from pageflow.operators.ranking import (
     DEFAULT_TOP_N,
     hour_range_filter,
@@ -61,7 +62,7 @@ def report_rows(facts: DataFrame, hours: DataFrame, n: int = DEFAULT_TOP_N,
                         "page", "domain", "total_page_count")
 
 
-def _writer(reports_uri: str, header: str):
+def _writer(reports_uri: str, header: str, replace: bool):
     """The per-report write, self-contained so executors need only pyarrow and pandas."""
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -78,7 +79,7 @@ def _writer(reports_uri: str, header: str):
         folder = folder.rstrip("/")
         path = f"{folder}/{name}.csv"
         written = False
-        if fsys.get_file_info(path).type == pafs.FileType.NotFound:
+        if replace or fsys.get_file_info(path).type == pafs.FileType.NotFound:
             staging = f"{folder}/.{name}.csv.{uuid.uuid4().hex}.tmp"
             with fsys.open_output_stream(staging, compression=None) as out:
                 out.write("".join(line + "\n" for line in [header, *body]).encode("utf-8"))
@@ -89,11 +90,12 @@ def _writer(reports_uri: str, header: str):
     return write
 
 
-def write_reports(rows: DataFrame, hours: DataFrame, reports_uri: str) -> DataFrame:
+def write_reports(rows: DataFrame, hours: DataFrame, reports_uri: str, replace: bool = False) -> DataFrame:
     """Write one CSV per report hour; returns report_name, n_rows, written per file.
 
     Each report is written by one task through a staging name and a move, so
-    a reader never sees half a report.  A report is bounded by ``n`` rows per
+    a reader never sees half a report.  An existing one stays unless
+    ``replace`` is set.  A report is bounded by ``n`` rows per
     domain of its hour.
     """
     names = hours.select(report_name(F.col("date"), F.col("hour")).alias("report_name")).distinct()
@@ -102,7 +104,7 @@ def write_reports(rows: DataFrame, hours: DataFrame, reports_uri: str) -> DataFr
     placeholders = names.select("report_name", F.lit(None).cast("int").alias("position"),
                                 F.lit(None).cast("string").alias("text"))
     return lines.unionByName(placeholders).groupBy("report_name").applyInPandas(
-        _writer(reports_uri, HEADER), "report_name string, n_rows long, written boolean")
+        _writer(reports_uri, HEADER, replace), "report_name string, n_rows long, written boolean")
 
 
 def report_hours(store: PageStore, start: dt.datetime, end: dt.datetime, existing: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def report_hours(store: PageStore, start: dt.datetime, end: dt.datetime, existin
 
 def publish_reports(store: PageStore, hours: DataFrame, n: int = DEFAULT_TOP_N,
                     ranking: str = "per_domain", load_id: str | None = None,
-                    span: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
+                    span: tuple[dt.datetime, dt.datetime] | None = None, replace: bool = False) -> DataFrame:
     """Write the reports of ``hours`` and return their rows as written.
 
     The rows and the hours are first fixed in the run folder, then the files
@@ -129,11 +131,22 @@ def publish_reports(store: PageStore, hours: DataFrame, n: int = DEFAULT_TOP_N,
     if start is not None:
         facts = facts.where(hour_range_filter(start, end))
     rows = store.run_table(load_id, "report_rows", report_rows(facts, hours, n, ranking))
-    outcome = write_reports(rows, hours, store.path("reports"))
+    outcome = write_reports(rows, hours, store.path("reports"), replace)
     store.run_table(load_id, "report_files", outcome)
     return rows
 
 
+def refresh_stale_reports(store: PageStore, listing: DataFrame, load_log: DataFrame,
+                          n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Replace every published report whose hour was loaded again after it was written.
+
+    ``listing`` tells when each report was written, ``load_log`` (load_id,
+    file_name, committed_at) when each hour was loaded.  Other reports stay
+    untouched.  Returns the new rows like ``publish_reports``.
+    """
+    return publish_reports(store, stale_reports(listing, load_log, store.ledger()), n, replace=True)
+
+
 def _span(hours: DataFrame):
     """Smallest and largest hour in ``hours``, to prune the fact scan; two scalars."""
     bounds = hours.select(F.min(F.col("date").cast("bigint") * 100 + F.col("hour")).alias("lo"),

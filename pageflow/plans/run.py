@@ -26,7 +26,7 @@ from pageflow.operators.requests import (
     invalid_run_requests,
     resolve_requests,
 )
-from pageflow.plans.ingest import LoadResult, ingest_new_dumps, new_landed_files
+from pageflow.plans.ingest import LoadResult, damaged_archives, ingest_new_dumps, new_landed_files
 from pageflow.plans.reports import publish_reports, report_hours
 from pageflow.plans.store import PageStore
 from pageflow.schemas import DUMP_LINES
@@ -74,7 +74,8 @@ class RunResult:
 
 def hourly_report_run(store: PageStore, start: dt.datetime, end: dt.datetime, lines: DataFrame,
                       listing: DataFrame, blocklist_source: DataFrame | None = None,
-                      n: int = DEFAULT_TOP_N, ranking: str = "per_domain") -> RunResult:
+                      n: int = DEFAULT_TOP_N, ranking: str = "per_domain",
+                      damaged: DataFrame | None = None) -> RunResult:
     """Load what is missing in ``[start, end)``, then publish what is unreported.
 
     ``lines`` are the landed dumps' lines and ``listing`` the landing and
@@ -88,7 +89,7 @@ def hourly_report_run(store: PageStore, start: dt.datetime, end: dt.datetime, li
         store.seed_blocklist(blocklist_source)
     hours = range_hours(spark, start, end)
     load_id = store.new_load_id()
-    load = ingest_new_dumps(store, lines, listing, hours, load_id=load_id)
+    load = ingest_new_dumps(store, lines, listing, hours, load_id=load_id, damaged=damaged)
     existing = existing_reports(listing.unionByName(_store_reports(store)))
     to_report = report_hours(store, start, end, existing)
     report_load = load_id + "-report"
@@ -141,7 +142,9 @@ def run_store(spark: SparkSession, root: str, *, start_date=None, end_date=None,
     blocklist = read_blocklist(spark, blocklist_path) if blocklist_path else None
     listing = list_folder(spark, root, ("landing", "reports"))
     # Only the range's pending files are read: at most one per hour asked for.
-    pending = new_landed_files(store, listing, range_hours(spark, start, end)).collect()
-    paths = [store.path("landing", row["file_name"]) for row in pending]
+    pending = new_landed_files(store, listing, range_hours(spark, start, end))
+    damaged = damaged_archives(store, store.path("landing"), pending, store.new_load_id())
+    sound = pending.join(damaged, "file_name", "left_anti").collect()
+    paths = [store.path("landing", row["file_name"]) for row in sound]
     lines = scan_gzip_lines(spark, paths) if paths else spark.createDataFrame([], DUMP_LINES)
-    return hourly_report_run(store, start, end, lines, listing, blocklist, n, ranking)
+    return hourly_report_run(store, start, end, lines, listing, blocklist, n, ranking, damaged)

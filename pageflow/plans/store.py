@@ -10,6 +10,7 @@ Layout under one root folder that every executor can reach::
     adopted/*.parquet                     (path) of a fact table adopted in place
     reports/YYYYMMDD_H.csv                published reports
     quarantine/load=L/*.parquet           bad lines of files rejected by load L
+    rejects/*.parquet                     files the ingest stream rejected, with their first bad line
     runs/L/...                            small tables a load fixes before it commits
 
 Writes only ever append.  A load first writes its fact rows under a new
@@ -59,6 +60,16 @@ _LEDGER_STORED = StructType([
     StructField("recorded_at", TimestampNTZType(), True),
 ])
 
+_REJECTS = StructType([
+    *LEDGER.fields,
+    StructField("length", LongType(), True),
+    StructField("modified_at", TimestampNTZType(), True),
+    StructField("line_no", LongType(), True),
+    StructField("line", StringType(), True),
+    StructField("reason", StringType(), True),
+    StructField("load", StringType(), True),
+])
+
 TABLES = {
     "fact": _FACT_STORED,
     "versions": _VERSIONS,
@@ -172,6 +183,19 @@ class PageStore:
         return verdicts.where(~F.col("accepted")).select(
             load.alias("load"), "file_name", "date", "hour", "first_bad_line_no", "first_bad_reason")
 
+    def rejects(self) -> DataFrame:
+        """The last rejected copy of each file that the ingest stream has not loaded since.
+
+        Columns: file_name, date, hour, length and modified_at of the copy,
+        line_no (from 1), line and reason of its first bad line (no line for
+        a damaged archive), load.
+        """
+        if not files.exists(self.path("rejects")):
+            return self.spark.createDataFrame([], _REJECTS)
+        last = self.spark.read.schema(_REJECTS).parquet(self.path("rejects")).groupBy("file_name").agg(
+            F.max_by(F.struct(*_REJECTS.fieldNames()), F.col("load")).alias("last")).select("last.*")
+        return last.join(self.ledger().select("file_name"), "file_name", "left_anti").select(*_REJECTS.fieldNames())
+
     def _run_folders(self) -> list[str]:
         fsys, base = files.filesystem(self.path("runs"))
         selector = files.pafs.FileSelector(base, recursive=False)
@@ -263,6 +287,11 @@ class PageStore:
          .select(*LEDGER.fieldNames(), F.lit(load_id).alias("load"), F.localtimestamp().alias("recorded_at"))
          .coalesce(1).write.mode("append").parquet(self.path("ledger")))
 
+    def record_rejects(self, rejected: DataFrame, load_id: str) -> None:
+        """Append rejected copies with the columns that ``rejects`` gives."""
+        (rejected.withColumn("load", F.lit(load_id)).select(*_REJECTS.fieldNames())
+         .coalesce(1).write.mode("append").parquet(self.path("rejects")))
+
     def run_table(self, load_id: str, name: str, df: DataFrame) -> DataFrame:
         """Write a small table a load must fix before committing, and read it back.
 

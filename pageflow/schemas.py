@@ -90,6 +90,22 @@ FETCH_RESULT = _schema(
     ("error", StringType()),
 )
 
+# Text lines of published report files.
+REPORT_LINES = _schema(
+    ("path", StringType()),
+    ("line_no", LongType()),
+    ("line", StringType()),
+)
+
+# Every load of a dump file into the fact table, in the order of load_id.
+LOAD_LOG = _schema(
+    ("load_id", LongType()),
+    ("file_name", StringType()),
+    ("kind", StringType()),
+    ("started_at", TimestampNTZType()),
+    ("committed_at", TimestampNTZType()),
+)
+
 TABLE_SCHEMAS = {
     "dump_lines": DUMP_LINES,
     "page_view_facts": FACT,
@@ -98,6 +114,8 @@ TABLE_SCHEMAS = {
     "folder_listing": FOLDER_LISTING,
     "run_requests": RUN_REQUESTS,
     "fetch_attempts": FETCH_ATTEMPTS,
+    "report_lines": REPORT_LINES,
+    "load_log": LOAD_LOG,
 }
 
 __all__ = [
@@ -108,7 +126,9 @@ __all__ = [
     "FETCH_RESULT",
     "FOLDER_LISTING",
     "LEDGER",
+    "LOAD_LOG",
     "REPORT",
+    "REPORT_LINES",
     "RUN_REQUESTS",
     "TABLE_SCHEMAS",
 ]

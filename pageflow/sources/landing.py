@@ -41,6 +41,15 @@ def list_folder(spark: SparkSession, root: str, folders: tuple[str, ...] = ("lan
     return result
 
 
+def list_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """Files of one folder whose names match ``glob``: file_name, length, modified_at."""
+    if not exists(folder):
+        return spark.createDataFrame([], "file_name string, length long, modified_at timestamp_ntz")
+    return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select(
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "length",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+
+
 def scan_gzip_lines(spark: SparkSession, source: list[str] | str, glob: str = "pageviews-*.gz") -> DataFrame:
     """Lines of the dump files in a folder (or a list of paths): file_name, line_no, line, landed_at.
 

@@ -1,14 +1,17 @@
 """Load-once ingest as a stream over arriving dump files.
 
-The file source picks up each new ``pageviews-*.gz`` file in the landing
-folder exactly once and records what it has seen in the checkpoint, so a
-stopped stream restarts where it left off.  A file is always read whole
-within one micro-batch, which lets each batch validate its files
-completely.  Every micro-batch is then committed to the store through the
-same load as the batch ingest: its hours become visible atomically, and a
-batch replayed after a failure writes a new load that supersedes the
-half-written one instead of adding rows twice.  Files already in the ledger
-are skipped, so a second delivery adds nothing.
+The file source reports each new ``pageviews-*.gz`` file in the landing
+folder once and records what it has seen in the checkpoint, so a stopped
+stream restarts where it left off.  It reads names only; each micro-batch
+then checks its archives and commits the sound ones to the store through the
+same load as the batch ingest.  Its hours become visible atomically, and a
+batch replayed after a failure finds its files in the ledger.
+
+A damaged archive or a file with a bad line is rejected and the stream goes
+on.  The store keeps every reject with its first bad line and with the size
+and time of the copy that was judged.  A corrected copy under the same name,
+which the file source never reports, is therefore found by the next
+micro-batch, or when the stream starts again; the same copy is not judged twice.
 """
 
 from __future__ import annotations
@@ -17,44 +20,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pageflow.operators.dumps import file_hour_stamp
+from pageflow.operators.dumps import dump_files, with_reason
 from pageflow.operators.ranking import DEFAULT_TOP_N, rank_within, total_views
-from pageflow.plans.ingest import load_files
+from pageflow.plans.ingest import damaged_archives, load_files
 from pageflow.plans.store import PageStore
+from pageflow.schemas import DUMP_LINES
+from pageflow.sources.landing import list_files, scan_gzip_lines
 
 DUMP_GLOB = "pageviews-*.gz"
 
 
-def dump_stream(spark: SparkSession, landing_uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming lines of dump files arriving in ``landing_uri``: file_name, line.
+def arriving_files(spark: SparkSession, landing_uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Names of dump files as they arrive in ``landing_uri``: file_name.
 
     Partial downloads (``*.gz.tmp``) and other names never match the glob.
     """
-    reader = (spark.readStream.format("text").option("lineSep", "\n")
-              .option("pathGlobFilter", DUMP_GLOB))
+    reader = (spark.readStream.format("binaryFile").option("pathGlobFilter", DUMP_GLOB)
+              .schema("path string, modificationTime timestamp, length long, content binary"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing_uri).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    return reader.load(landing_uri).select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"))
 
 
-def ingest_batch(store: PageStore, batch: DataFrame) -> None:
-    """Load the dump files of one micro-batch that the ledger lacks."""
-    lines = batch.withColumn("line_no", F.monotonically_increasing_id())
-    named = file_hour_stamp(lines).where("valid").select("file_name", "date", "hour")
-    candidates = named.join(store.ledger().select("file_name"), "file_name", "left_anti")
+def first_bad_lines(lines: DataFrame) -> DataFrame:
+    """The first bad line of each file: file_name, line_no (from 1), line, reason.
+
+    ``lines`` come from ``scan_gzip_lines``, which numbers a file's lines
+    one by one from any start.
+    """
+    bad = F.when(F.col("reason").isNotNull(), F.struct("line_no", "line", "reason"))
+    return with_reason(lines).groupBy("file_name").agg(
+        F.min("line_no").alias("start"), F.min(bad).alias("bad")).where("bad is not null").select(
+        "file_name", (F.col("bad.line_no") - F.col("start") + 1).alias("line_no"), "bad.line", "bad.reason")
+
+
+def ingest_landed(store: PageStore, landing_uri: str, arrived: DataFrame | None = None) -> None:
+    """Load the landed files that arrived or whose rejected copy was replaced.
+
+    Files in the ledger and copies already rejected are left alone.
+    """
+    spark, load_id = store.spark, store.new_load_id()
+    landed = list_files(spark, landing_uri, DUMP_GLOB)
+    rejects = store.rejects()
+    names = rejects.select("file_name")
+    if arrived is not None:
+        names = names.unionByName(arrived.select("file_name"))
+    candidates = dump_files(landed.join(names, "file_name", "left_semi")).join(
+        store.ledger().select("file_name"), "file_name", "left_anti").join(landed, "file_name").join(
+        rejects.select("file_name", "length", "modified_at"), ["file_name", "length", "modified_at"], "left_anti")
+    candidates = store.run_table(load_id, "landed", candidates)
     if candidates.isEmpty():
         return
-    load_files(store, lines, candidates)
+    damaged = damaged_archives(store, landing_uri, candidates, load_id)
+
+    def lines_of(names: DataFrame) -> DataFrame:
+        # A list of paths, at most one per file of the micro-batch.
+        paths = [f"{landing_uri.rstrip('/')}/{r['file_name']}" for r in names.select("file_name").collect()]
+        return scan_gzip_lines(spark, paths) if paths else spark.createDataFrame([], DUMP_LINES)
+
+    result = load_files(store, lines_of(candidates.join(damaged, "file_name", "left_anti")), candidates,
+                        load_id=load_id, damaged=damaged)
+    bad = lines_of(result.rejected.join(damaged, "file_name", "left_anti"))
+    found = first_bad_lines(bad).unionByName(damaged, allowMissingColumns=True)
+    store.record_rejects(candidates.join(found, "file_name"), load_id)
 
 
 def start_ingest_stream(store: PageStore, landing_uri: str, checkpoint_uri: str, *,
                         available_now: bool = False, processing_time: str = "1 minute",
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest stream; ``available_now`` drains what has landed and stops."""
-    lines = dump_stream(store.spark, landing_uri, max_files_per_trigger)
-    writer = (lines.writeStream.option("checkpointLocation", checkpoint_uri)
-              .foreachBatch(lambda batch, _batch_id: ingest_batch(store, batch)))
+    ingest_landed(store, landing_uri)
+    files = arriving_files(store.spark, landing_uri, max_files_per_trigger)
+    writer = (files.writeStream.option("checkpointLocation", checkpoint_uri)
+              .foreachBatch(lambda batch, _batch_id: ingest_landed(store, landing_uri, batch)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 

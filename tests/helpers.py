@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("dump_lines", "page_view_facts", "file_ledger", "blocklist", "run_requests",
-          "fetch_attempts", "folder_listing")
+          "fetch_attempts", "folder_listing", "report_lines", "load_log")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -19,7 +19,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
-    if value is None or value is pd.NA or (isinstance(value, float) and math.isnan(value)):
+    if value is None or value is pd.NA or value is pd.NaT or (isinstance(value, float) and math.isnan(value)):
         return None
     if hasattr(value, "item") and not hasattr(value, "isoformat"):
         value = value.item()

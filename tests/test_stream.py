@@ -41,3 +41,33 @@ def test_restart_picks_up_late_files_once(spark, work_dir):
     rejected = [(r["file_name"], r["first_bad_line_no"] is not None, r["first_bad_reason"])
                 for r in store.rejected_files().collect()]
     assert rejected == [("pageviews-20240102-060000.gz", True, "field_count")]
+
+
+def test_damaged_and_corrected_files(spark, work_dir):
+    store = PageStore(spark, os.path.join(work_dir, "store"))
+    store.ensure_tables()
+    landing, checkpoint = os.path.join(work_dir, "landing"), os.path.join(work_dir, "checkpoint")
+    os.makedirs(landing)
+    # Made-up dumps for the test: a good one, one with bad lines, one cut short.
+    good, bad, cut = (f"pageviews-20240102-0{hour}0000.gz" for hour in range(3))
+    _land(landing, good, ["en A 1 0"])
+    _land(landing, bad, ["en A 2 0", "", "en B x 0"])
+    with open(os.path.join(landing, cut), "wb") as out:
+        out.write(gzip.compress(b"en C 4 0\n" * 500)[:-9])
+
+    def rejects():
+        return sorted((r["file_name"], r["line_no"], r["line"], r["reason"], r["load"]) for r in store.rejects().collect())
+
+    _drain(store, landing, checkpoint)
+    first = rejects()
+    assert [r[:4] for r in first] == [(bad, 2, "", "field_count"), (cut, None, None, "bad_gzip")]
+    _drain(store, landing, checkpoint)
+    assert rejects() == first
+    assert [r["file_name"] for r in store.ledger().collect()] == [good]
+    # Corrected copies under the same names load when the stream starts again.
+    _land(landing, bad, ["en A 2 0"])
+    _land(landing, cut, ["en C 4 0"])
+    _drain(store, landing, checkpoint)
+    assert rejects() == []
+    assert sorted(tuple(r) for r in store.facts().collect()) == [
+        (20240102, 0, "en", "A", 1), (20240102, 1, "en", "A", 2), (20240102, 2, "en", "C", 4)]
