@@ -21,6 +21,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,7 @@ from pyspark.sql import functions as F
 
 from pageflow.llm.files import create, open_mapped
 
-CACHED_WORDS = 500_000
-SPLIT_TEXTS = 250
+CACHED_WORDS = 800_000
 READ_IDS = 1 << 22
 LONG_WORD = 100
 NO_ID = -(1 << 63)
@@ -43,7 +43,7 @@ class WordEncoder(dict):
 
     For tokenizers that drop white space: a text's ids are those of its words.  Words of plain
     characters are cut by the tokenizer's own pattern, and those pieces are words as well.  The
-    library gets other words and single pieces, each once, however often it occurs.
+    library's model gets the pieces, and the library all other words, each once while it is kept.
     """
 
     def __init__(self, definition: str, dtype: str):
@@ -52,7 +52,7 @@ class WordEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"   # one core to a task
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
+        self.tokenizer, self.code = Tokenizer.from_str(definition), np.dtype(dtype).char
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         rules = json.loads(definition)
@@ -62,32 +62,31 @@ class WordEncoder(dict):
         lower = {"type": "Lowercase"} in (rules["normalizer"] or {}).get("normalizers", ())
         self.pattern = regex.compile(cut[0]) if len(cut) == 1 and lower else None
 
-    def pieces(self, word: str) -> list[str]:
-        """The pieces that the tokenizer itself cuts a plain word into; others stay whole."""
-        if self.pattern and word.isascii() and word.isprintable() and not any(s in word for s in self.special):
-            return self.pattern.findall(word.lower())
-        return [word]
+    def packed(self, ids: list[int]) -> bytes:
+        return pack(f"<{len(ids)}{self.code}", *ids)
+
+    def piece(self, piece: str) -> bytes:
+        """Ids of a piece, by the tokenizer's model alone; plain characters need no other step."""
+        ids = self.packed([token.id for token in self.tokenizer.model.tokenize(piece)])
+        if len(piece) <= LONG_WORD:
+            self[piece] = ids
+        return ids
 
-    def learn(self, words: list[str]) -> None:
-        split = {word: self.pieces(word) for word in words}
-        new = list({piece for pieces in split.values() for piece in pieces}.difference(self))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[piece] = np.array(found.ids, dtype=self.dtype).tobytes()
-        for word, pieces in split.items():
-            self[word] = b"".join([self[piece] for piece in pieces])
+    def __missing__(self, word: str) -> bytes:
+        if self.pattern and word.isascii() and word.isprintable() and not any(s in word for s in self.special):
+            ids = b"".join([self.get(piece) or self.piece(piece) for piece in self.pattern.findall(word.lower())])
+        else:
+            ids = self.packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(word) <= LONG_WORD:      # texts without spaces would fill the memory
+            self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of each text as bytes.  Only SPLIT_TEXTS texts are held as words at a time."""
-        for start in range(0, len(texts), SPLIT_TEXTS):
+        """Ids of each text as bytes."""
+        for text in texts:
             if len(self) > CACHED_WORDS:
                 self.clear()
-            split = [(t or "").replace("\n", " ").split(" ") for t in texts[start:start + SPLIT_TEXTS]]
-            self.learn(new := list({word for words in split for word in words}.difference(self)))
-            for words in split:
-                yield b"".join(map(self.__getitem__, words))
-            for word in new:        # texts without spaces would fill the memory
-                if len(word) > LONG_WORD:
-                    del self[word]
+            yield b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
