@@ -30,10 +30,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pageflow.llm.bpe import byte_characters
 from pageflow.llm.files import create, open_mapped
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_200_000
 READ_IDS = 1 << 22
+# Characters that normalising leaves alone and that have one lower-case form: Latin letters and
+# marks up to U+017F without white space, controls and the dotted capital I.
+PLAIN = regex.compile("[!-~¡-¬®-įı-ſ]+")
+BYTE_CHARACTERS = {byte: character for character, byte in byte_characters().items()}
 LONG_WORD = 100
 NO_ID = -(1 << 63)
 
@@ -53,6 +58,7 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.code = Tokenizer.from_str(definition), np.dtype(dtype).char
+        self.model = self.tokenizer.model
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         rules = json.loads(definition)
@@ -66,14 +72,15 @@ class WordEncoder(dict):
         return pack(f"<{len(ids)}{self.code}", *ids)
 
     def piece(self, piece: str) -> bytes:
-        """Ids of a piece, by the tokenizer's model alone; plain characters need no other step."""
-        ids = self.packed([token.id for token in self.tokenizer.model.tokenize(piece)])
+        """Ids of a piece, by the tokenizer's model alone, which reads bytes as characters."""
+        text = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        ids = self.packed([token.id for token in self.model.tokenize(text)])
         if len(piece) <= LONG_WORD:
             self[piece] = ids
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        if self.pattern and word.isascii() and word.isprintable() and not any(s in word for s in self.special):
+        if self.pattern and PLAIN.fullmatch(word) and not any(s in word for s in self.special):
             ids = b"".join([self.get(piece) or self.piece(piece) for piece in self.pattern.findall(word.lower())])
         else:
             ids = self.packed(self.tokenizer.encode(word, add_special_tokens=False).ids)

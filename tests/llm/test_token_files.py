@@ -12,7 +12,8 @@ from pageflow.llm import token_files
 # Made-up texts with odd white space, special tokens and mixed case.
 TEXTS = [None, "", " ", "The Cat's  hat", "a\nb\r\tc\x0bd\x1ce\x85f\xa0g", "é ́ É ΑΣ ΑΣ. İ", "<|endoftext|> x<|startoftext|>y",
          "漢字 123 !?", "long " * 3000, "same", "same", "It's 'S ''s DON'T!'ll x1y22-z_9 <|ENDOFTEXT|> <|endoftext", "w'" * 90,
-         "x\x7fy \x01", "Ⅳ² ß ŉ ﬁ"]
+         "x\x7fy \x01", "".join(map(chr, range(0x21, 0x250))), " ".join(map(chr, range(0x21, 0x250))),
+         "ÉCOLE Ünï\xadcode straße ŒUVRE o\u0308 İI ŉ", "Ⅳ² ß ŉ ﬁ"]
 
 
 @pytest.mark.parametrize("read_ids", [3, 1 << 22])
