@@ -24,6 +24,7 @@ from pageflow.plans.ingest import load_files
 from pageflow.plans.reports import publish_reports, read_report_lines, report_hours
 from pageflow.plans.run import hourly_report_run as run_hours
 from pageflow.plans.store import PageStore
+from pageflow.plans.summaries import DAILY_TOTALS, read_summary, refresh_summary
 from pageflow.session import shared_work_dir
 from pageflow.sources.tables import Tables
 
@@ -368,6 +369,16 @@ def reload_hours(spark, folder, start: dt.datetime = RELOAD_START, end: dt.datet
     return store.facts()
 
 
+def refresh_daily_totals(spark, folder):
+    """The stored daily page totals after all landed dumps loaded, late and repeated ones too."""
+    t = Tables(spark, folder)
+    store = adopted_store(spark, t, "daily-totals")
+    refresh_summary(store, DAILY_TOTALS)
+    load_files(store, t.dump_lines, dumps.dump_files(t.dump_lines))
+    refresh_summary(store, DAILY_TOTALS)
+    return read_summary(store, DAILY_TOTALS)
+
+
 def extend_blocklist(spark, folder, titles: tuple[str, ...] = ("Main_Page", "-")):
     """The fact table after blocking further titles in loaded hours too."""
     store = adopted_store(spark, Tables(spark, folder), "block")

@@ -2,20 +2,30 @@
 
 Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna
 summary, both built into Spark and merged map-side, so no domain's rows ever
-have to meet in one task.
+have to meet in one task.  Top pages use weighted Misra-Gries summaries: a task
+sends on only the pages that may be heavy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageflow.operators.ranking import DEFAULT_TOP_N, rank_within, total_views
+from pageflow.operators.ranking import DEFAULT_TOP_N, rank_within
 
 # Relative standard deviation of the distinct-page estimate.
 DISTINCT_RSD = 0.01
 # Quantile accuracy: the rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Pages a task remembers per domain.  A total is at most a domain's views / (SUMMARY_PAGES + 1) too low.
+SUMMARY_PAGES = 2_000
+# Rows waiting to be summarised, in bytes.
+BUFFER_BYTES = 64 << 20
 
 
 def approx_distinct_pages(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -31,13 +41,66 @@ def approx_view_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
         "domain", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p99"))
 
 
-def approx_top_pages(facts: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+def heaviest_pages(views: pa.Table, pages: int) -> pa.Table:
+    """At most ``pages`` pages of each domain, from one row per page: domain, page, views.
+
+    In a domain with more, every page gives up as many views as the heaviest
+    page without a place has, and those left without views are forgotten.  Each
+    view that a kept page gives up goes with one of ``pages`` others, which
+    bounds the error by the domain's views / (pages + 1), however often
+    summaries are merged and cut.
+    """
+    if not len(views):
+        return views
+    domains = pc.dictionary_encode(views["domain"].combine_chunks(), null_encoding="encode").indices.to_numpy()
+    counts = views["views"].to_numpy()
+    order = np.lexsort((-counts, domains))
+    ordered = domains[order]
+    place = np.arange(len(order)) - np.searchsorted(ordered, ordered)
+    given_up = np.zeros(domains.max() + 1, dtype=np.int64)
+    given_up[ordered[place == pages]] = counts[order][place == pages]
+    left = counts - given_up[domains]
+    return views.set_column(2, "views", pa.array(left)).filter(pa.array(left > 0))
+
+
+def page_summaries(rows: DataFrame, pages: int = SUMMARY_PAGES) -> DataFrame:
+    """Each task's heaviest pages per domain with their views there: domain, page, views.
+
+    Rows without positive views pass as they are.
+    """
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = [], 0
+
+        def merged() -> pa.Table:
+            sums = pa.Table.from_batches(held).group_by(["domain", "page"]).aggregate([("views", "sum")])
+            return heaviest_pages(sums.rename_columns(["domain", "page", "views"]), pages)
+
+        limit = BUFFER_BYTES
+        for batch in batches:
+            positive = pc.greater(batch["views"], 0)
+            yield batch.filter(pc.invert(positive))
+            held.append(batch.filter(positive))
+            waiting += held[-1].nbytes
+            if waiting > limit:
+                held = merged().to_batches()
+                waiting = sum(b.nbytes for b in held)
+                # Merge again only when as much has come in as is kept.
+                limit = max(BUFFER_BYTES, 2 * waiting)
+        if held:
+            yield from merged().to_batches()
+
+    return rows.mapInArrow(summarise, "domain string, page string, views bigint")
+
+
+def approx_top_pages(facts: DataFrame, n: int = DEFAULT_TOP_N, pages: int = SUMMARY_PAGES) -> DataFrame:
     """Most viewed pages per domain over the whole table: domain, page, estimated_total.
 
-    The per-page sums are combined map-side before the shuffle and the rank
-    filter trims each task to ``n`` rows per domain before the second one, so
-    the totals stay exact at no extra cost and the estimate has zero error.
+    An estimate is at most a domain's views / (``pages`` + 1) below the true
+    total and never above it; it is exact where no task meets more than
+    ``pages`` pages of the domain.  What is shuffled is bounded by tasks,
+    domains and ``pages``, not by the number of different pages.
     """
-    totals = facts.groupBy("domain", "page").agg(total_views().alias("estimated_total"))
+    views = facts.select("domain", "page", F.col("page_view_count").cast("bigint").alias("views"))
+    totals = page_summaries(views, pages).groupBy("domain", "page").agg(F.sum("views").alias("estimated_total"))
     ranked = rank_within(totals, ["domain"], [F.col("estimated_total").desc(), F.col("page").asc()], n)
     return ranked.select("domain", "page", "estimated_total")

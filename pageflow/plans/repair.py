@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_right
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,7 +101,8 @@ def catch_up_backfill(store: PageStore, lines: DataFrame, listing: DataFrame,
             result = load_files(store, lines, pending.where(hour_range_filter(begin, stop)))
             loaded_in_sweep += result.accepted.count()
             names = result.rejected.select("file_name")
-            rejected = names if rejected is None else rejected.unionByName(names)
+            # Written, so that the plan stays as short after a thousand steps as after one.
+            rejected = store.run_table(result.load_id, "rejected", names if rejected is None else rejected.unionByName(names))
         total += loaded_in_sweep
         if loaded_in_sweep == 0:
             break
@@ -109,9 +111,10 @@ def catch_up_backfill(store: PageStore, lines: DataFrame, listing: DataFrame,
 
 def _steps_with_pending(pending: DataFrame, steps: list[tuple[dt.datetime, dt.datetime]]) -> list[int]:
     """Indexes of the steps holding at least one pending file, in time order (one small job)."""
-    flags = [F.max(hour_range_filter(b, e).cast("int")).alias(f"s{i}") for i, (b, e) in enumerate(steps)]
-    if not flags:
+    if not steps:
         return []
-    row = pending.agg(*flags).first()
-    return [i for i in range(len(steps)) if row[f"s{i}"] == 1]
-
+    # At most one row per hour of the span.
+    hours = pending.where(hour_range_filter(steps[0][0], steps[-1][1])).select("date", "hour").distinct().collect()
+    starts = [begin for begin, _ in steps]
+    return sorted({bisect_right(starts, dt.datetime.strptime(f"{r['date']}{r['hour']:02d}", "%Y%m%d%H")) - 1
+                   for r in hours})

@@ -12,6 +12,7 @@ Layout under one root folder that every executor can reach::
     quarantine/load=L/*.parquet           bad lines of files rejected by load L
     rejects/*.parquet                     files the ingest stream rejected, with their first bad line
     runs/L/...                            small tables a load fixes before it commits
+    summaries/NAME/...                    summaries that follow the loads (``plans.summaries``)
 
 Writes only ever append.  A load first writes its fact rows under a new
 ``load=L`` folder and their per-domain hour totals, then appends one

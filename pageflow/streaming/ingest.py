@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pageflow.operators.dumps import dump_files, with_reason
-from pageflow.operators.ranking import DEFAULT_TOP_N, rank_within, total_views
+from pageflow.operators.ranking import DEFAULT_TOP_N
 from pageflow.plans.ingest import damaged_archives, load_files
 from pageflow.plans.store import PageStore
+from pageflow.plans.summaries import HOUR_TOP_PAGES, STORED_TOP_N, read_summary, refresh_summary
 from pageflow.schemas import DUMP_LINES
 from pageflow.sources.landing import list_files, scan_gzip_lines
 
@@ -88,11 +89,17 @@ def ingest_landed(store: PageStore, landing_uri: str, arrived: DataFrame | None
 def start_ingest_stream(store: PageStore, landing_uri: str, checkpoint_uri: str, *,
                         available_now: bool = False, processing_time: str = "1 minute",
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the ingest stream; ``available_now`` drains what has landed and stops."""
-    ingest_landed(store, landing_uri)
+    """Start the ingest stream; ``available_now`` drains what has landed and stops.
+
+    Each micro-batch ends by ranking the hours it loaded, for ``top_pages``.
+    """
+    def take_in(arrived: DataFrame | None = None, _batch_id: int | None = None) -> None:
+        ingest_landed(store, landing_uri, arrived)
+        refresh_summary(store, HOUR_TOP_PAGES)
+
+    take_in()
     files = arriving_files(store.spark, landing_uri, max_files_per_trigger)
-    writer = (files.writeStream.option("checkpointLocation", checkpoint_uri)
-              .foreachBatch(lambda batch, _batch_id: ingest_landed(store, landing_uri, batch)))
+    writer = files.writeStream.option("checkpointLocation", checkpoint_uri).foreachBatch(take_in)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
@@ -108,8 +115,11 @@ def domain_hour_totals(store: PageStore) -> DataFrame:
 
 
 def top_pages(store: PageStore, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Current ``n`` most viewed pages per domain and hour of a stream-fed store, with rank."""
-    totals = store.facts().groupBy("date", "hour", "domain", "page").agg(total_views().alias("total_page_count"))
-    ranked = rank_within(totals, ["date", "hour", "domain"],
-                         [F.col("total_page_count").desc(), F.col("page").asc()], n)
-    return ranked.select("date", "hour", "domain", "page", "total_page_count", "rank")
+    """Current ``n`` most viewed pages per domain and hour of a stream-fed store, with rank.
+
+    Read from the rankings stored after each micro-batch, which hold
+    ``STORED_TOP_N`` pages per domain and hour, never from the fact rows.
+    """
+    if n > STORED_TOP_N:
+        raise ValueError(f"only the first {STORED_TOP_N} pages of each domain and hour are stored")
+    return read_summary(store, HOUR_TOP_PAGES).where(F.col("rank") <= n)

@@ -1,11 +1,15 @@
 """Jobs without a SQL statement, checked against exact or brute-force answers."""
 
 import os
+import random
+from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pageflow import jobs
+from pageflow.operators import approx
 from pageflow.operators.forecast import hourly_views_forecast
 from pageflow.schemas import FACT, LEDGER
 
@@ -37,7 +41,7 @@ def test_quantile_ranks_within_one_percent(spark, data_dir, facts_pdf):
             assert below - 0.01 * n - 1 <= target <= at_most + 0.01 * n + 1
 
 
-def test_top_pages_estimate_is_exact(spark, data_dir, facts_pdf):
+def test_top_pages_are_exact_for_small_domains(spark, data_dir, facts_pdf):
     got = {(r["domain"], r["page"]): r["estimated_total"]
            for r in jobs.approx_top_pages(spark, os.path.join(data_dir, "sf0.001")).collect()}
     totals = facts_pdf.groupby(["domain", "page"])["page_view_count"].sum().reset_index()
@@ -46,6 +50,32 @@ def test_top_pages_estimate_is_exact(spark, data_dir, facts_pdf):
     assert got == exact
 
 
+def test_top_pages_of_crowded_domains_stay_within_their_bounds(spark, monkeypatch):
+    """Made-up domains with far more pages than a summary holds, merged every few batches."""
+    monkeypatch.setattr(approx, "BUFFER_BYTES", 20_000)
+    rng, pages, n = random.Random(1), 50, 5
+    rows = [(20240101, 0, domain, f"p{int(rng.paretovariate(0.4)) % 5000}", rng.choice([0, 1, 1, 2, 30]))
+            for domain in ("en", "de") for _ in range(20_000)] + [(20240101, 0, "en", "p1", -7), (20240101, 0, "fr", "A", 0)]
+    facts = spark.createDataFrame(rows, FACT).repartition(6)
+    views = facts.select("domain", "page", F.col("page_view_count").cast("bigint").alias("views"))
+    true, weight = Counter(), Counter()
+    for _, _, domain, page, count in rows:
+        true[domain, page] += count
+        weight[domain] += max(count, 0)
+    summaries = approx.page_summaries(views.where("views > 0"), pages).collect()
+    assert len(summaries) <= 6 * 2 * pages < len(true) / 4
+    got = {(r["domain"], r["page"]): r["estimated_total"]
+           for r in approx.approx_top_pages(facts, n, pages).collect()}
+    assert got["fr", "A"] == 0
+    for (domain, page), total in got.items():
+        assert true[domain, page] - weight[domain] / (pages + 1) <= total <= true[domain, page]
+    for domain in ("en", "de"):
+        totals = sorted((t for (d, _), t in true.items() if d == domain), reverse=True)
+        surely = {key for key, t in true.items()
+                  if key[0] == domain and t > totals[n - 1] + weight[domain] / (pages + 1)}
+        assert surely and surely <= set(got)
+
+
 def test_forecast_matches_brute_force(spark):
     # Made-up history: two domains over three loaded days, one hour left unloaded.
     rows, ledger = [], []
