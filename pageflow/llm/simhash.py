@@ -6,10 +6,11 @@ documents form a group.
 
 Copies share a fingerprint, so the search runs on distinct fingerprints.  They meet in
 buckets: of `distance + 2` blocks of bits, two close fingerprints agree on at least two,
-so a bucket for every pair of blocks misses no link.  Within a bucket, a table of Hamming
-distances to reference fingerprints (the pivots) discards a pair as soon as one coordinate
-differs by more than `distance`, which the triangle inequality allows; survivors are
-compared bit by bit.  A bucket reports a spanning forest of its links, never all pairs,
+so a bucket for every pair of blocks misses no link.  A table holds the Hamming distances of a
+bucket's rows to reference fingerprints (the pivots).  By the triangle inequality, two rows
+whose distances to any pivot differ by more than `distance` are no link.  So a bucket is sorted
+by the distance to the first pivot, and a row meets only those up to `distance` further on; the
+other pivots discard most of these pairs, and the rest is compared bit by bit.  A bucket reports a spanning forest of its links, never all pairs,
 and one above `BUCKET_ROWS` rows is dealt out in parts, each pair of parts to a task.
 
 A text without words (null, empty, white space) has fingerprint zero and is linked like
@@ -69,29 +70,40 @@ def bucket_masks(distance: int) -> list[int]:
     return [signed(a | b) for a, b in combinations(blocks, 2)]
 
 
-def bucket_links(keys: np.ndarray, prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links between rows of equal key; `keys` is sorted."""
-    table = np.bitwise_count(prints[None, :] ^ PIVOTS[:, None]).astype(np.int8)
-    root, found = np.arange(len(keys)), []
+def pairs_in_reach(keys: np.ndarray, reach: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Pairs of rows of equal key whose `reach` differs by at most `distance`.
+
+    Rows are sorted by key and reach.  Pairs come as first rows and how far on the second ones are.
+    """
     first, apart = np.arange(len(keys)), 0
-    while True:
+    while len(first):
         apart += 1
         first = first[first + apart < len(keys)]
-        first = first[keys[first] == keys[first + apart]]
-        if not len(first):
-            return found
+        # A row out of reach of one is out of reach of all after it.
+        first = first[(keys[first] == keys[first + apart]) & (reach[first + apart] - reach[first] <= distance)]
+        yield first, apart
+
+
+def bucket_links(keys: np.ndarray, prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
+    """A spanning forest of the links between rows of equal key."""
+    table = np.bitwise_count(prints[None, :] ^ PIVOTS[:, None]).astype(np.int8)
+    order = np.lexsort((table[0], keys))
+    keys, prints, table = keys[order], prints[order], table[:, order]
+    root, found = np.arange(len(keys)), []
+    for first, apart in pairs_in_reach(keys, table[0], distance):
         i = first[root[first] != root[first + apart]]
-        for coordinates in table:
+        for coordinates in table[1:]:
             i = i[np.abs(coordinates[i] - coordinates[i + apart]) <= distance]
         i = i[np.bitwise_count(prints[i] ^ prints[i + apart]) <= distance]
         for a, b in zip(i.tolist(), (i + apart).tolist()):
             if root[a] != root[b]:
-                found.append((a, b))
+                found.append((order[a], order[b]))
                 # Relabelling within one key's rows keeps each label exact.
                 low = np.searchsorted(keys, keys[a], "left")
                 high = np.searchsorted(keys, keys[a], "right")
                 part = root[low:high]
                 part[part == root[b]] = root[a]
+    return found
 
 
 def close_fingerprints(prints: DataFrame, distance: int) -> DataFrame:

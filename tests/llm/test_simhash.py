@@ -80,6 +80,19 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     assert len(groups) == len(set(expected.values()))
 
 
+def test_pivots_save_comparisons_and_lose_no_link():
+    """One bucket of random fingerprints and close copies of some."""
+    rng = np.random.default_rng(8)
+    prints = rng.integers(0, 1 << 63, 600, dtype=np.uint64)
+    prints[300:] = prints[:300] ^ (np.uint64(1) << rng.integers(0, 64, 300, dtype=np.uint64))
+    reach = np.sort(np.bitwise_count(prints ^ simhash.PIVOTS[0]).astype(np.int8))
+    keys = np.zeros(600, dtype=np.int64)
+    compared, all_pairs = (sum(len(first) for first, _ in simhash.pairs_in_reach(keys, reach, far)) for far in (4, 64))
+    assert all_pairs == 600 * 599 // 2 and compared < 0.7 * all_pairs
+    links = simhash.bucket_links(keys, prints, 4)
+    assert sorted((min(a, b), max(a, b)) for a, b in links) == [(i, i + 300) for i in range(300)]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     rows = connected_components(chain).collect()
