@@ -76,6 +76,7 @@ def with_licenses(docs: DataFrame, text: str, name: str, threshold: float = THRE
     known = F.array(*(F.struct(F.lit(license).alias("license"), F.lit(len(bigrams)).alias("size"), F.array(
         *map(F.lit, bigrams)).alias("bigrams")) for license, bigrams in templates))
     places = mark_places([t for texts in notices.values() for t in texts], threshold)
+    longest = 1 + max(n for found in places.values() for _, n in found)
     place_of = F.create_map(*(c for mark, found in places.items() for c in (F.lit(mark), F.array(*(
         F.struct(F.lit(at).alias("at"), F.lit(n).alias("n")) for at, n in found)))))
     source = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -93,10 +94,17 @@ def with_licenses(docs: DataFrame, text: str, name: str, threshold: float = THRE
     def stretches(all_pairs: Column) -> Column:
         marked = F.filter(F.transform(all_pairs, lambda p, i: F.when(
             p.isin(list(places)), F.struct(p.alias("mark"), i.alias("i")))), lambda m: m.isNotNull())
+        # Start and length in one number: Spark hashes numbers and strings to make them distinct,
+        # but compares structs and arrays pair by pair.
         spans = F.array_distinct(F.flatten(F.transform(marked, lambda m: F.transform(
             F.element_at(place_of, m["mark"]),
-            lambda p: F.struct(F.greatest(m["i"] - p["at"], F.lit(0)).alias("start"), p["n"].alias("n"))))))
-        return F.transform(spans, lambda s: F.array_distinct(F.slice(all_pairs, s["start"] + 1, s["n"])))
+            lambda p: F.greatest(m["i"] - p["at"], F.lit(0)).cast("long") * longest + p["n"]))))
+        return F.transform(spans, lambda s: F.array_distinct(F.slice(
+            all_pairs, F.floor(s / longest).cast("int") + 1, (s % longest).cast("int"))))
+
+    def distinct(passages: Column) -> Column:
+        joined = F.array_distinct(F.transform(passages, lambda b: F.array_join(b, ",")))
+        return F.transform(joined, lambda b: F.split(b, ","))
 
     def matches(passage: Column) -> Column:
         size = F.size(passage)
@@ -121,7 +129,7 @@ def with_licenses(docs: DataFrame, text: str, name: str, threshold: float = THRE
     frame = frame.select(*columns, F.when(
         F.col(spaced).rlike(any_of(list(places))), F.col(spaced)).alias(spaced))
     frame = frame.select(*columns, F.col(spaced), if_marked(bigrams(F.col(spaced))).alias(pairs))
-    frame = frame.select(*columns, if_marked(F.array_distinct(F.filter(F.concat(
+    frame = frame.select(*columns, if_marked(distinct(F.filter(F.concat(
         F.transform(passages, lambda p: F.array_distinct(bigrams(words(p)))),
         F.array(F.array_distinct(F.col(pairs))), stretches(F.col(pairs))),
         lambda b: F.size(b).between(least, most)))).alias(temp))

@@ -81,3 +81,9 @@ def test_each_notice_names_its_own_licence_alone(spark):
     before, after = "// Part of the frobnicator, by Jane Doe. ", " See the manual for how to build it."
     assert found_in(spark, [t for _, t in notices]) == [[license] for license, _ in notices]
     assert found_in(spark, [before + t + after for _, t in notices]) == [[license] for license, _ in notices]
+
+
+def test_a_header_above_very_many_lines(spark):
+    # Made-up lines, each different and with words that notices hold too.
+    lines = [f"row {i} of the software without warranty of any kind goes to shelf {7 * i}" for i in range(20_000)]
+    assert found_in(spark, ["\n".join([MIT, *lines]), "\n".join(lines)]) == [["MIT"], []]
