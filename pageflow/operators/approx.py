@@ -41,55 +41,58 @@ def approx_view_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
         "domain", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p99"))
 
 
-def heaviest_pages(views: pa.Table, pages: int) -> pa.Table:
-    """At most ``pages`` pages of each domain, from one row per page: domain, page, views.
-
-    In a domain with more, every page gives up as many views as the heaviest
-    page without a place has, and those left without views are forgotten.  Each
-    view that a kept page gives up goes with one of ``pages`` others, which
-    bounds the error by the domain's views / (pages + 1), however often
-    summaries are merged and cut.
-    """
-    if not len(views):
-        return views
-    domains = pc.dictionary_encode(views["domain"].combine_chunks(), null_encoding="encode").indices.to_numpy()
-    counts = views["views"].to_numpy()
-    order = np.lexsort((-counts, domains))
-    ordered = domains[order]
-    place = np.arange(len(order)) - np.searchsorted(ordered, ordered)
-    given_up = np.zeros(domains.max() + 1, dtype=np.int64)
-    given_up[ordered[place == pages]] = counts[order][place == pages]
-    left = counts - given_up[domains]
-    return views.set_column(2, "views", pa.array(left)).filter(pa.array(left > 0))
-
-
 def page_summaries(rows: DataFrame, pages: int = SUMMARY_PAGES) -> DataFrame:
     """Each task's heaviest pages per domain with their views there: domain, page, views.
 
     Rows without positive views pass as they are.
     """
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, waiting = [], 0
-
-        def merged() -> pa.Table:
-            sums = pa.Table.from_batches(held).group_by(["domain", "page"]).aggregate([("views", "sum")])
-            return heaviest_pages(sums.rename_columns(["domain", "page", "views"]), pages)
+    return rows.mapInArrow(_summariser(pages, BUFFER_BYTES), "domain string, page string, views bigint")
+
+
+def _summariser(pages: int, buffer_bytes: int):
+    """The per-task summary, self-contained so executors need only numpy and pyarrow."""
+
+    def heaviest(views: pa.Table) -> pa.Table:
+        """At most ``pages`` pages of each domain, from one row per page: domain, page, views.
+
+        In a domain with more, every page gives up as many views as the heaviest
+        page without a place has, and those left without views are forgotten.  Each
+        view that a kept page gives up goes with one of ``pages`` others, which
+        bounds the error by the domain's views / (pages + 1), however often
+        summaries are merged and cut.
+        """
+        if not len(views):
+            return views
+        domains = pc.dictionary_encode(views["domain"].combine_chunks(), null_encoding="encode").indices.to_numpy()
+        counts = views["views"].to_numpy()
+        order = np.lexsort((-counts, domains))
+        ordered = domains[order]
+        place = np.arange(len(order)) - np.searchsorted(ordered, ordered)
+        given_up = np.zeros(domains.max() + 1, dtype=np.int64)
+        given_up[ordered[place == pages]] = counts[order][place == pages]
+        left = counts - given_up[domains]
+        return views.set_column(2, "views", pa.array(left)).filter(pa.array(left > 0))
+
+    def merged(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(held).group_by(["domain", "page"]).aggregate([("views", "sum")])
+        return heaviest(sums.rename_columns(["domain", "page", "views"])).to_batches()
 
-        limit = BUFFER_BYTES
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting, limit = [], 0, buffer_bytes
         for batch in batches:
             positive = pc.greater(batch["views"], 0)
             yield batch.filter(pc.invert(positive))
             held.append(batch.filter(positive))
             waiting += held[-1].nbytes
             if waiting > limit:
-                held = merged().to_batches()
+                held = merged(held)
                 waiting = sum(b.nbytes for b in held)
                 # Merge again only when as much has come in as is kept.
-                limit = max(BUFFER_BYTES, 2 * waiting)
+                limit = max(buffer_bytes, 2 * waiting)
         if held:
-            yield from merged().to_batches()
+            yield from merged(held)
 
-    return rows.mapInArrow(summarise, "domain string, page string, views bigint")
+    return summarise
 
 
 def approx_top_pages(facts: DataFrame, n: int = DEFAULT_TOP_N, pages: int = SUMMARY_PAGES) -> DataFrame:
