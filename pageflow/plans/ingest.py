@@ -62,6 +62,14 @@ def fact_rows(lines: DataFrame, blocklist: DataFrame, files: DataFrame | None =
     return remove_blocked(split, blocklist)
 
 
+def bad_lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The bad lines of some files (file_name, hour): file_name, line_no, line, reason."""
+    theirs = lines.join(files.select("file_name", F.col("hour").alias("_hour")), "file_name")
+    # Phrased on a column of the files, so that only their lines are tested and not all.
+    is_bad = F.when(F.col("_hour").isNotNull(), F.col("reason")).isNotNull()
+    return with_reason(theirs).where(is_bad).select("file_name", "line_no", "line", "reason").distinct()
+
+
 def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
                clear_empty_hours: bool = True, load_id: str | None = None,
                damaged: DataFrame | None = None) -> LoadResult:
@@ -82,11 +90,8 @@ def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
                               F.lit(None).cast("bigint").alias("first_bad_line_no"),
                               F.lit(None).cast("string").alias("first_bad_reason"))
         return LoadResult(load_id, empty)
-    their_lines = lines.join(chosen.select("file_name"), "file_name", "left_semi")
     quarantine = store.path("quarantine", f"load={load_id}")
-    (with_reason(their_lines).select("file_name", "line_no", "line", "reason")
-     .where(F.col("reason").isNotNull()).distinct()
-     .write.mode("errorifexists").parquet(quarantine))
+    bad_lines_of(chosen, lines).write.mode("errorifexists").parquet(quarantine)
     first_bad = (
         store.spark.read.schema(QUARANTINE).parquet(quarantine)
         .groupBy("file_name").agg(F.min(F.struct("line_no", "reason")).alias("bad"))

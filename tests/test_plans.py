@@ -4,9 +4,9 @@ import datetime as dt
 import os
 
 from pageflow.operators.ranking import top_pages_per_domain
-from pageflow.plans.ingest import fact_rows
+from pageflow.plans.ingest import bad_lines_of, fact_rows
 from pageflow.plans.store import PageStore
-from pageflow.schemas import BLOCKLIST, FACT
+from pageflow.schemas import BLOCKLIST, DUMP_LINES, FACT
 from pageflow.sources.tables import read_table
 
 
@@ -44,3 +44,11 @@ def test_blocklist_anti_join_runs_without_python(spark, data_dir):
     plan = _plan(rows)
     assert "LeftAnti" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_only_lines_of_the_chosen_files_are_tested(spark, work_dir):
+    spark.createDataFrame([], DUMP_LINES).write.parquet(f"{work_dir}/lines")
+    spark.createDataFrame([], "file_name string, hour int").write.parquet(f"{work_dir}/files")
+    plan = _plan(bad_lines_of(spark.read.parquet(f"{work_dir}/files"), spark.read.parquet(f"{work_dir}/lines")))
+    below_join = plan.split("Join", 1)[1].partition("\n")[2]
+    assert "RLIKE" in plan and "RLIKE" not in below_join
