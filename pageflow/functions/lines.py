@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 MAX_DOMAIN_CHARS = 20
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+# Nine digits always fit 32 bits.
+_PLAIN_LINE = rf"^[^ ]{{0,{MAX_DOMAIN_CHARS}}} [^ ]* [+-]?[0-9]{{1,9}} [+-]?[0-9]{{1,9}}\z"
 
 
 def dump_fields(line: Column) -> Column:
@@ -24,6 +26,11 @@ def int32_field(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
 
 
+def is_plain_line(line: Column) -> Column:
+    """True for most good lines, told by one pattern without splitting them; never for a bad one."""
+    return line.rlike(_PLAIN_LINE) & F.is_valid_utf8(line)
+
+
 def bad_line_reason(line: Column) -> Column:
     """Why a dump line is bad, the first rule that applies, or NULL for a good line.
 

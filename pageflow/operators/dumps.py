@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageflow.functions.lines import MAX_DOMAIN_CHARS, bad_fields_reason, dump_fields, int32_field
+from pageflow.functions.lines import MAX_DOMAIN_CHARS, bad_line_reason, dump_fields, int32_field, is_plain_line
 from pageflow.functions.names import dump_date, dump_hour, is_dump_name
 
 LANDING_PREFIX = "landing/"
@@ -21,11 +21,12 @@ LANDING_PREFIX = "landing/"
 def with_reason(lines: DataFrame) -> DataFrame:
     """Adds ``reason``, why each line is bad, or NULL for a good line.
 
-    A line whose bytes are not UTF-8 is bad whatever its fields hold.
+    A line whose bytes are not UTF-8 is bad whatever its fields hold.  Only
+    the few lines that are not plainly good are split and tested by each rule.
     """
-    split = lines.withColumn("_fields", dump_fields(F.col("line")))
-    return split.withColumn("reason", F.when(~F.is_valid_utf8("line"), "not_utf8").otherwise(
-        bad_fields_reason(F.col("_fields")))).drop("_fields")
+    line = F.col("line")
+    return lines.withColumn("reason", F.when(is_plain_line(line), F.lit(None).cast("string")).when(
+        ~F.is_valid_utf8(line), "not_utf8").otherwise(bad_line_reason(line)))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

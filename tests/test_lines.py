@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pageflow.functions.lines import bad_line_reason
+from pageflow.functions.lines import bad_line_reason, is_plain_line
 from pageflow.functions.names import dump_date, dump_hour, is_dump_name
 from pageflow.operators.dumps import file_verdicts, parse_pageviews
 from pageflow.plans.run import range_hours, resolve_run_bounds
@@ -38,6 +38,16 @@ def test_line_reasons(spark):
     assert [got[i] for i in range(len(LINE_CASES))] == [reason for _, reason in LINE_CASES]
 
 
+def test_plain_lines_are_good_ones(spark):
+    plain = ["en Page 12 0", "en Seite_\u00fc\U0001f600 +999999999 -1", "\U0001f600" * 20 + "  1 0"]
+    lines = [*plain, *(line for line, _ in LINE_CASES), "en Page 1 0\n", "\U0001f600" * 21 + " Page 1 0"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = {r["line"]: r for r in df.select(
+        "line", is_plain_line(F.col("line")).alias("plain"), bad_line_reason(F.col("line")).alias("reason")).collect()}
+    assert all(got[line]["plain"] for line in plain)
+    assert all(r["reason"] is None for r in got.values() if r["plain"])
+
+
 def test_empty_page_is_text_not_null(spark):
     df = spark.createDataFrame([("pageviews-20240101-000000.gz", 1, "en  6 0", None)],
                                "file_name string, line_no bigint, line string, landed_at timestamp_ntz")
