@@ -68,9 +68,10 @@ def with_dump_hour(df: DataFrame, names: DataFrame | None = None) -> DataFrame:
 def file_hour_stamp(lines: DataFrame) -> DataFrame:
     """Every distinct file name seen, with its date and hour when it is a valid dump name."""
     name = F.col("file_name")
-    return lines.select("file_name").distinct().select(
-        "file_name", dump_date(name).alias("date"), dump_hour(name).alias("hour"),
-        is_dump_name(name).alias("valid"))
+    # As in dump_files, so that a filter on the result is not tested on every line.
+    valid = F.when(F.col("_rows") > 0, is_dump_name(name)).otherwise(F.lit(False))
+    return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "file_name", dump_date(name).alias("date"), dump_hour(name).alias("hour"), valid.alias("valid"))
 
 
 def list_landed_files(listing: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pageflow.operators.dumps import file_hour_stamp
 from pageflow.operators.ranking import top_pages_per_domain
 from pageflow.plans.ingest import bad_lines_of, fact_rows
 from pageflow.plans.store import PageStore
@@ -46,6 +47,12 @@ def test_blocklist_anti_join_runs_without_python(spark, data_dir):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_file_names_are_checked_once_per_file(spark, work_dir):
+    spark.createDataFrame([], DUMP_LINES).write.parquet(f"{work_dir}/lines")
+    plan = _plan(file_hour_stamp(spark.read.schema(DUMP_LINES).parquet(f"{work_dir}/lines")).where("valid"))
+    assert "RLIKE" in plan and "RLIKE" not in plan[plan.rindex("HashAggregate"):]
+
+
 def test_only_lines_of_the_chosen_files_are_tested(spark, work_dir):
     spark.createDataFrame([], DUMP_LINES).write.parquet(f"{work_dir}/lines")
     spark.createDataFrame([], "file_name string, hour int").write.parquet(f"{work_dir}/files")
