@@ -47,16 +47,18 @@ class LoadResult:
             "file_name", "first_bad_line_no", "first_bad_reason")
 
 
-def fact_rows(lines: DataFrame, blocklist: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def fact_rows(lines: DataFrame, blocklist: DataFrame, files: DataFrame | None = None,
+              copies: bool = True) -> DataFrame:
     """Fact rows of good lines: date, hour, domain, page, page_view_count.
 
     ``files`` (file_name, date, hour) stamps each line with its hour; by
-    default the hour is read from each distinct file name.
+    default the hour is read from each distinct file name.  Without
+    ``copies`` no line comes twice, so the lines need not be made distinct.
     """
     fields = dump_fields(F.col("line"))
     files = dump_files(lines) if files is None else files.select("file_name", "date", "hour")
     chosen = lines.join(files.select("file_name"), "file_name", "left_semi")
-    split = distinct_lines(chosen).join(files, "file_name").select(
+    split = (distinct_lines(chosen) if copies else chosen).join(files, "file_name").select(
         "date", "hour", F.get(fields, 0).alias("domain"), F.get(fields, 1).alias("page"),
         F.get(fields, 2).cast("int").alias("page_view_count"))
     return remove_blocked(split, blocklist)
@@ -72,11 +74,13 @@ def bad_lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
                clear_empty_hours: bool = True, load_id: str | None = None,
-               damaged: DataFrame | None = None) -> LoadResult:
+               damaged: DataFrame | None = None, copies: bool = True) -> LoadResult:
     """Validate and load the candidate files (file_name, date, hour), then record them.
 
     ``damaged`` (file_name, reason) names candidates that cannot be read;
     ``lines`` must not touch them.  They are rejected and the others load.
+    Without ``copies`` no line comes twice, as when each file is read once
+    from its folder; this saves a shuffle of all lines.
 
     Every accepted file replaces its hour; with ``clear_empty_hours`` an
     accepted file without surviving lines leaves its hour empty, otherwise
@@ -106,7 +110,7 @@ def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
     result = LoadResult(load_id, verdicts)
 
     accepted = result.accepted
-    rows = fact_rows(lines, store.blocklist(), accepted)
+    rows = fact_rows(lines, store.blocklist(), accepted, copies)
     hours = accepted.select("date", "hour") if clear_empty_hours else None
     store.write_fact(rows, load_id, hours)
     store.record_ledger(accepted, load_id)

@@ -80,7 +80,7 @@ def ingest_landed(store: PageStore, landing_uri: str, arrived: DataFrame | None
         return scan_gzip_lines(spark, paths) if paths else spark.createDataFrame([], DUMP_LINES)
 
     result = load_files(store, lines_of(candidates.join(damaged, "file_name", "left_anti")), candidates,
-                        load_id=load_id, damaged=damaged)
+                        load_id=load_id, damaged=damaged, copies=False)
     bad = lines_of(result.rejected.join(damaged, "file_name", "left_anti"))
     found = first_bad_lines(bad).unionByName(damaged, allowMissingColumns=True)
     store.record_rejects(candidates.join(found, "file_name"), load_id)

@@ -59,3 +59,13 @@ def test_only_lines_of_the_chosen_files_are_tested(spark, work_dir):
     plan = _plan(bad_lines_of(spark.read.parquet(f"{work_dir}/files"), spark.read.parquet(f"{work_dir}/lines")))
     below_join = plan.split("Join", 1)[1].partition("\n")[2]
     assert "RLIKE" in plan and "RLIKE" not in below_join
+
+
+def test_lines_read_once_are_not_made_distinct(spark, work_dir):
+    spark.createDataFrame([], DUMP_LINES).write.parquet(f"{work_dir}/lines")
+    lines = spark.read.parquet(f"{work_dir}/lines")
+    files = spark.createDataFrame([("pageviews-20240101-000000.gz", 20240101, 0)], "file_name string, date int, hour int")
+    blocked = spark.createDataFrame([("en", "X")], BLOCKLIST)
+    made_distinct = "HashAggregate(keys=[file_name"
+    assert made_distinct in _plan(fact_rows(lines, blocked, files))
+    assert made_distinct not in _plan(fact_rows(lines, blocked, files, copies=False))
