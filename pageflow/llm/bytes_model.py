@@ -41,6 +41,7 @@ END = b"\n"
 BLOCK = 1 << 21
 TEXTS = 1000
 COUNTED = 1 << 22
+SENT = 1 << 18
 PART_ROWS = 32_000_000
 SLICES = 32
 WORD = np.uint64(0x5851F42D4C957F2D)   # tells words' keys from those of bytes
@@ -91,12 +92,17 @@ def count(docs: DataFrame, text: str, training: Column) -> DataFrame:
 
     Byte sequences of other texts are there too, with what the training texts have of them.
     """
-    def byte_counts(marked: np.ndarray) -> pd.DataFrame:
-        marked.sort()
-        keys = marked >> np.uint64(1)
+    def byte_counts(waiting: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        # In place and sent in pieces, since every core of an executor does this at once.
+        keys = np.concatenate(waiting)
+        waiting.clear()
+        keys.sort()
+        learned = keys.astype(np.uint8) & np.uint8(1)
+        keys >>= np.uint64(1)
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        n = np.add.reduceat((marked & np.uint64(1)).astype(np.int64), starts)
-        return pd.DataFrame({"word": False, "key": keys[starts].view(np.int64), "n": n})
+        n, keys = np.add.reduceat(learned, starts, dtype=np.int64), keys[starts].view(np.int64)
+        for start in range(0, len(keys), SENT):
+            yield pd.DataFrame({"word": False, "key": keys[start:start + SENT], "n": n[start:start + SENT]})
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Sequences that wait to be counted; the lowest bit tells whether to learn from them.
@@ -110,14 +116,14 @@ def count(docs: DataFrame, text: str, training: Column) -> DataFrame:
                     waiting.append(sequences << np.uint64(1) | np.uint64(learn))
                     size += len(sequences)
                     if size >= COUNTED:
-                        yield byte_counts(np.concatenate(waiting))
-                        waiting, size = [], 0
+                        yield from byte_counts(waiting)
+                        size = 0
                 if learn:
                     words = Counter(chain.from_iterable(texts))
                     yield pd.DataFrame({"word": True, "key": word_hashes(words).view(np.int64),
                                         "n": list(words.values())})
         if waiting:
-            yield byte_counts(np.concatenate(waiting))
+            yield from byte_counts(waiting)
 
     rows = docs.select(F.col(f"`{text}`").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
     return stored(rows.mapInPandas(counts, "word boolean, key long, n long").groupBy("word", "key").agg(
@@ -225,7 +231,7 @@ def hashed(table: DataFrame, kind: int) -> DataFrame:
 
 
 def write_slices(table: DataFrame, parts: int) -> list[tuple[str | None, ...]]:
-    """Write the table as files, each with sorted hashes and then their values.
+    """Write the table as files: the number of rows, sorted hashes, their values, where runs start.
 
     Returns the files of each part, by the lowest bits of the hash; None where no hash has them.
     A repeated task writes under a new name, so nothing reads half a file.
@@ -236,8 +242,10 @@ def write_slices(table: DataFrame, parts: int) -> list[tuple[str | None, ...]]:
         keys, path = rows["hash"].to_numpy().view(np.uint64), f"{folder}/{uuid.uuid4().hex}"
         order = np.argsort(keys)
         with create(path) as file:
+            file.write(np.int64(len(keys)).tobytes())
             file.write(keys[order].tobytes())
             file.write(rows["value"].to_numpy()[order].tobytes())
+            file.write(SortedHashes(keys[order]).starts.tobytes())
         return rows[["part", "slice"]][:1].assign(path=path)
 
     written = table.select(
@@ -248,21 +256,22 @@ def write_slices(table: DataFrame, parts: int) -> list[tuple[str | None, ...]]:
     return [tuple(paths.get((part, i)) for i in range(SLICES)) for part in range(parts)]
 
 
-def read_slice(path: str | None) -> tuple[np.ndarray, np.ndarray]:
+def read_slice(path: str | None) -> tuple[SortedHashes, np.ndarray]:
     """Hashes and values of a file, mapped into memory where the folder is mounted."""
     if path is None:
-        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.float32)
+        return SortedHashes(np.empty(0, dtype=np.uint64)), np.empty(0, dtype=np.float32)
     with open_mapped(path) as file:
         data = file.read_buffer()
-    n = data.size // 12
-    return np.frombuffer(data, np.uint64, n), np.frombuffer(data, np.float32, n, 8 * n)
+    n = int(np.frombuffer(data, np.int64, 1)[0])
+    keys, values = np.frombuffer(data, np.uint64, n, 8), np.frombuffer(data, np.float32, n, 8 + 8 * n)
+    return SortedHashes(keys, np.frombuffer(data, np.int32, offset=8 + 12 * n)), values
 
 
 class Values:
     """A part of the table in one process."""
 
     def __init__(self, files: tuple[str | None, ...]):
-        self.slices = [(SortedHashes(keys), values) for keys, values in map(read_slice, files)]
+        self.slices = list(map(read_slice, files))
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The value of each hash, and whether the part has it."""

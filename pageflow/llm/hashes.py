@@ -19,11 +19,15 @@ class SortedHashes:
     """Positions of keys in a sorted array of well-mixed, distinct 64-bit hashes.
 
     The top bits of a key name a short run of the array, so a lookup takes a few steps.
+    `starts` says where the runs start, if that is known from the same keys before.
     """
 
-    def __init__(self, keys: np.ndarray):
+    def __init__(self, keys: np.ndarray, starts: np.ndarray | None = None):
         self.keys = keys
         self.bits = max(int(np.ceil(np.log2(len(keys) + 1))), 1)
+        if starts is not None:
+            self.starts = starts
+            return
         tops = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
         self.starts = np.searchsorted(tops, np.arange((1 << self.bits) + 1)).astype(np.int32)
 

@@ -4,11 +4,14 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pageflow.llm import bytes_model
 from pageflow.llm.bytes_model import DEPTH
+from pageflow.llm.hashes import mix
 
 
 def bits(data):
@@ -76,6 +79,15 @@ def test_more_passes_and_longer_texts_change_nothing(spark, monkeypatch):
         assert a == pytest.approx(b)
 
 
+def test_opened_tables_stay_in_their_files(spark):
+    keys = mix(np.arange(5000, dtype=np.uint64))
+    table = spark.createDataFrame(pd.DataFrame({"hash": keys.view(np.int64), "value": np.arange(5000, dtype=np.float32)}))
+    table = bytes_model.Values(bytes_model.write_slices(table, 1)[0])
+    assert not any(array.flags.owndata for index, values in table.slices for array in (index.keys, index.starts, values))
+    values, found = table.look_up(np.append(keys, np.uint64(1)))
+    assert values[:5000].tolist() == list(range(5000)) and found.tolist() == [True] * 5000 + [False]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bytes_model.score(docs, "doc_id", "text", F.lit(True)).count() == 0
