@@ -57,8 +57,9 @@ def fact_rows(lines: DataFrame, blocklist: DataFrame, files: DataFrame | None =
     """
     fields = dump_fields(F.col("line"))
     files = dump_files(lines) if files is None else files.select("file_name", "date", "hour")
-    chosen = lines.join(files.select("file_name"), "file_name", "left_semi")
-    split = (distinct_lines(chosen) if copies else chosen).join(files, "file_name").select(
+    if copies:
+        lines = distinct_lines(lines.join(files.select("file_name"), "file_name", "left_semi"))
+    split = lines.join(files, "file_name").select(
         "date", "hour", F.get(fields, 0).alias("domain"), F.get(fields, 1).alias("page"),
         F.get(fields, 2).cast("int").alias("page_view_count"))
     return remove_blocked(split, blocklist)
@@ -79,8 +80,9 @@ def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
 
     ``damaged`` (file_name, reason) names candidates that cannot be read;
     ``lines`` must not touch them.  They are rejected and the others load.
-    Without ``copies`` no line comes twice, as when each file is read once
-    from its folder; this saves a shuffle of all lines.
+    Without ``copies`` each file is read once from its folder, by one task.
+    No line comes twice then and an hour's rows lie together, so that the
+    lines are loaded without a shuffle.
 
     Every accepted file replaces its hour; with ``clear_empty_hours`` an
     accepted file without surviving lines leaves its hour empty, otherwise
@@ -112,7 +114,7 @@ def load_files(store: PageStore, lines: DataFrame, candidates: DataFrame, *,
     accepted = result.accepted
     rows = fact_rows(lines, store.blocklist(), accepted, copies)
     hours = accepted.select("date", "hour") if clear_empty_hours else None
-    store.write_fact(rows, load_id, hours)
+    store.write_fact(rows, load_id, hours, by_hour=not copies)
     store.record_ledger(accepted, load_id)
     return result
 

@@ -142,6 +142,17 @@ class PageStore:
         visible = self.stored_facts().join(self.versions(), ["date", "hour", "load"], "left_semi")
         return visible.select(*FACT.fieldNames())
 
+    def facts_of(self, hours: DataFrame, keys: list[str]) -> DataFrame:
+        """Visible fact rows of some hours or days (``keys``: date, or date and hour).
+
+        Folders of loads before the first that they need are not read, nor is
+        a table adopted in place unless it still holds one of them.
+        """
+        loads = self.versions().join(hours, keys, "left_semi")
+        first = loads.agg(F.min("load")).first()[0] or ""
+        stored = self.stored_facts().where(F.col("load") >= first)
+        return stored.join(loads, ["date", "hour", "load"], "left_semi").select(*FACT.fieldNames())
+
     def _adopted_paths(self) -> list[str]:
         target = self.path("adopted")
         if not files.has_data_files(target):
@@ -244,11 +255,12 @@ class PageStore:
         source.select(*BLOCKLIST.fieldNames()).write.mode("append").parquet(self.path("blocklist"))
         return True
 
-    def _append_fact(self, rows: DataFrame) -> None:
+    def _append_fact(self, rows: DataFrame, by_hour: bool = False) -> None:
         # Rebalance on the hour: adaptive execution splits a hot hour over
         # several tasks and packs small hours together, so each hour gets a
-        # few well-sized files rather than one file per task.
-        (rows.hint("rebalance", "date", "hour")
+        # few well-sized files rather than one file per task.  Rows that come
+        # by hour need no shuffle for that.
+        ((rows if by_hour else rows.hint("rebalance", "date", "hour"))
          .write.mode("append").partitionBy("date", "hour", "load").parquet(self.path("fact")))
 
     def _append_hour_totals(self, rows: DataFrame, load_id: str) -> None:
@@ -269,14 +281,16 @@ class PageStore:
                  F.localtimestamp().alias("committed_at"))
          .coalesce(1).write.mode("append").parquet(self.path("versions")))
 
-    def write_fact(self, rows: DataFrame, load_id: str, hours: DataFrame | None = None) -> None:
+    def write_fact(self, rows: DataFrame, load_id: str, hours: DataFrame | None = None,
+                   by_hour: bool = False) -> None:
         """Replace whole hours of the fact table with ``rows``.
 
         ``hours`` lists the (date, hour) pairs to replace; an hour listed
         there without rows becomes empty.  Without ``hours``, the hours that
-        received rows are replaced.
+        received rows are replaced.  ``by_hour`` tells that each hour's rows
+        already lie in one task, or in few.
         """
-        self._append_fact(rows.select(*FACT.fieldNames()).withColumn("load", F.lit(load_id)))
+        self._append_fact(rows.select(*FACT.fieldNames()).withColumn("load", F.lit(load_id)), by_hour)
         self._append_hour_totals(self.read("fact").where(F.col("load") == load_id), load_id)
         if hours is None:
             hours = self._hours_of(load_id)

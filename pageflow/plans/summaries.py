@@ -43,13 +43,19 @@ def _daily_totals(store: PageStore, facts: DataFrame) -> DataFrame:
         total_views().alias("total_views"), hours.alias("n_hours"))
 
 
+def _hour_top_pages(_store: PageStore, facts: DataFrame) -> DataFrame:
+    # Dealt by domain and hour first, rows are added up and ranked after one shuffle, in parts that
+    # fit in memory.  A domain's hour never outgrows its dump file, which one task reads anyway.
+    return top_pages_per_domain(facts.repartition("date", "hour", "domain"), STORED_TOP_N)
+
+
 DAILY_TOTALS = Summary(
     "daily_totals", ("date",), "date int, domain string, page string, total_views bigint, n_hours bigint",
     _daily_totals)
 HOUR_TOP_PAGES = Summary(
     "hour_top_pages", ("date", "hour"),
     "date int, hour int, domain string, page string, total_page_count bigint, rank int",
-    lambda store, facts: top_pages_per_domain(facts, STORED_TOP_N))
+    _hour_top_pages)
 
 
 def _marks(store: PageStore, summary: Summary) -> DataFrame:
@@ -69,7 +75,7 @@ def refresh_summary(store: PageStore, summary: Summary) -> DataFrame:
     stale = store.run_table(refresh, summary.name, current.join(
         _marks(store, summary).select(*keys, "load"), [*keys, "load"], "left_anti"))
     if not stale.isEmpty():
-        rows = summary.rows(store, store.facts().join(stale, keys, "left_semi"))
+        rows = summary.rows(store, store.facts_of(stale.select(*keys), keys))
         rows.withColumn("refresh", F.lit(refresh)).hint("rebalance", "date").write.mode("append").partitionBy(
             "refresh", "date").parquet(store.path("summaries", summary.name, "rows"))
         stale.withColumn("refresh", F.lit(refresh)).coalesce(1).write.mode("append").parquet(

@@ -76,6 +76,20 @@ def test_rows_of_an_uncommitted_load_stay_invisible(spark, store):
     assert store.facts().count() == 0
 
 
+def test_facts_of_an_hour_are_read_from_the_loads_that_hold_it(spark, store, work_dir):
+    adopted = os.path.join(work_dir, "adopted.parquet")
+    spark.createDataFrame([(20240101, 0, "en", "Old", 1), (20240101, 3, "en", "Old", 2)], FACT).write.parquet(adopted)
+    store.adopt_in_place(adopted)
+    ingest_new_dumps(store, _lines(spark, FILES), _listing(spark, FILES))
+    hours = spark.createDataFrame([(20240101, 0)], "date int, hour int")
+    loaded = [(20240101, 0, "de", "B", 3), (20240101, 0, "en", "A", 1), (20240101, 0, "en", "A", 2)]
+    facts = store.facts_of(hours, ["date", "hour"])
+    assert sorted(tuple(r) for r in facts.collect()) == loaded
+    assert facts.inputFiles() and not any("adopted.parquet" in path for path in facts.inputFiles())
+    day = store.facts_of(hours.select("date"), ["date"])
+    assert sorted(tuple(r) for r in day.collect()) == [*loaded, (20240101, 3, "en", "Old", 2)]
+
+
 def test_overlapping_loads_equal_one_load(spark, work_dir):
     def fresh(name):
         s = PageStore(spark, os.path.join(work_dir, name))
